@@ -42,25 +42,36 @@ def round_ratio_half_up(numerator: Column, denominator: Column, precision: int =
     return (signed.cast("decimal(38,0)") / 100).cast(f"decimal({precision},2)")
 
 
-def build_positions(trades: DataFrame) -> DataFrame:
-    """Per (portfolio, symbol): net quantity and the average buy price over all buys ever.
+def position_sums(trades: DataFrame) -> DataFrame:
+    """Additive per-(portfolio, symbol) sums of the ledger: net quantity, buy quantity, buy totals.
 
     Only sides ``buy`` and ``sell`` count; every row counts once, repeats and
-    non-positive quantities as given. ``average_price`` is the sum of buy
-    totals over the sum of buy quantities, rounded half up to 2 decimals, and 0
-    unless that quantity sum is positive. Sells never change it.
+    non-positive quantities as given. The sums merge across batches, which is
+    what the streaming positions job keeps as state.
     """
     buy = F.col("side") == "buy"
     counted = trades.where(F.col("side").isin(*SIDES)).withColumn("_total", trade_total())
-    agg = counted.groupBy("portfolio_id", "symbol").agg(
+    return counted.groupBy("portfolio_id", "symbol").agg(
         F.sum(F.when(buy, F.col("quantity")).otherwise(-F.col("quantity"))).cast("bigint").alias("quantity"),
-        F.sum(F.when(buy, F.col("quantity")).otherwise(0)).cast("bigint").alias("_bq"),
-        F.sum(F.when(buy, F.col("_total")).otherwise(F.lit(0).cast("decimal(25,2)"))).alias("_bt"),
+        F.sum(F.when(buy, F.col("quantity")).otherwise(0)).cast("bigint").alias("buy_quantity"),
+        F.sum(F.when(buy, F.col("_total")).otherwise(F.lit(0).cast("decimal(25,2)"))).cast("decimal(30,2)").alias("buy_total"),
     )
-    avg = F.when(F.col("_bq") > 0, round_ratio_half_up(F.col("_bt"), F.col("_bq"))).otherwise(
+
+
+def finish_positions(sums: DataFrame) -> DataFrame:
+    """Positions from ledger sums: ``average_price`` = buy total / buy quantity, half up, 2 decimals.
+
+    It is 0 unless the buy quantity is positive; sells never change it.
+    """
+    avg = F.when(F.col("buy_quantity") > 0, round_ratio_half_up(F.col("buy_total"), F.col("buy_quantity"))).otherwise(
         F.lit(0).cast("decimal(15,2)")
     )
-    return agg.select("portfolio_id", "symbol", "quantity", avg.alias("average_price"))
+    return sums.select("portfolio_id", "symbol", "quantity", avg.alias("average_price"))
+
+
+def build_positions(trades: DataFrame) -> DataFrame:
+    """Per (portfolio, symbol): net quantity and the average buy price over all buys ever."""
+    return finish_positions(position_sums(trades))
 
 
 def value_positions(positions: DataFrame, assets: DataFrame) -> DataFrame:
