@@ -170,12 +170,22 @@ def duplicate_requests(wallet_txns: DataFrame, within: dt.timedelta = dt.timedel
     )
     starts = keyed.withColumn("_start", F.when(gap.isNull() | (gap > within_us), 1).otherwise(0))
     bursts = starts.withColumn("_burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    in_burst = Window.partitionBy(*key, "_burst")
+    bursts = bursts.withColumn("_size", F.count(F.lit(1)).over(in_burst)).withColumn(
+        "_rn", F.row_number().over(in_burst.orderBy("created_at", "id"))
+    ).withColumn("_first", F.first("id").over(in_burst.orderBy("created_at", "id")))
+    # One- and two-row bursts need no fold: the first row is kept, a second one repeats it.
+    short = bursts.where(F.col("_size") <= 2).select(
+        "id", "user_id", (F.col("_rn") == 2).alias("duplicate"),
+        F.when(F.col("_rn") == 2, F.col("_first")).cast("bigint").alias("kept_id"),
+    )
     schema = "id bigint, user_id bigint, duplicate boolean, kept_id bigint"
 
     def per_burst(pdf: pd.DataFrame) -> pd.DataFrame:
         return _greedy_window(pdf, within_us)
 
-    return bursts.groupBy(*key, "_burst").applyInPandas(per_burst, schema)
+    long = bursts.where(F.col("_size") > 2).groupBy(*key, "_burst").applyInPandas(per_burst, schema)
+    return short.unionByName(long)
 
 
 def withdrawal_fees(requests: DataFrame, policy: str = "flat") -> DataFrame:
