@@ -2,10 +2,10 @@
 
 Windows count rows, not days. Moving averages and RSI are built-in window
 aggregates. The exponential moving averages behind MACD are recursive, which no
-window frame expresses exactly, so they run in one grouped-map pass per symbol
-(``applyInPandas``). The grouped map needs the same ``symbol`` clustering as the
-windows before it, so the whole chain costs a single shuffle, and a group is one
-symbol's bars, which the trading calendar bounds.
+window frame expresses exactly, so they run in one Python pass per partition
+(``mapInPandas``) over rows sorted by (symbol, date), carrying the averages from
+row to row. The windows before it already cluster each symbol in one partition,
+so the whole chain costs a single shuffle and no group is ever materialised.
 """
 
 from __future__ import annotations
@@ -75,32 +75,51 @@ def ema_values(x: np.ndarray, span: int) -> np.ndarray:
     return out
 
 
-def _macd_frame(pdf: pd.DataFrame, fast: int, slow: int, signal: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-    close = pdf["close"].to_numpy(dtype="float64")
-    line = ema_values(close, fast) - ema_values(close, slow)
-    sig = ema_values(line, signal)
-    pdf["macd_line"] = line
-    pdf["macd_signal"] = sig
-    pdf["macd_histogram"] = line - sig
-    return pdf
-
-
-def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, by: str = "symbol") -> DataFrame:
+def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, by: str = "symbol", clustered: bool = False) -> DataFrame:
     """Adds ``macd_line`` (EMA fast - EMA slow of close), ``macd_signal`` (EMA of the line) and the histogram.
 
-    All three are 0 on a series' first bar. Runs as one grouped map per
-    symbol; the output keeps every input column.
+    All three are 0 on a series' first bar. Rows are sorted by (symbol, date)
+    within partitions and one Python pass per partition carries the three
+    averages from row to row, restarting at each new symbol. ``clustered``
+    states that every symbol's rows already share a partition (as after a
+    window partitioned by symbol); otherwise the input is hash-partitioned
+    first. The output keeps every input column.
     """
     schema = T.StructType(
         list(bars.schema.fields)
         + [T.StructField(c, T.DoubleType()) for c in ("macd_line", "macd_signal", "macd_histogram")]
     )
-
-    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _macd_frame(pdf, fast, slow, signal)
-
-    return bars.groupBy(by).applyInPandas(per_symbol, schema)
+    af, asl, ag = (2.0 / (s + 1.0) for s in (fast, slow, signal))
+    bf, bsl, bg = 1.0 - af, 1.0 - asl, 1.0 - ag
+    source = bars if clustered else bars.repartition(by)
+
+    def run(batches):
+        current = None
+        ef = es = sg = 0.0
+        for pdf in batches:
+            keys = pdf[by].to_numpy()
+            x = pdf["close"].to_numpy(dtype="float64")
+            n = len(pdf)
+            line = np.empty(n, dtype="float64")
+            sig = np.empty(n, dtype="float64")
+            for i in range(n):
+                xi = float(x[i])
+                if current is not None and keys[i] == current:
+                    ef = bf * ef + af * xi
+                    es = bsl * es + asl * xi
+                    sg = bg * sg + ag * (ef - es)
+                else:
+                    current = keys[i]
+                    ef = es = xi
+                    sg = 0.0
+                line[i] = ef - es
+                sig[i] = sg
+            pdf["macd_line"] = line
+            pdf["macd_signal"] = sig
+            pdf["macd_histogram"] = line - sig
+            yield pdf
+
+    return source.sortWithinPartitions(by, "date").mapInPandas(run, schema)
 
 
 def trade_signals(ind: DataFrame) -> DataFrame:
@@ -126,7 +145,7 @@ def add_indicators(bars: DataFrame, zero_loss: str = "reference") -> DataFrame:
     """
     out = moving_averages(bars)
     out = rsi(out, zero_loss=zero_loss)
-    out = macd(out)
+    out = macd(out, clustered=True)
     return trade_signals(out)
 
 

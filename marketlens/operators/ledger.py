@@ -4,7 +4,7 @@ Each decision changes the cash and holdings the next order sees, and a user's
 portfolios share one wallet, so the rule is a sequential fold per user. All
 lookups (ownership, asset prices, starting cash and shares) are joined to the
 orders on the JVM first; only the order rows, with those values attached,
-travel to the per-user grouped map.
+travel to the fold, which streams over partitions sorted by (user, seq).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.common import norm_symbol
+from marketlens.functions.folds import fold_by_key
 
 ORDER_RESULT_SCHEMA = (
     "seq bigint, user_id bigint, status string, reason string, symbol string, price decimal(15,2), "
@@ -30,56 +31,57 @@ def _dec(v) -> Decimal | None:
     return Decimal(v)
 
 
-def _fold_user(pdf: pd.DataFrame, as_of: dt.date) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq", kind="stable")
-    start = _dec(pdf["start_cash"].iloc[0])
-    cash = start if start is not None else Decimal("0")
-    shares: dict[tuple[int, str], int] = {}
-    out = []
-    for r in pdf.itertuples(index=False):
-        status, reason, price, total = "rejected", None, None, None
-        side = r.side
-        date = r.parsed_date if r.parsed_date is not None and not pd.isna(r.parsed_date) else None
-        trade_date = date or as_of
-        if side == "sell" and (r.trade_date is None or str(r.trade_date) == ""):
-            trade_date = None
-        if not bool(r.is_own):
-            reason = "bad_portfolio"
-        elif side not in ("buy", "sell"):
-            reason = "bad_side"
-        elif side == "sell" and not bool(r.is_known):
-            reason = "unknown_symbol"
+def _start_state(r) -> dict:
+    cash = _dec(r.start_cash)
+    return {"cash": cash if cash is not None else Decimal("0"), "shares": {}}
+
+
+def _order_step(state: dict, r, as_of: dt.date) -> tuple[dict, tuple]:
+    cash = state["cash"]
+    shares = state["shares"]
+    status, reason, price, total = "rejected", None, None, None
+    side = r.side
+    date = r.parsed_date if r.parsed_date is not None and not pd.isna(r.parsed_date) else None
+    trade_date = date or as_of
+    if side == "sell" and (r.trade_date is None or str(r.trade_date) == ""):
+        trade_date = None
+    if not bool(r.is_own):
+        reason = "bad_portfolio"
+    elif side not in ("buy", "sell"):
+        reason = "bad_side"
+    elif side == "sell" and not bool(r.is_known):
+        reason = "unknown_symbol"
+    else:
+        given = _dec(r.price)
+        price = given if given is not None and given != 0 else _dec(r.asset_price)
+        key = (int(r.portfolio_id), r.symbol)
+        if key not in shares:
+            s0 = r.start_shares
+            shares[key] = 0 if s0 is None or pd.isna(s0) else int(s0)
+        qty = int(r.quantity) if r.quantity is not None and not pd.isna(r.quantity) else 0
+        if qty <= 0:
+            reason = "bad_quantity"
+        elif price is None or price <= 0:
+            reason = "bad_price"
         else:
-            given = _dec(r.price)
-            price = given if given is not None and given != 0 else _dec(r.asset_price)
-            key = (int(r.portfolio_id), r.symbol)
-            if key not in shares:
-                s0 = r.start_shares
-                shares[key] = 0 if s0 is None or pd.isna(s0) else int(s0)
-            qty = int(r.quantity) if r.quantity is not None and not pd.isna(r.quantity) else 0
-            if qty <= 0:
-                reason = "bad_quantity"
-            elif price is None or price <= 0:
-                reason = "bad_price"
-            else:
-                total = Decimal(qty) * price
-                if side == "buy":
-                    if cash < total:
-                        reason = "insufficient_cash"
-                    else:
-                        cash -= total
-                        shares[key] += qty
-                        status = "accepted"
-                elif trade_date is None:
-                    reason = "missing_date"
-                elif shares[key] < qty:
-                    reason = "insufficient_shares"
+            total = Decimal(qty) * price
+            if side == "buy":
+                if cash < total:
+                    reason = "insufficient_cash"
                 else:
-                    cash += total
-                    shares[key] -= qty
+                    cash -= total
+                    shares[key] += qty
                     status = "accepted"
-        out.append((int(r.seq), int(r.user_id), status, reason, r.symbol, price, total, trade_date, cash))
-    return pd.DataFrame(out, columns=["seq", "user_id", "status", "reason", "symbol", "price", "total", "trade_date", "cash_after"])
+            elif trade_date is None:
+                reason = "missing_date"
+            elif shares[key] < qty:
+                reason = "insufficient_shares"
+            else:
+                cash += total
+                shares[key] -= qty
+                status = "accepted"
+    state["cash"] = cash
+    return state, (int(r.seq), int(r.user_id), status, reason, r.symbol, price, total, trade_date, cash)
 
 
 def execute_orders(
@@ -117,10 +119,11 @@ def execute_orders(
         )
     )
 
-    def per_user(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fold_user(pdf, as_of)
+    def step(state, r):
+        return _order_step(state, r, as_of)
 
-    return j.groupBy("user_id").applyInPandas(per_user, ORDER_RESULT_SCHEMA)
+    cols = ["seq", "user_id", "status", "reason", "symbol", "price", "total", "trade_date", "cash_after"]
+    return fold_by_key(j, "user_id", ["seq"], ORDER_RESULT_SCHEMA, _start_state, step, cols)
 
 
 def accepted_trades(results: DataFrame, orders: DataFrame, trades: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -3,9 +3,10 @@
 Balances are derived, never stored: completed wallet rows plus the cash moved
 by trades. A user's final balance is a plain sum; the running balance uses the
 bucketed prefix so that one very active account does not end up in one task.
-Folds whose every step depends on the previous decision (settlement, the
-five-minute duplicate rule) run as grouped maps over the smallest group the
-rule allows: one user's pending rows, or one burst of same-key requests.
+Folds whose every step depends on the previous decision run in Python over
+the smallest input the rule allows: settlement streams each user's pending
+rows through one pass per sorted partition, and the five-minute duplicate rule
+only folds bursts of three or more same-key requests.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.common import first_word
+from marketlens.functions.folds import fold_by_key
 from marketlens.functions.ordered import bucketed_prefix
 from marketlens.operators.portfolio import trade_total
 
@@ -235,33 +237,25 @@ def screen_withdrawals(requests: DataFrame, balances: DataFrame, duplicates: Dat
     return r.withColumn("outcome", outcome).select("id", "user_id", "amount", "fee", "net_amount", "balance", "outcome")
 
 
-def _settle_user(pdf: pd.DataFrame, as_of) -> pd.DataFrame:
-    pdf = pdf.sort_values(["created_at", "id"], kind="stable")
-    start = pdf["_start"].iloc[0]
-    balance = Decimal(start) if start is not None and not pd.isna(start) else Decimal("0")
-    status, notes, after = [], [], []
-    for typ, amount, net, note, st in zip(pdf["type"], pdf["amount"], pdf["net_amount"], pdf["notes"], pdf["status"]):
-        note = "" if note is None or (isinstance(note, float) and pd.isna(note)) else note
-        if typ == "deposit":
-            balance += Decimal(net)
-            status.append("completed")
-            notes.append(note)
-        elif typ == "withdraw":
-            if balance >= Decimal(amount):
-                balance -= Decimal(amount)
-                status.append("completed")
-                notes.append(note)
-            else:
-                status.append("failed")
-                notes.append(note + NOTE_AUTO_REJECT)
+def _settle_start(r) -> Decimal:
+    start = r.start_balance
+    return Decimal(start) if start is not None and not pd.isna(start) else Decimal("0")
+
+
+def _settle_step(balance: Decimal, r, as_of) -> tuple[Decimal, tuple]:
+    note = r.notes if isinstance(r.notes, str) else ""
+    status = r.status
+    if r.type == "deposit":
+        balance += Decimal(r.net_amount)
+        status = "completed"
+    elif r.type == "withdraw":
+        if balance >= Decimal(r.amount):
+            balance -= Decimal(r.amount)
+            status = "completed"
         else:
-            status.append(st)
-            notes.append(note)
-        after.append(balance)
-    return pd.DataFrame(
-        {"id": pdf["id"], "user_id": pdf["user_id"], "type": pdf["type"], "status": status, "notes": notes,
-         "completed_at": [as_of] * len(pdf), "balance_after": after}
-    )
+            status = "failed"
+            note = note + NOTE_AUTO_REJECT
+    return balance, (int(r.id), int(r.user_id), r.type, status, note, as_of, balance)
 
 
 def settle_pending(wallet_txns: DataFrame, balances: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -269,13 +263,13 @@ def settle_pending(wallet_txns: DataFrame, balances: DataFrame, as_of: dt.dateti
 
     A deposit adds net_amount and completes; a withdrawal completes and
     subtracts its amount when the balance covers it, otherwise it fails with a
-    note. Both set completed_at = as_of. Only pending rows travel to the
-    per-user fold, with the user's starting balance attached.
+    note. Both set completed_at = as_of. Only pending rows, with the user's
+    starting balance attached, travel to the fold.
     """
     pending = wallet_txns.where(F.col("status") == "pending").select(
         "id", "user_id", "type", "amount", "net_amount", "notes", "status", "created_at"
     )
-    start = balances.select("user_id", F.col("balance").alias("_start"))
+    start = balances.select("user_id", F.col("balance").alias("start_balance"))
     rows = pending.join(start, "user_id", "left")
     schema = (
         "id bigint, user_id bigint, type string, status string, notes string, completed_at timestamp_ntz, "
@@ -283,10 +277,11 @@ def settle_pending(wallet_txns: DataFrame, balances: DataFrame, as_of: dt.dateti
     )
     stamp = pd.Timestamp(as_of)
 
-    def per_user(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _settle_user(pdf, stamp)
+    def step(balance, r):
+        return _settle_step(balance, r, stamp)
 
-    return rows.groupBy("user_id").applyInPandas(per_user, schema)
+    cols = ["id", "user_id", "type", "status", "notes", "completed_at", "balance_after"]
+    return fold_by_key(rows, "user_id", ["created_at", "id"], schema, _settle_start, step, cols)
 
 
 def reject_pending(wallet_txns: DataFrame, ids: DataFrame | Iterable[int] | None = None) -> DataFrame:
