@@ -42,3 +42,17 @@ def run_user_purge(spark: SparkSession, folder: str) -> DataFrame:
     tables = {n: _t(spark, folder, n) for n in names}
     counts, _ = A.purge_users(tables, inactive_user_ids(tables["users"]))
     return counts
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+DEFAULT_BANK_ACCOUNTS_SQL = """
+WITH d AS (
+  SELECT user_id, arg_max(account_id, (updated_at, account_id)) AS chosen FROM bank_accounts WHERE is_default GROUP BY user_id
+), a AS (
+  SELECT b.account_id, b.user_id, coalesce(b.account_id = d.chosen, false) AS is_default, b.created_at
+  FROM bank_accounts b LEFT JOIN d USING (user_id)
+)
+SELECT account_id, user_id, is_default,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY is_default DESC, created_at DESC, account_id DESC) AS INTEGER) AS list_rank
+FROM a
+"""

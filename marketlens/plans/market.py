@@ -72,3 +72,32 @@ def run_candles(spark: SparkSession, folder: str) -> DataFrame:
 def run_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Five-bar trend label per symbol over cleaned landed bars."""
     return D.price_trend(run_daily_bar_clean(spark, folder))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+DAILY_BAR_CLEAN_SQL = """
+WITH r AS (
+  SELECT upper(trim(symbol)) AS symbol, CAST(try_strptime(time, '%Y-%m-%d') AS DATE) AS date,
+         open, high, low, close, volume, fetched_at
+  FROM daily_bars
+), w AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date
+                               ORDER BY fetched_at DESC, close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+  FROM r WHERE date IS NOT NULL
+)
+SELECT symbol, date, open, high, low, close, volume, fetched_at FROM w WHERE rn = 1 AND close IS NOT NULL
+"""
+
+PRICE_TREND_SQL = """
+WITH c AS (""" + DAILY_BAR_CLEAN_SQL + """), r AS (
+  SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn FROM c
+), g AS (
+  SELECT symbol, max(date) FILTER (WHERE rn = 1) AS last_date, max(close) FILTER (WHERE rn = 1) AS last_close,
+         max(close) FILTER (WHERE rn = 5) AS base_close
+  FROM r GROUP BY symbol
+)
+SELECT symbol, last_date, last_close, base_close,
+       CASE WHEN base_close IS NULL THEN NULL WHEN last_close > base_close THEN 'UPTREND'
+            WHEN last_close < base_close THEN 'DOWNTREND' ELSE 'SIDEWAYS' END AS trend
+FROM g
+"""

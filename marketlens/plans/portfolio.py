@@ -69,3 +69,35 @@ def run_goal_progress(spark: SparkSession, folder: str) -> DataFrame:
 def run_sellable_assets(spark: SparkSession, folder: str) -> DataFrame:
     """Held positions each portfolio can sell."""
     return P.sellable_assets(run_positions_rebuild(spark, folder), _t(spark, folder, "assets"))
+
+
+# Reference SQL (DuckDB, tables as views under their names). The average price
+# is computed on integer cents so the half-up rounding is exact.
+POSITIONS_REBUILD_SQL = """
+WITH t AS (
+  SELECT portfolio_id, symbol, side, quantity,
+         CASE WHEN total_amount IS NULL OR total_amount = 0 THEN quantity * price ELSE total_amount END AS total
+  FROM trades WHERE side IN ('buy', 'sell')
+), s AS (
+  SELECT portfolio_id, symbol,
+         sum(CASE WHEN side = 'buy' THEN quantity ELSE -quantity END) AS quantity,
+         sum(CASE WHEN side = 'buy' THEN quantity ELSE 0 END) AS bq,
+         sum(CASE WHEN side = 'buy' THEN total ELSE 0 END) AS bt
+  FROM t GROUP BY portfolio_id, symbol
+), p AS (
+  SELECT portfolio_id, symbol, quantity::BIGINT AS quantity,
+         CASE WHEN bq > 0
+              THEN (CAST(sign(bt) * ((abs(CAST(bt * 100 AS HUGEINT)) * 2 + bq) // (2 * bq)) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)))::DECIMAL(15,2)
+              ELSE 0::DECIMAL(15,2) END AS average_price
+  FROM s
+)
+SELECT p.portfolio_id, p.symbol, p.quantity, p.average_price, a.current_price AS price,
+       (p.quantity * a.current_price)::DECIMAL(20,2) AS current_value,
+       (p.quantity * p.average_price)::DECIMAL(20,2) AS cost,
+       ((p.quantity * a.current_price) - (p.quantity * p.average_price))::DECIMAL(20,2) AS profit_loss,
+       CASE WHEN a.current_price IS NULL THEN NULL
+            WHEN (p.quantity * p.average_price) > 0
+            THEN ((p.quantity * a.current_price) - (p.quantity * p.average_price))::DOUBLE / (p.quantity * p.average_price)::DOUBLE * 100
+            ELSE 0 END AS profit_loss_percent
+FROM p LEFT JOIN assets a USING (symbol)
+"""

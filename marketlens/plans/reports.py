@@ -97,3 +97,46 @@ def run_bank_account_validation(spark: SparkSession, folder: str) -> DataFrame:
 def run_wallet_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Form-rule codes for every deposit and withdrawal row."""
     return Q.validate_wallet_requests(_t(spark, folder, "wallet_txns"), _t(spark, folder, "bank_accounts"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+TRADE_VALIDATION_SQL = """
+SELECT trade_id, list_filter([CASE WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity' END,
+                              CASE WHEN price IS NULL OR price <= 0 THEN 'bad_price' END,
+                              CASE WHEN trim(side) IS NULL OR trim(side) NOT IN ('buy', 'sell') THEN 'unknown_side' END],
+                             lambda x: x IS NOT NULL) AS errors
+FROM trades
+"""
+
+BANK_ACCOUNT_VALIDATION_SQL = """
+SELECT account_id, list_filter([CASE WHEN NOT regexp_full_match(coalesce(trim(account_number), ''), '[0-9]+') THEN 'non_digit_number' END,
+                                CASE WHEN trim(bank_name) = 'other' AND coalesce(trim(other_bank_name), '') = '' THEN 'missing_other_bank_name' END],
+                               lambda x: x IS NOT NULL) AS errors
+FROM bank_accounts
+"""
+
+DISTINCT_VALUE_COUNTS_SQL = """
+SELECT 'trades.symbol' AS source, symbol AS value, count(*) AS rows FROM trades GROUP BY symbol
+UNION ALL SELECT 'assets.sector', sector, count(*) FROM assets GROUP BY sector
+UNION ALL SELECT 'daily_bars.symbol', symbol, count(*) FROM daily_bars GROUP BY symbol
+"""
+
+TRADE_LISTING_SQL = """
+WITH m AS (
+  SELECT p.user_id, t.trade_id, t.portfolio_id, t.symbol, t.side, t.quantity, t.price, t.traded_at,
+         row_number() OVER (PARTITION BY p.user_id ORDER BY t.traded_at DESC, t.trade_id DESC) AS rank
+  FROM trades t JOIN portfolios p USING (portfolio_id)
+)
+SELECT user_id, rank, CAST(ceil(rank / 10) AS BIGINT) AS page, trade_id, portfolio_id, symbol, side, quantity, price, traded_at FROM m
+"""
+
+RECENT_ACTIVITY_SQL = """
+WITH s AS (
+  SELECT 'portfolio_trades' AS scope, portfolio_id AS owner_id, trade_id AS ref_id, traded_at AS time FROM trades
+  UNION ALL SELECT 'user_trades', p.user_id, t.trade_id, t.traded_at FROM trades t JOIN portfolios p USING (portfolio_id)
+  UNION ALL SELECT 'user_wallet', user_id, id, created_at FROM wallet_txns
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY scope, owner_id ORDER BY time DESC, ref_id DESC) AS rank FROM s
+)
+SELECT scope, owner_id, CAST(rank AS INTEGER) AS rank, ref_id, time FROM r WHERE rank <= 5
+"""
