@@ -26,7 +26,7 @@ DOCUMENT_JSON_SCHEMA = (
 )
 
 
-def indicator_bars(raw_messages: DataFrame, zero_loss: str = "reference") -> DataFrame:
+def indicator_bars(raw_messages: DataFrame, zero_loss: str = "zero") -> DataFrame:
     """Bars of each symbol's newest usable message with indicators and the quote attached."""
     return add_indicators(message_bars(raw_messages), zero_loss)
 

@@ -37,11 +37,11 @@ def moving_averages(bars: DataFrame, windows=(5, 20), by: str = "symbol", order:
     return bars
 
 
-def rsi(bars: DataFrame, period: int = 14, zero_loss: str = "reference", by: str = "symbol", order: str = "date") -> DataFrame:
+def rsi(bars: DataFrame, period: int = 14, zero_loss: str = "zero", by: str = "symbol", order: str = "date") -> DataFrame:
     """Adds ``rsi``: ``100 - 100/(1 + G/L)`` over simple means of the last ``period`` price changes.
 
     The first change counts as 0, so values start at row ``period``. With no
-    loss in the window the value is 0 (``zero_loss="reference"``) or the
+    loss in the window the value is 0 (``zero_loss="zero"``) or the
     textbook 100 (``zero_loss="standard"``).
     """
     w = Window.partitionBy(by).orderBy(order)
@@ -51,7 +51,7 @@ def rsi(bars: DataFrame, period: int = 14, zero_loss: str = "reference", by: str
     gain = F.avg(F.greatest(F.col("_d"), F.lit(0.0))).over(frame)
     loss = F.avg(F.greatest(-F.col("_d"), F.lit(0.0))).over(frame)
     out = out.withColumn("_g", gain).withColumn("_l", loss).withColumn("_n", F.row_number().over(w))
-    no_loss = F.lit(0.0 if zero_loss == "reference" else 100.0)
+    no_loss = F.lit(0.0 if zero_loss == "zero" else 100.0)
     value = (
         F.when(F.col("_n") < period, F.lit(None).cast("double"))
         .when(F.col("_l") == 0, no_loss)
@@ -138,7 +138,7 @@ def trade_signals(ind: DataFrame) -> DataFrame:
     return ind.withColumn("reason", reason).withColumn("suggestion", F.substring_index("reason", ": ", -1))
 
 
-def add_indicators(bars: DataFrame, zero_loss: str = "reference") -> DataFrame:
+def add_indicators(bars: DataFrame, zero_loss: str = "zero") -> DataFrame:
     """Bars (symbol, date, close, ...) with ma5, ma20, rsi, MACD columns, suggestion and reason.
 
     Extra input columns (quote fields, OHLC) are carried through unchanged.
@@ -149,7 +149,7 @@ def add_indicators(bars: DataFrame, zero_loss: str = "reference") -> DataFrame:
     return trade_signals(out)
 
 
-def bar_indicators(bars: DataFrame, zero_loss: str = "reference") -> DataFrame:
+def bar_indicators(bars: DataFrame, zero_loss: str = "zero") -> DataFrame:
     """Per symbol and trading day: close, indicators, suggestion and reason."""
     return add_indicators(bars.select("symbol", "date", "close"), zero_loss).select(
         "symbol", "date", "close", *INDICATOR_COLUMNS, "suggestion", "reason"
