@@ -101,3 +101,43 @@ SELECT symbol, last_date, last_close, base_close,
             WHEN last_close < base_close THEN 'DOWNTREND' ELSE 'SIDEWAYS' END AS trend
 FROM g
 """
+
+BAR_INDICATORS_SQL = """
+WITH RECURSIVE c AS (""" + DAILY_BAR_CLEAN_SQL + """), b AS (
+  SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date) AS n FROM c
+), d AS (
+  SELECT *, coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY date), 0.0) AS delta FROM b
+), w AS (
+  SELECT symbol, date, close, n,
+         CASE WHEN n >= 5 THEN avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS 4 PRECEDING) END AS ma5,
+         CASE WHEN n >= 20 THEN avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS 19 PRECEDING) END AS ma20,
+         avg(greatest(delta, 0.0)) OVER (PARTITION BY symbol ORDER BY date ROWS 13 PRECEDING) AS g,
+         avg(greatest(-delta, 0.0)) OVER (PARTITION BY symbol ORDER BY date ROWS 13 PRECEDING) AS l
+  FROM d
+), e(symbol, n, ef, es, sg) AS (
+  SELECT symbol, n, close::DOUBLE, close::DOUBLE, 0.0::DOUBLE FROM b WHERE n = 1
+  UNION ALL
+  SELECT b.symbol, b.n,
+         (1.0 - 2.0 / 13.0) * e.ef + (2.0 / 13.0) * b.close,
+         (1.0 - 2.0 / 27.0) * e.es + (2.0 / 27.0) * b.close,
+         (1.0 - 2.0 / 10.0) * e.sg + (2.0 / 10.0) * (((1.0 - 2.0 / 13.0) * e.ef + (2.0 / 13.0) * b.close)
+                                                      - ((1.0 - 2.0 / 27.0) * e.es + (2.0 / 27.0) * b.close))
+  FROM e JOIN b ON b.symbol = e.symbol AND b.n = e.n + 1
+), i AS (
+  SELECT w.symbol, w.date, w.close, w.ma5, w.ma20,
+         CASE WHEN w.n < 14 THEN NULL WHEN w.l = 0 THEN 0.0 ELSE 100.0 - 100.0 / (1.0 + w.g / w.l) END AS rsi,
+         e.ef - e.es AS macd_line, e.sg AS macd_signal, (e.ef - e.es) - e.sg AS macd_histogram
+  FROM w JOIN e ON e.symbol = w.symbol AND e.n = w.n
+), r AS (
+  SELECT *, CASE
+    WHEN ma5 > ma20 AND rsi < 70 AND macd_line > macd_signal THEN 'MA5 > MA20, RSI < 70, MACD positive: BUY'
+    WHEN ma5 > ma20 AND rsi >= 70 THEN 'MA5 > MA20, RSI >= 70: HOLD/SELL'
+    WHEN ma5 < ma20 AND rsi <= 30 AND macd_line > macd_signal THEN 'MA5 < MA20, RSI <= 30, MACD positive: WATCH/BUY'
+    WHEN ma5 < ma20 AND macd_line <= macd_signal THEN 'MA5 < MA20, MACD negative: SELL/AVOID'
+    ELSE 'Neutral: HOLD' END AS reason
+  FROM i
+)
+SELECT symbol, date, close, ma5, ma20, rsi, macd_line, macd_signal, macd_histogram,
+       split_part(reason, ': ', 2) AS suggestion, reason
+FROM r
+"""

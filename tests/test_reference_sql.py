@@ -19,6 +19,7 @@ CASES = {
     "positions_rebuild": (portfolio.run_positions_rebuild, portfolio.POSITIONS_REBUILD_SQL),
     "daily_bar_clean": (market.run_daily_bar_clean, market.DAILY_BAR_CLEAN_SQL),
     "price_trend": (market.run_price_trend, market.PRICE_TREND_SQL),
+    "bar_indicators": (market.run_bar_indicators, market.BAR_INDICATORS_SQL),
     "trade_validation": (reports.run_trade_validation, reports.TRADE_VALIDATION_SQL),
     "bank_account_validation": (reports.run_bank_account_validation, reports.BANK_ACCOUNT_VALIDATION_SQL),
     "distinct_value_counts": (reports.run_distinct_value_counts, reports.DISTINCT_VALUE_COUNTS_SQL),
