@@ -47,9 +47,43 @@ def bucketed_prefix(
     bucket_order = F.col("_bucket").desc() if newest_first else F.col("_bucket").asc()
     offset_w = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0) if value is None else F.lit(0).cast(with_local.schema["_local"].dataType)
-    offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_bt").over(offset_w), zero).alias("_off"))
+    offsets = totals.select(
+        *[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_bucket").alias("_o_bucket"),
+        F.coalesce(F.sum("_bt").over(offset_w), zero).alias("_off"),
+    )
     return (
-        with_local.join(offsets, [*keys, "_bucket"])
+        _join_on_keys(with_local, offsets, keys)
         .withColumn(out, F.col("_off") + F.col("_local"))
         .drop("_bucket", "_local", "_off")
     )
+
+
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``left`` with ``right``'s ``_o_``-prefixed key and bucket columns, null-safe on keys."""
+    cond = [left[k].eqNullSafe(right[f"_o_{k}"]) for k in keys] + [left["_bucket"] == right["_o_bucket"]]
+    joined = left.join(right, cond)
+    return joined.drop(*[f"_o_{k}" for k in keys], "_o_bucket")
+
+
+def bucketed_previous(
+    df: DataFrame, key: Sequence[str], time_col: str, tiebreak: str, bucket: Column, out: str
+) -> DataFrame:
+    """Adds ``out``: the ``time_col`` of the previous row of the same key in (time, tiebreak) order.
+
+    Inside a ``(key, bucket)`` a window gives the previous row; the first row of
+    a bucket takes the latest time of the key's nearest earlier bucket, found
+    in a table with one row per key and bucket. No window spans a whole key.
+    """
+    keys = list(key)
+    tmp = df.withColumn("_bucket", bucket)
+    local = F.lag(time_col).over(Window.partitionBy(*keys, "_bucket").orderBy(time_col, tiebreak))
+    with_local = tmp.withColumn("_prev_local", local)
+    last = with_local.groupBy(*keys, "_bucket").agg(F.max(time_col).alias("_last"))
+    prev_bucket = last.select(
+        *[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_bucket").alias("_o_bucket"),
+        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_prev_bucket"),
+    )
+    joined = _join_on_keys(with_local, prev_bucket, keys)
+    return joined.withColumn(out, F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))).drop(
+        "_bucket", "_prev_local", "_prev_bucket"
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions.common import first_word
 from marketlens.functions.folds import fold_by_key
-from marketlens.functions.ordered import bucketed_prefix
+from marketlens.functions.ordered import bucketed_prefix, bucketed_previous
 from marketlens.operators.portfolio import trade_total
 
 # Texts the platform writes into wallet notes (Vietnamese, as shown to users).
@@ -158,6 +158,8 @@ def duplicate_requests(wallet_txns: DataFrame, within: dt.timedelta = dt.timedel
     when it is at most ``within`` after the latest kept row, and duplicates do
     not extend the window. A gap longer than ``within`` after any row always
     starts a fresh chain, so the sequential rule only runs inside such bursts.
+    Gaps and burst numbers come from hour-bucketed windows, so a key with a
+    huge share of the rows is still spread over many tasks.
     Output: id, user_id, duplicate, kept_id.
     """
     within_us = int(within.total_seconds() * 1_000_000)
@@ -166,12 +168,12 @@ def duplicate_requests(wallet_txns: DataFrame, within: dt.timedelta = dt.timedel
         F.when(F.col("type") == "deposit", F.col("payment_method")).alias("_method"),
     )
     key = ["user_id", "type", "amount", "_method"]
-    w = Window.partitionBy(*key).orderBy("created_at", "id")
-    gap = F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(
-        F.lag("created_at").over(w).cast("timestamp")
-    )
-    starts = keyed.withColumn("_start", F.when(gap.isNull() | (gap > within_us), 1).otherwise(0))
-    bursts = starts.withColumn("_burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    hour = F.date_trunc("hour", F.col("created_at"))
+    prev = bucketed_previous(keyed, key, "created_at", "id", hour, "_prev")
+    gap = F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
+    starts = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > within_us), 1).otherwise(0))
+    order = [F.col("created_at").asc(), F.col("id").asc()]
+    bursts = bucketed_prefix(starts, key, order, hour, newest_first=False, value="_start", out="_burst")
     in_burst = Window.partitionBy(*key, "_burst")
     bursts = bursts.withColumn("_size", F.count(F.lit(1)).over(in_burst)).withColumn(
         "_rn", F.row_number().over(in_burst.orderBy("created_at", "id"))

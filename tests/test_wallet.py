@@ -107,3 +107,31 @@ def test_notifications_rank_and_reason(spark):
     assert len(out) == 5 and {r.id for r in out} == {3, 4, 5, 6, 7}
     r7 = [r for r in out if r.id == 7][0]
     assert r7.rank == 1 and r7.reason == "Không đáp ứng điều kiện rút tiền" and r7.new_notes == " | đã thông báo"
+
+
+def test_duplicates_match_brute_force_across_hours(spark):
+    rnd = random.Random(11)
+    rows, i = [], 0
+    for _ in range(500):
+        i += 1
+        user = 1 if rnd.random() < 0.6 else rnd.randint(2, 3)
+        typ = rnd.choice(["deposit", "withdraw"])
+        method = rnd.choice(["momo", "vnpay"])
+        minute = rnd.choice([rnd.randint(0, 600), rnd.randint(55, 66), rnd.randint(119, 123)])
+        r = row(i, user, typ, 100000 * rnd.randint(1, 2), minute=0, method=method)
+        created = T + dt.timedelta(minutes=minute, seconds=rnd.choice([0, 0, 30]))
+        rows.append(r[:12] + (created, created, None))
+    got = {r.id: (r.duplicate, r.kept_id) for r in W.duplicate_requests(spark.createDataFrame(rows, WALLET_SCHEMA)).collect()}
+    want, groups = {}, {}
+    for r in rows:
+        k = (r[1], r[2], r[3], r[8] if r[2] == "deposit" else None)
+        groups.setdefault(k, []).append(r)
+    for rs in groups.values():
+        kept_t, kept_id = None, None
+        for r in sorted(rs, key=lambda r: (r[12], r[0])):
+            if kept_t is not None and r[12] - kept_t <= dt.timedelta(minutes=5):
+                want[r[0]] = (True, kept_id)
+            else:
+                kept_t, kept_id = r[12], r[0]
+                want[r[0]] = (False, None)
+    assert got == want
