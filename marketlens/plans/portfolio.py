@@ -101,3 +101,33 @@ SELECT p.portfolio_id, p.symbol, p.quantity, p.average_price, a.current_price AS
             ELSE 0 END AS profit_loss_percent
 FROM p LEFT JOIN assets a USING (symbol)
 """
+
+PORTFOLIO_SUMMARY_SQL = """
+WITH pos AS (""" + POSITIONS_REBUILD_SQL + """), t AS (
+  SELECT portfolio_id, sum(coalesce(current_value, 0))::DECIMAL(20,2) AS tv, sum(coalesce(cost, 0))::DECIMAL(20,2) AS tc
+  FROM pos GROUP BY portfolio_id
+), s AS (
+  SELECT p.portfolio_id, p.user_id, coalesce(t.tv, 0)::DECIMAL(20,2) AS total_value, coalesce(t.tc, 0)::DECIMAL(20,2) AS total_cost,
+         p.target_value
+  FROM portfolios p LEFT JOIN t USING (portfolio_id)
+), r AS (
+  SELECT *, (total_value - total_cost)::DECIMAL(20,2) AS profit_loss,
+         CASE WHEN total_cost = 0 THEN 0.0 ELSE (total_value - total_cost)::DOUBLE / total_cost::DOUBLE * 100 END AS profit_loss_percent,
+         CASE WHEN target_value = 0 THEN 0.0 ELSE total_value::DOUBLE / target_value::DOUBLE * 100 END AS target_progress
+  FROM s
+)
+SELECT portfolio_id, user_id, total_value, total_cost, profit_loss, profit_loss_percent, target_value, target_progress,
+       CASE WHEN target_progress < 50 THEN 'warning' WHEN target_progress < 80 THEN 'info' ELSE 'success' END AS band
+FROM r
+"""
+
+OPEN_POSITION_SUMMARY_SQL = """
+WITH pos AS (""" + POSITIONS_REBUILD_SQL + """), o AS (
+  SELECT portfolio_id, count(*) AS n, sum(coalesce(cost, 0))::DECIMAL(20,2) AS inv, sum(coalesce(current_value, 0))::DECIMAL(20,2) AS val
+  FROM pos WHERE quantity > 0 GROUP BY portfolio_id
+)
+SELECT p.portfolio_id, coalesce(o.n, 0)::BIGINT AS open_positions, coalesce(o.inv, 0)::DECIMAL(20,2) AS invested,
+       coalesce(o.val, 0)::DECIMAL(20,2) AS value, (coalesce(o.val, 0) - coalesce(o.inv, 0))::DECIMAL(20,2) AS profit_loss,
+       CASE WHEN coalesce(o.inv, 0) > 0 THEN (o.val - o.inv)::DOUBLE / o.inv::DOUBLE * 100 ELSE 0.0 END AS profit_loss_percent
+FROM portfolios p LEFT JOIN o USING (portfolio_id)
+"""

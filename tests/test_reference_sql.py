@@ -17,6 +17,8 @@ CASES = {
     "withdrawal_fee_quote": (wallet.run_withdrawal_fee_quote, wallet.WITHDRAWAL_FEE_QUOTE_SQL),
     "deposit_verification": (wallet.run_deposit_verification, wallet.DEPOSIT_VERIFICATION_SQL),
     "positions_rebuild": (portfolio.run_positions_rebuild, portfolio.POSITIONS_REBUILD_SQL),
+    "portfolio_summary": (portfolio.run_portfolio_summary, portfolio.PORTFOLIO_SUMMARY_SQL),
+    "open_position_summary": (portfolio.run_open_position_summary, portfolio.OPEN_POSITION_SUMMARY_SQL),
     "daily_bar_clean": (market.run_daily_bar_clean, market.DAILY_BAR_CLEAN_SQL),
     "price_trend": (market.run_price_trend, market.PRICE_TREND_SQL),
     "bar_indicators": (market.run_bar_indicators, market.BAR_INDICATORS_SQL),
