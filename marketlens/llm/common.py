@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,6 +47,28 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def from_text(
+    df: DataFrame, columns: dict[str, pa.DataType], start: Callable[[], Callable[[list], dict]]
+) -> DataFrame:
+    """``df`` with its column ``text`` replaced by ``columns``, which Python computes from whole texts.
+
+    ``start()`` runs once per task and gives the function that turns a list of
+    texts (None where null) into the values of each new column. All other
+    columns pass through untouched.
+    """
+    kept = [f for f in df.schema.fields if f.name != "text"]
+    schema = StructType([*kept, *(StructField(n, from_arrow_type(t)) for n, t in columns.items())])
+
+    def run(batches: Batches) -> Batches:
+        of = start()
+        for batch in batches:
+            made = of(batch.column("text").to_pylist())
+            arrays = [batch.column(f.name) for f in kept] + [pa.array(made[n], t) for n, t in columns.items()]
+            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, which defaults to the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -86,3 +113,23 @@ class WordRows(dict):
         if self.rows is None:
             return np.zeros((0, *self.features([]).shape[1:]))
         return self.rows[at]
+
+    def sums(self, texts: list[list]) -> np.ndarray:
+        """For each list of words, the sum of its words' rows."""
+        rows = self.of([w for words in texts for w in words]).astype(np.float64)
+        at = np.repeat(np.arange(len(texts)), [len(words) for words in texts])
+        columns = [np.bincount(at, weights=rows[:, k], minlength=len(texts)) for k in range(rows.shape[1])]
+        return np.stack(columns, axis=1)
+
+
+def slices(texts: list, chars: int = 1_000_000) -> Iterator[list]:
+    """``texts`` in order, in lists that hold about ``chars`` characters at most, or one longer text."""
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text) > chars:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield part

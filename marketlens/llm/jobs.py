@@ -3,11 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.llm.common import table, tokenizer_file
+from marketlens.llm.chat_format import chat_windows, conversation_digests
+from marketlens.llm.common import id_fold, table, tokenizer_file
+from marketlens.llm.decontamination import benchmark_overlap, contamination
+from marketlens.llm.html_extraction import extract_text
+from marketlens.llm.language_id import language_of
+from marketlens.llm.line_dedup import remove_boilerplate
 from marketlens.llm.packing import pack_documents
 
 
 def run_best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence of at most 4096 tokens."""
     return pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def run_benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its words repeat a benchmark item, which items, and whether it is contaminated."""
+    found = contamination(benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark")))
+    ids = F.concat_ws(",", F.array_sort(F.transform("items", lambda x: x.cast("string"))))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(ids, 256).alias("items_sha256"), "contaminated")
+
+
+def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that stand on many sites."""
+    return remove_boilerplate(table(spark, folder, "documents"))
+
+
+def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of four folds in five."""
+    documents = table(spark, folder, "documents")
+    held_out = id_fold(F.col("doc_id"), 5) == 0
+    found = language_of(documents, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits", "rejected")
+
+
+def run_html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """Per conversation: what its formatted windows hold, read back from them."""
+    return conversation_digests(chat_windows(turns))

@@ -21,19 +21,19 @@ finds its place by joining its rank with the runs.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.functions.ordered import bucketed_prefix
-from marketlens.llm.common import cut
+from marketlens.llm.common import cut, from_text
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECE = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 RUNS = "length bigint, first_rank bigint, n bigint, first_sequence bigint, offset bigint"
 RANK_BUCKETS = 64
 MARK = "\x01"
@@ -109,20 +109,20 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096
     ``end_id`` alone. Only documents longer than ``capacity`` are cut.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    last, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
+
+    def pieces(text: str, encode: WordIds) -> list[dict]:
+        ids = encode.document(text) + last
+        parts = [(at // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
+        return [{"start": at, "length": len(x) // 4, "ids_crc32": zlib.crc32(x)} for at, x in parts]
+
+    def start() -> Callable[[list], dict]:
         encode = _word_ids(tokenizer_path)
-        last, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
-        for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encode.document(text or "") + last
-                for piece, at in enumerate(range(0, len(ids), step)):
-                    part = ids[at : at + step]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
-
-    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInPandas(run, PIECES)
+        return lambda texts: {"pieces": [pieces(x or "", encode) for x in texts]}
+
+    docs = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    every = from_text(docs, {"pieces": pa.list_(PIECE)}, start)
+    return every.select("doc_id", F.posexplode("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*")
 
 
 class _Places:
