@@ -12,6 +12,7 @@ from marketlens.llm.html_extraction import extract_text
 from marketlens.llm.language_id import language_of
 from marketlens.llm.line_dedup import remove_boilerplate
 from marketlens.llm.packing import pack_documents
+from marketlens.llm.quality_rules import judge
 
 
 def run_best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +49,8 @@ def run_html_extraction(spark: SparkSession, folder: str) -> DataFrame:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Per conversation: what its formatted windows hold, read back from them."""
     return conversation_digests(chat_windows(turns))
+
+
+def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics and a verdict for every document."""
+    return judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
