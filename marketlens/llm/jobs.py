@@ -9,6 +9,7 @@ from marketlens.llm.chat_format import chat_windows, conversation_digests
 from marketlens.llm.common import id_fold, table, tokenizer_file
 from marketlens.llm.decontamination import benchmark_overlap, contamination
 from marketlens.llm.html_extraction import extract_text
+from marketlens.llm.jaccard_join import near_duplicates
 from marketlens.llm.language_id import language_of
 from marketlens.llm.line_dedup import remove_boilerplate
 from marketlens.llm.packing import pack_documents
@@ -54,3 +55,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and a verdict for every document."""
     return judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def run_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the near-duplicate component that it belongs to."""
+    return near_duplicates(table(spark, folder, "documents"))
