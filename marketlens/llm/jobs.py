@@ -14,6 +14,7 @@ from marketlens.llm.language_id import language_of
 from marketlens.llm.line_dedup import remove_boilerplate
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality_rules import judge
+from marketlens.llm.substring_dedup import remove_repeated_passages
 
 
 def run_best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +61,12 @@ def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def run_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the near-duplicate component that it belongs to."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def run_suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 100 bytes or more that stand earlier in the corpus."""
+    kept = remove_repeated_passages(table(spark, folder, "documents"))
+    return kept.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
