@@ -21,16 +21,20 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the shared checkpoint folder, so that lost executors lose nothing.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that all executors share: the one ``spark.checkpoint.dir`` names.
 
-    The folder is the one ``spark.checkpoint.dir`` names; a temporary folder
-    is used only when that is unset, as in a local session.
+    A temporary folder is used only when that is unset, as in a local session.
     """
-    spark = df.sparkSession
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-"))
+    return context.getCheckpointDir()
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder, so that lost executors lose nothing."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 

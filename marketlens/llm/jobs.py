@@ -12,6 +12,7 @@ from marketlens.llm.html_extraction import extract_text
 from marketlens.llm.jaccard_join import near_duplicates
 from marketlens.llm.language_id import language_of
 from marketlens.llm.line_dedup import remove_boilerplate
+from marketlens.llm.lm_scoring import score_documents
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality_rules import judge
 from marketlens.llm.substring_dedup import remove_repeated_passages
@@ -70,3 +71,10 @@ def run_suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def run_lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is, by counts and by a language model, learned from nine folds in ten."""
+    held_out = id_fold(F.col("doc_id"), 10) == 0
+    scores = score_documents(table(spark, folder, "documents"), ~held_out, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return scores.withColumn("held_out", id_fold(F.col("doc_id"), 10) == 0)
