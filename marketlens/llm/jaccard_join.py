@@ -28,14 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import Batches, WordRows, cut
+from marketlens.llm.common import Batches, WordRows, cut, slices
 from marketlens.llm.components import components
 
 WORDS = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64(0xFFFFFFFF)
 NO_ID = 2**63 - 1
-BLOCK_CHARS = 12_000_000
+PART_CHARS, CHUNK_CHARS = 12_000_000, 8_000_000
 PACKED = "part int, chunk bigint, tokens binary, docs binary, ids binary, sizes binary"
 COUNTED = "part int, chunk bigint, tokens binary, docs binary, levels binary, ids binary, sizes binary"
 SETS = "doc_id bigint, n bigint, own bigint, tokens binary, prefix array<bigint>"
@@ -45,9 +45,9 @@ def _word_codes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))[:, None]
 
 
-def shingle_sets(texts: list[str | None], codes: WordRows) -> list[np.ndarray]:
+def shingle_sets(texts: list[str], codes: WordRows) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted hashes: of five words, or of the whole text if it has fewer."""
-    words = [(x or "").encode("utf-8", "surrogatepass").lower().split() for x in texts]
+    words = [x.encode("utf-8", "surrogatepass").lower().split() for x in texts]
     every = codes.of([w for x in words for w in x])[:, 0] if any(words) else np.zeros(0, np.uint64)
     sets, at = [], 0
     for x in words:
@@ -65,30 +65,35 @@ def shingle_sets(texts: list[str | None], codes: WordRows) -> list[np.ndarray]:
 def _pack(parts: int) -> Callable[[Batches], Batches]:
     """Shingles of a batch of documents, one row for each part of the hash range, and one row for the documents."""
 
+    names, types = ["part", "chunk", "tokens", "docs", "ids", "sizes"], [pa.int32(), pa.int64(), *[pa.binary()] * 4]
+
+    def rows(chunk: int, ids: np.ndarray, texts: list[str], codes: WordRows) -> list[tuple]:
+        sets = [x for part in slices(texts) for x in shingle_sets(part, codes)]
+        sizes = np.array([len(x) for x in sets], np.int64)
+        tokens = np.concatenate(sets)
+        docs = np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)
+        part = ((tokens >> np.uint64(32)) % np.uint64(parts)).astype(np.uint32)
+        order = np.argsort(part, kind="stable")
+        low, docs = (tokens & LOW).astype(np.uint32)[order], docs[order]
+        used, begin = np.unique(part[order], return_index=True)
+        end = np.append(begin[1:], len(low))
+        packed = [
+            (int(p), chunk, low[a:b].tobytes(), docs[a:b].tobytes(), b"", b"")
+            for p, a, b in zip(used, begin, end, strict=False)
+        ]
+        return [*packed, (-1 - chunk % parts, chunk, b"", b"", ids.tobytes(), sizes.tobytes())]
+
     def run(batches: Batches) -> Batches:
-        codes = WordRows(_word_codes)
+        codes = WordRows(_word_codes, 500_000)
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            sets = shingle_sets(texts, codes)
-            sizes = np.array([len(x) for x in sets], np.int64)
-            tokens = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-            docs = np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)
-            part = ((tokens >> np.uint64(32)) % np.uint64(parts)).astype(np.uint32)
-            order = np.argsort(part, kind="stable")
-            low, docs = (tokens & LOW).astype(np.uint32)[order], docs[order]
-            used, begin = np.unique(part[order], return_index=True)
-            end = np.append(begin[1:], len(low))
-            ids = np.array(batch.column("doc_id").fill_null(NO_ID), np.int64)
-            rows = [
-                (int(p), chunk, low[a:b].tobytes(), docs[a:b].tobytes(), b"", b"")
-                for p, a, b in zip(used, begin, end, strict=True)
-            ]
-            rows.append((-1 - chunk % parts, chunk, b"", b"", ids.tobytes(), sizes.tobytes()))
-            chunk += 1
-            names = ["part", "chunk", "tokens", "docs", "ids", "sizes"]
-            types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+            ids, at = np.array(batch.column("doc_id").fill_null(NO_ID), np.int64), 0
+            for texts in slices([x or "" for x in batch.column("text").to_pylist()], CHUNK_CHARS):
+                packed = rows(chunk, ids[at : at + len(texts)], texts, codes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, t) for x, t in zip(zip(*packed, strict=True), types, strict=True)], names
+                )
+                chunk, at = chunk + 1, at + len(texts)
 
     return run
 
@@ -159,7 +164,7 @@ def shared_shingles(documents: DataFrame, share: int) -> DataFrame:
     """Per document: its size n, how many shingles are its own alone, and if it can link at all its shared ones."""
     docs = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     chars = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    packed = docs.mapInArrow(_pack(max(32, chars // BLOCK_CHARS)), PACKED)
+    packed = docs.mapInArrow(_pack(max(32, chars // PART_CHARS)), PACKED)
     return packed.groupBy("part").applyInArrow(_count, COUNTED).groupBy("chunk").applyInArrow(_assemble(share), SETS)
 
 
