@@ -186,38 +186,51 @@ def _verified(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _near_sizes(share: int, one: str, two: str) -> Column:
-    return (100 * F.col(one) >= share * F.col(two)) & (100 * F.col(two) >= share * F.col(one))
+def _may_link(share: int, left: str, right: str) -> Column:
+    """Whether two documents can link whose first common shingle has, counting itself, ``rest`` shared ones behind it.
+
+    Where the shingle isn't their first common one this may refuse the pair,
+    which then passes at the first.
+    """
+    both = F.least(f"{left}.rest", f"{right}.rest")
+    return 100 * both >= share * (F.col(f"{left}.n") + F.col(f"{right}.n") - both)
+
+
+def _by_shingle(rows: DataFrame, *kept: str) -> DataFrame:
+    """A row for each shingle of the prefixes, with ``side``: the size, and how many shared shingles come from it on."""
+    rest = F.col("n") - F.col("own") - F.col("at")
+    return rows.select(*kept, "n", "own", F.posexplode("prefix").alias("at", "token")).select(
+        *kept, "token", F.struct("n", rest.alias("rest")).alias("side")
+    )
 
 
 def _candidates(reps: DataFrame, share: int) -> DataFrame:
     """Pairs of each document with the one at the centre of each shingle's groups, and of its own group."""
-    groups = reps.groupBy("n", "prefix").agg(F.min(F.struct("own", "doc_id")).alias("leader"))
-    runs = groups.select(F.explode("prefix").alias("token"), "n", "leader", F.xxhash64("n", "prefix").alias("group"))
-    centre = runs.groupBy("token").agg(F.min(F.struct("leader", "n")).alias("c"), F.count("*").alias("groups"))
-    near = runs.join(centre.where("groups > 1"), "token").withColumn("c_n", F.col("c.n")).where(_near_sizes(share, "n", "c_n"))
-    near = near.select("group", F.col("c.leader.doc_id").alias("b")).distinct()
-    within = groups.select(F.xxhash64("n", "prefix").alias("group"), F.col("leader.doc_id").alias("b"))
-    members = reps.select(F.xxhash64("n", "prefix").alias("group"), F.col("doc_id").alias("a"))
-    pairs = members.join(near.unionByName(within).distinct(), "group").where("a <> b")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    reps = reps.withColumn("group", F.xxhash64("n", "own", "prefix"))
+    groups = reps.groupBy("n", "own", "prefix", "group").agg(F.min("doc_id").alias("leader"))
+    runs = _by_shingle(groups, "own", "leader", "group")
+    centre = runs.groupBy("token").agg(F.min(F.struct("own", "leader", "side")).alias("c"), F.count("*").alias("groups"))
+    near = runs.join(centre.where("groups > 1"), "token").withColumn("other", F.col("c.side"))
+    near = near.where(_may_link(share, "side", "other")).select("group", F.col("c.leader").alias("b"))
+    within = groups.select("group", F.col("leader").alias("b"))
+    pairs = reps.select("group", F.col("doc_id").alias("a")).join(near.unionByName(within).distinct(), "group")
+    return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _still_apart(reps: DataFrame, found: DataFrame, tried: DataFrame, share: int) -> DataFrame:
-    """Pairs with a shingle in common in their prefixes that are in different components and not yet tried.
+    """Pairs that may link, are in different components and were not yet tried.
 
     A shingle's largest component is compared with the others only, never with itself.
     """
-    placed = reps.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "n", F.coalesce("component", "doc_id").alias("component"), F.explode("prefix").alias("token")
-    )
+    placed = reps.join(found, F.col("doc_id") == F.col("node"), "left")
+    placed = _by_shingle(placed.withColumn("component", F.coalesce("component", "doc_id")), "doc_id", "component")
     parts = placed.groupBy("token", "component").agg(F.count("*").alias("members"))
     main = parts.groupBy("token").agg(F.max(F.struct("members", "component")).alias("main"), F.count("*").alias("parts"))
-    open_rows = cut(placed.join(main.where("parts > 1"), "token"))
-    rest = open_rows.where(F.col("component") != F.col("main.component")).select(
-        "token", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a")
+    several = cut(placed.join(main.where("parts > 1"), "token"))
+    rest = several.where(F.col("component") != F.col("main.component")).select(
+        "token", F.col("doc_id").alias("a"), F.col("component").alias("part"), F.col("side").alias("other")
     )
-    pairs = rest.join(open_rows, "token").where((F.col("component") != F.col("c_a")) & _near_sizes(share, "n", "n_a"))
+    pairs = rest.join(several, "token").where((F.col("component") != F.col("part")) & _may_link(share, "side", "other"))
     pairs = pairs.select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
     return pairs.join(tried, ["a", "b"], "left_anti")
 
