@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -78,45 +78,60 @@ def purge_users(tables: dict[str, DataFrame], user_ids: DataFrame | Iterable[int
     return counts, kept
 
 
+def _filled(text: str) -> Column:
+    """The trimmed text, or null when there is none."""
+    return F.nullif(F.trim(F.col(text)), F.lit(""))
+
+
 def resolve_users(users: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Resolves login profiles to users: external id, else email (linking the id), else a new user.
-
-    Profiles: seq, sub, email, given_name, family_name, picture. Email matches
-    ignore case and surrounding spaces; of several users with one mailbox the
-    lowest id wins. A new user is named after the email's local part, gets id
-    ``max(user_id) + seq`` and an empty wallet. Non-empty names and picture
-    overwrite the stored ones. Output per profile: seq, user_id, matched_by,
-    username, email, first_name, last_name, picture_url, external_id.
+    """Resolves login profiles to users in sign-in order: external id, else email, else a new user.
+
+    Profiles: seq, external_id, email, given_name, family_name, picture. What
+    an external id resolves to is settled by its first profile: the user who
+    has the id, else the one with that mailbox (ignoring case and surrounding
+    spaces; the lowest id wins), else the new user made for the first newcomer
+    with that mailbox. A newcomer without a mailbox is a user of their own.
+    New ids follow the largest one by the first profile's seq. A new user is
+    named after the mailbox, with the user id behind it when the name is taken.
+    Names and picture that a profile gives replace the stored ones. Output per
+    profile: seq, user_id, matched_by, username, email, first_name, last_name,
+    picture_url, external_id.
     """
-    norm_email = F.lower(F.trim(F.col("email")))
-    by_ext = users.where(F.col("external_id").isNotNull() & (F.col("external_id") != "")).groupBy("external_id").agg(
-        F.min("user_id").alias("_ext_uid")
+    mail = F.lower(_filled("email"))
+    firsts = profiles.groupBy("external_id").agg(F.min_by(F.struct("seq", "email"), "seq").alias("f")).select("external_id", "f.*")
+    by_id = users.where("external_id <> ''").groupBy("external_id").agg(F.min("user_id").alias("_by_id"))
+    by_mail = users.groupBy(mail.alias("_mail")).agg(F.min("user_id").alias("_by_mail")).where("_mail is not null")
+    found = firsts.withColumn("_mail", mail).join(by_id, "external_id", "left").join(by_mail, "_mail", "left")
+    new = found.where("_by_id is null and _by_mail is null")
+    makers = new.groupBy(F.coalesce("_mail", F.concat(F.lit("/"), "external_id")).alias("_who")).agg(
+        F.min("seq").alias("_made_by"), F.min_by("email", "seq").alias("_new_mail")
+    )
+    taken = users.select(F.col("username").alias("_base"), F.lit(True).alias("_taken")).distinct()
+    top = users.agg(F.coalesce(F.max("user_id"), F.lit(0)).alias("_max"))
+    base = F.coalesce(F.substring_index(_filled("_new_mail"), "@", 1), F.lit("user"))
+    same_name = Window.partitionBy("_base").orderBy("_made_by")
+    makers = makers.withColumn("_base", base).join(taken, "_base", "left").crossJoin(F.broadcast(top)).select(
+        "_who", "_made_by", F.trim("_new_mail").alias("_new_mail"), (F.col("_max") + F.col("_made_by")).alias("_new_id"),
+        F.when(F.col("_taken").isNull() & (F.row_number().over(same_name) == 1), F.col("_base"))
+        .otherwise(F.concat("_base", (F.col("_max") + F.col("_made_by")).cast("string"))).alias("_new_name"),
     )
-    by_mail = users.where(F.col("email") != "").groupBy(norm_email.alias("_mail")).agg(F.min("user_id").alias("_mail_uid"))
-    top = users.agg(F.coalesce(F.max("user_id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
-    p = (
-        profiles.withColumn("_mail", F.lower(F.trim("email")))
-        .join(by_ext, profiles["sub"] == by_ext["external_id"], "left").drop("external_id")
-        .join(by_mail, "_mail", "left")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(top), "_one")
+    who = F.when(F.col("_by_id").isNull() & F.col("_by_mail").isNull(), F.coalesce("_mail", F.concat(F.lit("/"), "external_id")))
+    settled = found.withColumn("_who", who).join(makers, "_who", "left").select(
+        "external_id", F.col("seq").alias("_first"), "_by_id", "_made_by", "_new_mail", "_new_name",
+        F.coalesce("_by_id", "_by_mail", "_new_id").cast("bigint").alias("user_id"),
     )
-    matched_by = F.when(F.col("_ext_uid").isNotNull(), F.lit("external_id")).when(F.col("_mail_uid").isNotNull(), F.lit("email")).otherwise(F.lit("created"))
-    uid = F.coalesce("_ext_uid", "_mail_uid", F.col("_max") + F.col("seq"))
-    p = p.withColumn("matched_by", matched_by).withColumn("user_id", uid.cast("bigint"))
-    cur = users.select("user_id", F.col("username").alias("_uname"), F.col("email").alias("_uemail"),
-                       F.col("first_name").alias("_fn"), F.col("last_name").alias("_ln"), F.col("picture_url").alias("_pic"))
-    p = p.join(cur, "user_id", "left")
-
-    def pick(new: str, old: str):
-        return F.when(F.coalesce(F.trim(F.col(new)), F.lit("")) != "", F.col(new)).otherwise(F.coalesce(F.col(old), F.lit("")))
-
-    return p.select(
-        "seq", "user_id", "matched_by",
-        F.coalesce("_uname", F.substring_index(F.trim("email"), "@", 1)).alias("username"),
-        F.coalesce("_uemail", F.trim("email")).alias("email"),
-        pick("given_name", "_fn").alias("first_name"), pick("family_name", "_ln").alias("last_name"),
-        pick("picture", "_pic").alias("picture_url"), F.col("sub").alias("external_id"),
+    stored = users.select("user_id", F.col("username").alias("_name"), F.col("email").alias("_email"), F.col("first_name").alias("_fn"),
+                          F.col("last_name").alias("_ln"), F.col("picture_url").alias("_pic"))
+    out = profiles.join(settled, "external_id").join(stored, "user_id", "left")
+    matched = F.when(F.col("seq") == F.col("_made_by"), "created").when(
+        F.col("_by_id").isNotNull() | (F.col("seq") > F.col("_first")), "external_id"
+    ).otherwise("email")
+    return out.select(
+        "seq", "user_id", matched.alias("matched_by"), F.coalesce("_name", "_new_name").alias("username"),
+        F.coalesce("_email", "_new_mail", F.lit("")).alias("email"),
+        *[F.coalesce(_filled(given), old, F.lit("")).alias(name) for given, old, name in (
+            ("given_name", "_fn", "first_name"), ("family_name", "_ln", "last_name"), ("picture", "_pic", "picture_url"))],
+        "external_id",
     )
 
 

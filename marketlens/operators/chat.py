@@ -1,8 +1,9 @@
 """Chat market context: ticker mentions and keyword detection, then quotes, indicators and trends.
 
-The set of stored symbols is attached to every message as one broadcast map.
-Its size is bounded by the ticker format itself: candidates are 3 or 4 letters
-A-Z, so at most 26**3 + 26**4 symbols can ever match.
+Messages name few symbols, and many name the same ones. What a list of symbols
+leads to is therefore worked out once for each distinct list, by joins on the
+symbol, and joined back to the messages on the list. A message that occurs
+twice keeps two rows of its own.
 """
 
 from __future__ import annotations
@@ -18,12 +19,6 @@ TICKER_PATTERN = r"(?<![\p{L}\p{N}_])[A-Z]{3,4}(?![\p{L}\p{N}_])"
 OVERVIEW_SIZE = 5
 
 
-def symbol_set(symbols: DataFrame) -> DataFrame:
-    """One row holding a map of every symbol that can be a ticker candidate."""
-    s = symbols.select("symbol").where(F.col("symbol").rlike("^[A-Z]{3,4}$")).distinct()
-    return s.agg(F.map_from_entries(F.collect_list(F.struct("symbol", F.lit(True)))).alias("_known")).withColumn("_one", F.lit(1))
-
-
 def _keyword_hit(text: Column) -> Column:
     low = F.lower(F.coalesce(text, F.lit("")))
     hit = F.lit(False)
@@ -36,13 +31,14 @@ def ticker_mentions(conversations: DataFrame, stored_symbols: DataFrame) -> Data
     """Per user chat turn: market_related and the stored tickers mentioned, in text order with repeats."""
     msgs = conversations.where(F.col("role") == "user")
     cands = F.regexp_extract_all(F.upper(F.coalesce(F.col("text"), F.lit(""))), F.lit(TICKER_PATTERN), 0)
-    known = F.broadcast(symbol_set(stored_symbols))
-    j = msgs.withColumn("_cands", cands).withColumn("_one", F.lit(1)).join(known, "_one", "left")
-    m = F.coalesce(F.col("_known"), F.create_map().cast("map<string,boolean>"))
-    return j.select(
-        "conv_id", "turn",
-        ((F.size("_cands") > 0) | _keyword_hit(F.col("text"))).alias("market_related"),
-        F.filter(F.col("_cands"), lambda x: F.map_contains_key(m, x)).alias("symbols"),
+    msgs = msgs.withColumn("_cands", cands)
+    named = msgs.select("_cands").distinct().select(F.col("_cands").alias("_named"), F.posexplode("_cands").alias("pos", "symbol"))
+    found = named.join(stored_symbols.select("symbol").distinct(), "symbol").groupBy("_named").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", "symbol"))), lambda x: x["symbol"]).alias("symbols")
+    )
+    return msgs.join(found, F.col("_cands") == F.col("_named"), "left").select(
+        "conv_id", "turn", ((F.size("_cands") > 0) | _keyword_hit(F.col("text"))).alias("market_related"),
+        F.coalesce("symbols", F.array().cast("array<string>")).alias("symbols"),
     )
 
 
@@ -72,11 +68,11 @@ def market_context(mentions: DataFrame, latest: DataFrame, trends: DataFrame) ->
         F.lit(", trend "), F.col("trend"), F.lit(", advice "), F.col("reason"),
     )
     related = mentions.where("market_related")
-    exploded = related.select("conv_id", "turn", F.posexplode("symbols").alias("pos", "symbol"))
-    blocks = exploded.join(info.select("symbol", block.alias("block")), "symbol").groupBy("conv_id", "turn").agg(
+    named = related.select("symbols").distinct().select("symbols", F.posexplode("symbols").alias("pos", "symbol"))
+    blocks = named.join(info.select("symbol", block.alias("block")), "symbol").groupBy("symbols").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("pos", "block"))), lambda x: x["block"]).alias("mentions")
     )
-    out = related.select("conv_id", "turn").join(blocks, ["conv_id", "turn"], "left").withColumn("_one", F.lit(1)).join(F.broadcast(head), "_one", "left")
+    out = related.select("conv_id", "turn", "symbols").join(blocks, "symbols", "left").withColumn("_one", F.lit(1)).join(F.broadcast(head), "_one", "left")
     ov = F.concat(F.lit("Market: "), F.col("symbol_count").cast("string"), F.lit(" symbols; "),
                   F.array_join(F.transform("_top", lambda x: x["l"]), "; "))
     ments = F.coalesce(F.col("mentions"), F.array().cast("array<string>"))

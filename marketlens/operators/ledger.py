@@ -24,6 +24,9 @@ ORDER_RESULT_SCHEMA = (
     "total decimal(20,2), trade_date date, cash_after decimal(20,2)"
 )
 
+# Trades made from orders are numbered from here, far above those entered by hand.
+ORDER_TRADE_IDS = 1_000_000_000_000
+
 
 def _dec(v) -> Decimal | None:
     if v is None or (isinstance(v, float) and pd.isna(v)):
@@ -41,10 +44,7 @@ def _order_step(state: dict, r, as_of: dt.date) -> tuple[dict, tuple]:
     shares = state["shares"]
     status, reason, price, total = "rejected", None, None, None
     side = r.side
-    date = r.parsed_date if r.parsed_date is not None and not pd.isna(r.parsed_date) else None
-    trade_date = date or as_of
-    if side == "sell" and (r.trade_date is None or str(r.trade_date) == ""):
-        trade_date = None
+    trade_date = r.parsed_date if r.parsed_date is not None and not pd.isna(r.parsed_date) else as_of
     if not bool(r.is_own):
         reason = "bad_portfolio"
     elif side not in ("buy", "sell"):
@@ -72,7 +72,7 @@ def _order_step(state: dict, r, as_of: dt.date) -> tuple[dict, tuple]:
                     cash -= total
                     shares[key] += qty
                     status = "accepted"
-            elif trade_date is None:
+            elif r.trade_date is None or r.trade_date == "":
                 reason = "missing_date"
             elif shares[key] < qty:
                 reason = "insufficient_shares"
@@ -91,8 +91,9 @@ def execute_orders(
     """Accept or reject every order; the first failing rule wins.
 
     Rules in order: bad_portfolio (null or not the user's), bad_side, for sells
-    unknown_symbol (not in the catalogue), bad_quantity, bad_price (price 0
-    means the asset's price), then insufficient_cash for buys, or missing_date
+    unknown_symbol (neither in the catalogue nor created by an earlier buy of
+    any user), bad_quantity, bad_price (price 0 means the asset's stored
+    price), then insufficient_cash for buys, or missing_date
     and insufficient_shares for sells. Accepted orders move cash and shares for
     the user's later orders. Starting cash is the user's final balance and
     starting shares the rebuilt positions. Output per order: seq, user_id,
@@ -100,21 +101,25 @@ def execute_orders(
     """
     o = orders.withColumn("symbol", norm_symbol("symbol"))
     owners = portfolios.select("portfolio_id", F.col("user_id").alias("_owner"))
-    known = assets.select("symbol", F.lit(True).alias("_known"))
-    priced = ensured.select("symbol", F.col("price").alias("_asset_price"))
+    known = assets.select("symbol", F.col("current_price").alias("_stored"), F.lit(True).alias("_known"))
+    priced = ensured.where("action = 'created'").select("symbol", F.col("price").alias("_created"))
+    first_buys = o.where("side = 'buy'").join(owners, "portfolio_id").where("_owner = user_id").groupBy("symbol").agg(
+        F.min("seq").alias("_first_buy")
+    )
     cash = balances.select("user_id", F.col("balance").alias("_cash"))
     held = positions.select("portfolio_id", "symbol", F.col("quantity").alias("_shares"))
     j = (
         o.join(owners, "portfolio_id", "left")
         .join(known, "symbol", "left")
         .join(priced, "symbol", "left")
+        .join(first_buys, "symbol", "left")
         .join(cash, "user_id", "left")
         .join(held, ["portfolio_id", "symbol"], "left")
         .select(
             "seq", "user_id", "portfolio_id", "symbol", "side", "quantity", "price", "trade_date",
             F.coalesce(F.col("_owner") == F.col("user_id"), F.lit(False)).alias("is_own"),
-            F.coalesce("_known", F.lit(False)).alias("is_known"),
-            F.col("_asset_price").alias("asset_price"), F.col("_cash").alias("start_cash"), F.col("_shares").alias("start_shares"),
+            F.coalesce(F.col("_known"), F.col("_first_buy") < F.col("seq"), F.lit(False)).alias("is_known"),
+            F.coalesce("_stored", "_created").alias("asset_price"), F.col("_cash").alias("start_cash"), F.col("_shares").alias("start_shares"),
             F.try_to_date(F.col("trade_date"), "yyyy-MM-dd").alias("parsed_date"),
         )
     )
@@ -126,18 +131,20 @@ def execute_orders(
     return fold_by_key(j, "user_id", ["seq"], ORDER_RESULT_SCHEMA, _start_state, step, cols)
 
 
-def accepted_trades(results: DataFrame, orders: DataFrame, trades: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """New ledger rows for accepted orders, with ids ``max(trade_id) + seq``.
+def unprocessed_orders(orders: DataFrame, results: DataFrame | None) -> DataFrame:
+    """The orders that have no outcome yet in ``results``, the stored outcomes of earlier runs."""
+    return orders if results is None else orders.join(results.select("seq"), "seq", "left_anti")
+
+
+def accepted_trades(results: DataFrame, orders: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """New ledger rows for accepted orders.
 
-    Ids derive from the order's arrival number, so a re-run over the same
-    orders produces the same ids and :func:`append_trades` adds nothing twice.
+    An order's trade id is ``ORDER_TRADE_IDS`` plus its arrival number, so it
+    is unique and stays the same however often the order is processed.
     """
-    top = trades.agg(F.coalesce(F.max("trade_id"), F.lit(0)).alias("_base")).withColumn("_one", F.lit(1))
-    acc = results.where(F.col("status") == "accepted").join(
-        orders.select("seq", "portfolio_id", "side", "quantity"), "seq"
-    ).withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
-    return acc.select(
-        (F.col("_base") + F.col("seq")).cast("bigint").alias("trade_id"), "portfolio_id", "symbol", "side", "quantity",
+    placed = orders.select("seq", "portfolio_id", "side", "quantity")
+    return results.where("status = 'accepted'").join(placed, "seq").select(
+        (ORDER_TRADE_IDS + F.col("seq")).cast("bigint").alias("trade_id"), "portfolio_id", "symbol", "side", "quantity",
         "price", F.col("total").cast("decimal(15,2)").alias("total_amount"),
         F.coalesce(F.col("trade_date").cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz")).alias("traded_at"),
         F.lit("").alias("notes"),

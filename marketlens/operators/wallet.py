@@ -131,13 +131,13 @@ def cash_totals(wallet_txns: DataFrame) -> DataFrame:
     )
 
 
-def _greedy_window(pdf: pd.DataFrame, within_us: int) -> pd.DataFrame:
+def _greedy_window(pdf: pd.DataFrame, within: dt.timedelta) -> pd.DataFrame:
     pdf = pdf.sort_values(["created_at", "id"], kind="stable")
     kept_time = None
     kept_id = None
     dup, ref = [], []
     for t, i in zip(pdf["created_at"], pdf["id"]):
-        if kept_time is not None and (t - kept_time) <= pd.Timedelta(microseconds=within_us):
+        if kept_time is not None and (t - kept_time) <= within:
             dup.append(True)
             ref.append(kept_id)
         else:
@@ -162,7 +162,6 @@ def duplicate_requests(wallet_txns: DataFrame, within: dt.timedelta = dt.timedel
     huge share of the rows is still spread over many tasks.
     Output: id, user_id, duplicate, kept_id.
     """
-    within_us = int(within.total_seconds() * 1_000_000)
     keyed = wallet_txns.select(
         "id", "user_id", "type", "amount", "created_at",
         F.when(F.col("type") == "deposit", F.col("payment_method")).alias("_method"),
@@ -170,8 +169,9 @@ def duplicate_requests(wallet_txns: DataFrame, within: dt.timedelta = dt.timedel
     key = ["user_id", "type", "amount", "_method"]
     hour = F.date_trunc("hour", F.col("created_at"))
     prev = bucketed_previous(keyed, key, "created_at", "id", hour, "_prev")
-    gap = F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
-    starts = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > within_us), 1).otherwise(0))
+    # Times without a zone are subtracted as they are: no clock change of the session's zone shifts them.
+    late = F.col("created_at") - F.col("_prev") > F.lit(within)
+    starts = prev.withColumn("_start", F.when(F.col("_prev").isNull() | late, 1).otherwise(0))
     order = [F.col("created_at").asc(), F.col("id").asc()]
     bursts = bucketed_prefix(starts, key, order, hour, newest_first=False, value="_start", out="_burst")
     in_burst = Window.partitionBy(*key, "_burst")
@@ -186,7 +186,7 @@ def duplicate_requests(wallet_txns: DataFrame, within: dt.timedelta = dt.timedel
     schema = "id bigint, user_id bigint, duplicate boolean, kept_id bigint"
 
     def per_burst(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _greedy_window(pdf, within_us)
+        return _greedy_window(pdf, within)
 
     long = bursts.where(F.col("_size") > 2).groupBy(*key, "_burst").applyInPandas(per_burst, schema)
     return short.unionByName(long)
@@ -245,7 +245,7 @@ def _settle_start(r) -> Decimal:
 
 
 def _settle_step(balance: Decimal, r, as_of) -> tuple[Decimal, tuple]:
-    note = r.notes if isinstance(r.notes, str) else ""
+    note = r.notes if isinstance(r.notes, str) else None
     status = r.status
     if r.type == "deposit":
         balance += Decimal(r.net_amount)
@@ -256,7 +256,7 @@ def _settle_step(balance: Decimal, r, as_of) -> tuple[Decimal, tuple]:
             status = "completed"
         else:
             status = "failed"
-            note = note + NOTE_AUTO_REJECT
+            note = (note or "") + NOTE_AUTO_REJECT
     return balance, (int(r.id), int(r.user_id), r.type, status, note, as_of, balance)
 
 
@@ -298,7 +298,7 @@ def reject_pending(wallet_txns: DataFrame, ids: DataFrame | Iterable[int] | None
     )
 
 
-ID_PATTERN = r"(?:DEP|WIT)[0-9A-F]{11}"
+ID_PATTERN = r"(?:DEP|WIT)(?:[0-9A-F]{11}|[0-9A-F]{8}(?![0-9A-F]))"
 
 
 def reconcile_deposits(wallet_txns: DataFrame, statement: DataFrame, tolerance: int = MATCH_TOLERANCE) -> DataFrame:

@@ -44,6 +44,13 @@ def run_user_purge(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
+def run_identity_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sign-in resolved to a user, with the empty wallet that a new user starts with."""
+    resolved = A.resolve_users(_t(spark, folder, "users"), _t(spark, folder, "login_profiles"))
+    opened = F.when(F.col("matched_by") == "created", F.lit(0)).cast("decimal(15,2)")
+    return resolved.withColumn("opened_wallet_balance", opened)
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 DEFAULT_BANK_ACCOUNTS_SQL = """
 WITH d AS (

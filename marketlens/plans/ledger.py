@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.functions.durable import cut
 from marketlens.operators import catalog as C
-from marketlens.functions.common import norm_symbol
-from marketlens.operators.ledger import execute_orders
+from marketlens.operators import portfolio as P
+from marketlens.operators import reports as R
+from marketlens.operators import wallet as W
+from marketlens.operators.ledger import accepted_trades, append_trades, execute_orders
 from marketlens.operators.portfolio import build_positions
 from marketlens.plans.portfolio import final_wallet_balances
+from marketlens.sources.sinks import replace_values
 from marketlens.sources.tables import read_table
 
 # Day on which queued orders execute when they carry no usable date.
@@ -32,55 +37,63 @@ def run_order_execution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_order_to_portfolio_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The day's order workload end to end: execute orders, add created assets and accepted trades,
-    rebuild positions and return the refreshed portfolio report."""
-    from marketlens.operators import portfolio as P
-    from marketlens.operators import reports as R
-    from marketlens.operators.ledger import accepted_trades, append_trades
+def _stacked(reports: dict[str, DataFrame]) -> DataFrame:
+    """Several reports in one table: the report's name, the user or portfolio it is about, and its row as JSON."""
+    out = None
+    for name, df in reports.items():
+        rows = df.select(F.lit(name).alias("report"), F.col(df.columns[0]).cast("bigint").alias("about"),
+                         F.to_json(F.struct(*df.columns)).alias("row"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
-    orders = _t(spark, folder, "order_requests")
-    assets = _t(spark, folder, "assets")
-    trades = _t(spark, folder, "trades")
-    portfolios = _t(spark, folder, "portfolios")
+
+def run_order_to_portfolio_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The day's order workload end to end: execute orders, add created assets and accepted trades, rebuild
+    positions, and return the refreshed portfolio summaries, user dashboards and display report."""
+    orders, assets, trades, portfolios = (_t(spark, folder, n) for n in ("order_requests", "assets", "trades", "portfolios"))
     ensured = C.ensure_assets(orders, assets, _t(spark, folder, "board"), _t(spark, folder, "listing"))
-    results = execute_orders(
-        orders, portfolios, assets, ensured, final_wallet_balances(spark, folder), build_positions(trades), EXECUTION_DATE
-    )
     stamp = dt.datetime.combine(EXECUTION_DATE, dt.time())
-    assets_after = C.insert_created_assets(assets, ensured, stamp)
-    trades_after = append_trades(trades, accepted_trades(results, orders.withColumn("symbol", norm_symbol("symbol")), trades, stamp))
-    valued = P.rebuild_positions(trades_after, assets_after)
-    return R.portfolio_report(P.portfolio_summary(portfolios, valued), portfolios)
+    accepted = cut(accepted_trades(run_order_execution(spark, folder), orders, stamp))
+    trades_after = append_trades(trades, accepted)
+    positions = cut(P.rebuild_positions(trades_after, C.insert_created_assets(assets, ensured, stamp)))
+    summary = P.portfolio_summary(portfolios, positions)
+    balances = W.final_balances(W.cash_flows(_t(spark, folder, "wallet_txns"), trades_after, portfolios))
+    return _stacked({
+        "portfolio_summary": summary,
+        "user_dashboard": P.user_dashboard(_t(spark, folder, "users"), portfolios, positions, trades_after, balances, stamp),
+        "portfolio_report": R.portfolio_report(summary, portfolios),
+    })
+
+
+def cash_workload(
+    txns: DataFrame, statement: DataFrame, trades: DataFrame, portfolios: DataFrame, as_of: dt.datetime
+) -> DataFrame:
+    """The wallet ledger after a day's cash requests.
+
+    Withdrawals that fail screening are rejected, deposits found in the bank
+    statement are posted, and what is then pending is settled from the
+    balances that include them. Bank-transfer claims that the statement does
+    not confirm stay pending.
+    """
+    before = W.final_balances(W.cash_flows(txns, trades, portfolios))
+    requests = txns.where("type = 'withdraw' and status = 'pending'")
+    refused = W.screen_withdrawals(requests, before, W.duplicate_requests(txns)).where("outcome <> 'pending'")
+    screened = replace_values(txns, refused.select("id", F.lit("failed").alias("status")), "id")
+    posted = cut(W.post_deposits(screened, W.reconcile_deposits(screened, statement), as_of))
+    open_claims = (F.col("type") == "deposit") & (F.col("payment_method") == "bank_transfer")
+    settled = W.settle_pending(posted.where(~open_claims), W.final_balances(W.cash_flows(posted, trades, portfolios)), as_of)
+    return cut(replace_values(posted, settled.select("id", "status", "notes", "completed_at"), "id"))
 
 
 def run_cash_request_to_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """The cash workload end to end: screen withdrawals, verify and post deposits, settle what is
-    still pending, and return the display statement of the resulting ledger."""
-    from pyspark.sql import functions as F
-
-    from marketlens.operators import reports as R
-    from marketlens.operators import wallet as W
-
-    txns = _t(spark, folder, "wallet_txns")
+    """The cash workload end to end, and from the resulting ledger: balances, summaries, notifications and statements."""
+    trades, portfolios = _t(spark, folder, "trades"), _t(spark, folder, "portfolios")
     stamp = dt.datetime.combine(EXECUTION_DATE, dt.time())
-    balances = final_wallet_balances(spark, folder)
-    screened = W.screen_withdrawals(txns.where("type = 'withdraw' AND status = 'pending'"), balances, W.duplicate_requests(txns))
-    refused = screened.where(F.col("outcome") != "pending").select("id")
-    ledger = txns.join(refused.withColumn("_refused", F.lit(True)), "id", "left").withColumn(
-        "status", F.when(F.col("_refused"), F.lit("failed")).otherwise(F.col("status"))
-    ).drop("_refused")
-    ledger = W.post_deposits(ledger, W.reconcile_deposits(ledger, _t(spark, folder, "bank_statement")), stamp)
-    settled = W.settle_pending(ledger, balances, stamp).select(
-        "id", F.col("status").alias("_s"), F.col("notes").alias("_n"), F.col("completed_at").alias("_c")
-    )
-    after = ledger.join(settled, "id", "left").select(
-        *[
-            F.coalesce(F.col("_s"), F.col("status")).alias("status") if c == "status"
-            else F.coalesce(F.col("_n"), F.col("notes")).alias("notes") if c == "notes"
-            else F.coalesce(F.col("_c"), F.col("completed_at")).alias("completed_at") if c == "completed_at"
-            else F.col(c)
-            for c in txns.columns
-        ]
-    )
-    return R.cash_statement(after, _t(spark, folder, "bank_accounts"))
+    after = cash_workload(_t(spark, folder, "wallet_txns"), _t(spark, folder, "bank_statement"), trades, portfolios, stamp)
+    notices = W.withdrawal_notifications(after)
+    return _stacked({
+        "wallet_balance": W.final_balances(W.cash_flows(after, trades, portfolios)),
+        "wallet_summary": W.wallet_summary(_t(spark, folder, "users"), after, stamp),
+        "withdrawal_notification": notices.select("user_id", *[c for c in notices.columns if c != "user_id"]),
+        "cash_statement": R.cash_statement(after, _t(spark, folder, "bank_accounts")),
+    })

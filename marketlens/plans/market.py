@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import bars as B
 from marketlens.operators import documents as D
+from marketlens.operators import history as H
 from marketlens.operators.indicators import bar_indicators
 from marketlens.sources.tables import read_table
 
@@ -25,6 +26,16 @@ def run_bar_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return bar_indicators(run_daily_bar_clean(spark, folder))
 
 
+def run_advice_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: the growth from following the trade suggestions, and from holding the stock."""
+    return H.advice_backtest(run_bar_indicators(spark, folder))
+
+
+def run_history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bar in which the published histories differ from the landed vendor bars."""
+    return H.history_audit(run_daily_bar_clean(spark, folder), run_message_bars(spark, folder))
+
+
 def run_message_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Bars of each symbol's newest usable history message with its quote."""
     return B.message_bars(read_table(spark, folder, "history_messages"))

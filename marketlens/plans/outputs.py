@@ -8,18 +8,24 @@ DataFrame of what it wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.durable import cut
 from marketlens.functions.quotes import latest_quotes
+from marketlens.operators import accounts as A
 from marketlens.operators import catalog as C
 from marketlens.operators import documents as D
+from marketlens.operators import ledger as L
 from marketlens.operators import quality as Q
+from marketlens.operators import wallet as W
 from marketlens.operators.bars import clean_daily_bars, clean_daily_bars_with_quarantine
-from marketlens.operators.portfolio import rebuild_positions
+from marketlens.operators.portfolio import build_positions, rebuild_positions
 from marketlens.plans.catalog import FETCH_END, FETCH_START
-from marketlens.sources.sinks import append_csv, write_quality, write_topic, write_version
+from marketlens.plans.ledger import EXECUTION_DATE
+from marketlens.sources.sinks import append_csv, read_latest, replace_values, write_quality, write_topic, write_version
 from marketlens.sources.tables import read_table
 
 
@@ -83,6 +89,110 @@ def sync_assets(spark: SparkSession, folder: str, out: str, as_of: dt.datetime,
     return C.sync_report(synced)
 
 
+def _store(spark: SparkSession, out: str, version: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Writes each table as ``version`` and returns what was written."""
+    return {name: spark.read.parquet(write_version(df, f"{out}/{name}", version)) for name, df in tables.items()}
+
+
+# A job that writes version N starts from the newest version below N, so writing N again gives the same tables.
+
+
+def _counted(changes: DataFrame, *by: str) -> DataFrame:
+    return changes.groupBy(*by).agg(F.count("*").alias("rows"))
+
+
+def store_executed_orders(spark: SparkSession, folder: str, out: str, version: int) -> DataFrame:
+    """Execute the queued orders that have no stored outcome yet; write outcomes, trades and assets; count by outcome.
+
+    Outcomes of earlier versions are kept, so running again over the same orders changes nothing.
+    """
+    orders, assets = read_table(spark, folder, "order_requests"), read_table(spark, folder, "assets")
+    earlier = [read_latest(spark, f"{out}/{n}", before=version) for n in ("order_results", "trades", "assets")]
+    results, trades, assets = earlier[0], earlier[1] or read_table(spark, folder, "trades"), earlier[2] or assets
+    portfolios = read_table(spark, folder, "portfolios")
+    todo = L.unprocessed_orders(orders, results)
+    ensured = C.ensure_assets(todo, assets, read_table(spark, folder, "board"), read_table(spark, folder, "listing"))
+    balances = W.final_balances(W.cash_flows(read_table(spark, folder, "wallet_txns"), trades, portfolios))
+    stamp = dt.datetime.combine(EXECUTION_DATE, dt.time())
+    new = cut(L.execute_orders(todo, portfolios, assets, ensured, balances, build_positions(trades), EXECUTION_DATE))
+    _store(spark, out, version, {
+        "order_results": new if results is None else results.unionByName(new),
+        "trades": L.append_trades(trades, L.accepted_trades(new, orders, stamp)),
+        "assets": C.insert_created_assets(assets, ensured, stamp),
+    })
+    return _counted(new, "status", "reason")
+
+
+def _change_ledger(
+    spark: SparkSession, folder: str, out: str, version: int, change: Callable[[DataFrame], DataFrame], *by: str
+) -> DataFrame:
+    """Write the wallet ledger with the rows that ``change`` makes of the latest one; count the changes.
+
+    Every change acts on pending or unannounced rows only, so a second run finds none.
+    """
+    ledger = read_latest(spark, f"{out}/wallet_txns", before=version) or read_table(spark, folder, "wallet_txns")
+    changes = cut(change(ledger))
+    values = [c for c in changes.columns if c in ledger.columns]
+    _store(spark, out, version, {"wallet_txns": replace_values(ledger, changes.select(*values), "id")})
+    return _counted(changes, *by)
+
+
+def store_settlement(spark: SparkSession, folder: str, out: str, version: int, as_of: dt.datetime) -> DataFrame:
+    """Settle all pending wallet rows in the stored ledger; count them by type and new status."""
+    trades, portfolios = read_table(spark, folder, "trades"), read_table(spark, folder, "portfolios")
+
+    def change(ledger: DataFrame) -> DataFrame:
+        balances = W.final_balances(W.cash_flows(ledger, trades, portfolios))
+        return W.settle_pending(ledger, balances, as_of).drop("balance_after")
+
+    return _change_ledger(spark, folder, out, version, change, "type", "status")
+
+
+def store_rejections(spark: SparkSession, folder: str, out: str, version: int, ids: list[int]) -> DataFrame:
+    """Reject the named pending wallet rows in the stored ledger; count them."""
+    return _change_ledger(spark, folder, out, version, lambda ledger: W.reject_pending(ledger, ids), "status")
+
+
+def store_verified_deposits(spark: SparkSession, folder: str, out: str, version: int, as_of: dt.datetime) -> DataFrame:
+    """Complete the deposit claims that the bank statement confirms in the stored ledger; count them."""
+    statement = read_table(spark, folder, "bank_statement")
+
+    def change(ledger: DataFrame) -> DataFrame:
+        verified = W.reconcile_deposits(ledger, statement).where("result = 'verified'")
+        return W.post_deposits(ledger.join(verified.select("id"), "id", "left_semi"), verified, as_of)
+
+    return _change_ledger(spark, folder, out, version, change, "status")
+
+
+def store_notifications(spark: SparkSession, folder: str, out: str, version: int) -> DataFrame:
+    """Mark the withdrawals that users are now told about as announced in the stored ledger; count them by status."""
+
+    def change(ledger: DataFrame) -> DataFrame:
+        return W.withdrawal_notifications(ledger).select("id", "status", F.col("new_notes").alias("notes"))
+
+    return _change_ledger(spark, folder, out, version, change, "status")
+
+
+def store_account_deletion(spark: SparkSession, folder: str, out: str, version: int, ids: list[int]) -> DataFrame:
+    """Delete payout accounts that no pending row uses, and write both tables; count by outcome."""
+    accounts = read_latest(spark, f"{out}/bank_accounts", before=version) or read_table(spark, folder, "bank_accounts")
+    ledger = read_latest(spark, f"{out}/wallet_txns", before=version) or read_table(spark, folder, "wallet_txns")
+    outcomes, accounts_after, ledger_after = A.delete_bank_accounts(accounts, ledger, ids)
+    counts = cut(_counted(outcomes, "outcome"))
+    _store(spark, out, version, {"bank_accounts": accounts_after, "wallet_txns": ledger_after})
+    return counts
+
+
+def store_user_purge(spark: SparkSession, folder: str, out: str, version: int, ids: list[int]) -> DataFrame:
+    """Remove users with all that depends on them and write the remaining tables; count removed and remaining rows."""
+    names = ("users", "portfolios", "trades", "bank_accounts", "wallet_txns")
+    tables = {n: read_latest(spark, f"{out}/{n}", before=version) or read_table(spark, folder, n) for n in names}
+    counts, kept = A.purge_users(tables, ids)
+    counts = cut(counts)
+    _store(spark, out, version, kept)
+    return counts
+
+
 def write_quality_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write the tagged rows of every data-quality check and count the failing rows per check."""
     checks = {

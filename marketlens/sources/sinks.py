@@ -55,8 +55,8 @@ def write_version(df: DataFrame, base: str, version: int, partition_by: list[str
     return path
 
 
-def latest_version(spark: SparkSession, base: str) -> int | None:
-    """Number of the newest completely written version of a versioned table, or None."""
+def latest_version(spark: SparkSession, base: str, before: int | None = None) -> int | None:
+    """Number of the newest completely written version of a versioned table (below ``before``), or None."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
         return None
@@ -68,13 +68,15 @@ def latest_version(spark: SparkSession, base: str) -> int | None:
         if not fs.exists(st.getPath().suffix("/_SUCCESS")):
             continue
         v = int(name[len(VERSION_PREFIX):])
+        if before is not None and v >= before:
+            continue
         best = v if best is None or v > best else best
     return best
 
 
-def read_latest(spark: SparkSession, base: str, schema: str | None = None) -> DataFrame | None:
-    """The newest complete version of a versioned table, or None when there is none."""
-    v = latest_version(spark, base)
+def read_latest(spark: SparkSession, base: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of a versioned table (below ``before``), or None when there is none."""
+    v = latest_version(spark, base, before)
     if v is None:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -95,6 +97,20 @@ def upsert_by_key(current: DataFrame | None, updates: DataFrame, key: str, order
     return both.groupBy(key).agg(F.max_by(F.struct(*both.columns), F.col(order)).alias("r")).select("r.*")
 
 
+def replace_values(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``table`` with the other columns of ``changes`` put in place of its own in the rows that share ``key``.
+
+    A null among the changes replaces too. ``changes`` has each key once.
+    """
+    new = changes.select(F.col(key).alias("_key"), F.struct(*[c for c in changes.columns if c != key]).alias("_new"))
+    joined = table.join(new, F.col(key) == F.col("_key"), "left")
+    changed = set(changes.columns) - {key}
+    return joined.select(*[
+        F.when(F.col("_key").isNotNull(), F.col(f"_new.{c}")).otherwise(table[c]).alias(c) if c in changed else table[c]
+        for c in table.columns
+    ])
+
+
 def append_csv(df: DataFrame, path: str) -> None:
     """Append rows to a CSV history folder with a header line per file."""
     df.write.mode("append").option("header", True).csv(path)

@@ -54,6 +54,11 @@ SCHEMAS: dict[str, str] = {
         "updated_at timestamp_ntz, completed_at timestamp_ntz"
     ),
     "bank_statement": "seq bigint, description string, amount decimal(15,2), posted_at timestamp_ntz",
+    "login_profiles": (
+        "seq bigint, external_id string, email string, given_name string, family_name string, picture string, "
+        "signed_in_at timestamp_ntz"
+    ),
+    "chat_messages": "message_id bigint, user_id bigint, sent_at timestamp_ntz, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 

@@ -22,8 +22,8 @@ def test_cash_moves_between_orders(spark):
         (10, 1, 10, "AAA", "sell", 10, Decimal(0), "2026-01-06"),
     ], ORDER_SCHEMA)
     portfolios = spark.createDataFrame([(10, 1), (11, 1), (99, 2)], "portfolio_id bigint, user_id bigint")
-    assets = spark.createDataFrame([("AAA",)], "symbol string")
-    ensured = spark.createDataFrame([("AAA", Decimal(50))], "symbol string, price decimal(15,2)")
+    assets = spark.createDataFrame([("AAA", Decimal(50))], "symbol string, current_price decimal(15,2)")
+    ensured = spark.createDataFrame([("AAA", "existing", Decimal(50))], "symbol string, action string, price decimal(15,2)")
     balances = spark.createDataFrame([(1, Decimal(1000))], "user_id bigint, balance decimal(20,2)")
     positions = spark.createDataFrame([], "portfolio_id bigint, symbol string, quantity bigint")
     out = {r.seq: r for r in execute_orders(orders, portfolios, assets, ensured, balances, positions, dt.date(2026, 12, 31)).collect()}
