@@ -1,9 +1,8 @@
-"""Helpers shared by the corpus operators: tables, durable cut points, folds of rows, word caches."""
+"""Helpers shared by the corpus operators: tables, folds of rows, columns computed from texts, word caches."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,23 +20,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results that all executors share: the one ``spark.checkpoint.dir`` names.
-
-    A temporary folder is used only when that is unset, as in a local session.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-"))
-    return context.getCheckpointDir()
-
-
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the shared folder, so that lost executors lose nothing."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def id_fold(doc_id: Column, folds: int) -> Column:
     """The fold of a row: crc32 of its id as text, modulo ``folds``; a row without an id is in fold 0."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))

@@ -28,7 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import Batches, WordRows, cut, slices
+from marketlens.functions.durable import cut
+from marketlens.llm.common import Batches, WordRows, slices
 from marketlens.llm.components import components
 
 WORDS = 5

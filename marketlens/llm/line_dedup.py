@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import cut
+from marketlens.functions.durable import cut
+from marketlens.llm.common import free_name
 
 LG_K = 9
 #: Relative error of an estimate that a sketch of 2**LG_K registers stays within, save for one line in many thousands.
@@ -59,20 +60,23 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: in
     Needs doc_id and text, and the column ``site``. A null text stays null
     with no lines. Repeated rows and rows with a shared doc_id are each
     treated alike. A document all of whose lines go keeps its row, with an
-    empty text.
+    empty text. Other columns stay; those named n_lines and n_removed are
+    replaced.
     """
+    counts = ("n_lines", "n_removed")
+    documents = documents.select(*[c for c in documents.columns if c.lower() not in counts])
     flagged = boilerplate_lines(documents, site, min_sites, min_chars)
     lines = documents.where("text is not null").select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
     lines = lines.where(_is_long(F.col("text"), min_chars)).select("doc_id", _key(F.col("text")).alias("line"))
     hits = lines.join(flagged, "line").where(~F.col("doc_id").eqNullSafe(F.col("owner")))
-    marked = hits.groupBy(F.col("doc_id").alias("_marked")).agg(F.collect_set("line").alias("_drop"))
-    joined = documents.join(marked, documents["doc_id"].eqNullSafe(marked["_marked"]), "left")
-    every = F.split("text", "\n")
-    kept = F.filter(every, lambda x: ~(_is_long(x, min_chars) & F.array_contains("_drop", _key(x))))
-    kept = F.when(F.col("_drop").isNull(), every).otherwise(kept)
-    out = joined.withColumn("_kept", kept)
-    return out.select(
-        *[F.array_join("_kept", "\n").alias("text") if c == "text" else documents[c] for c in documents.columns],
+    marked_id, drop = free_name(documents, "marked_id"), free_name(documents, "drop")
+    marked = hits.groupBy(F.col("doc_id").alias(marked_id)).agg(F.collect_set("line").alias(drop))
+    joined = documents.join(marked, documents["doc_id"].eqNullSafe(marked[marked_id]), "left")
+    every = F.split(documents["text"], "\n")
+    kept = F.filter(every, lambda x: ~(_is_long(x, min_chars) & F.array_contains(drop, _key(x))))
+    kept = F.when(F.col(drop).isNull(), every).otherwise(kept)
+    return joined.select(
+        *[F.array_join(kept, "\n").alias(c) if c.lower() == "text" else documents[c] for c in documents.columns],
         F.coalesce(F.size(every), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.size(every) - F.size("_kept"), F.lit(0)).cast("bigint").alias("n_removed"),
+        F.coalesce(F.size(every) - F.size(kept), F.lit(0)).cast("bigint").alias("n_removed"),
     )

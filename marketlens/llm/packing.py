@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketlens.functions.durable import cut
 from marketlens.functions.ordered import bucketed_prefix
-from marketlens.llm.common import cut, from_text
+from marketlens.llm.common import from_text
 
 PIECE = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 RUNS = "length bigint, first_rank bigint, n bigint, first_sequence bigint, offset bigint"
@@ -235,6 +236,13 @@ def packing_plan(counts: dict[int, int], capacity: int = 4096, groups: int = 64,
     return places.placed
 
 
+def best_plan(counts: dict[int, int], capacity: int, groups: int) -> list[tuple]:
+    """The plan with the fewest sequences among finer and coarser groups, and best fit for all lengths."""
+    tried = [(groups, 8), (4 * groups, 8), (groups, 1)]
+    plans = [packing_plan(counts, capacity, n, small) for n, small in tried]
+    return min(plans, key=lambda plan: max((first + n for _, _, n, first, _ in plan), default=0))
+
+
 def pack_documents(
     documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, groups: int = 64
 ) -> DataFrame:
@@ -248,7 +256,7 @@ def pack_documents(
     """
     pieces = cut(token_pieces(documents, tokenizer_path, capacity, end_id))
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    plan = pieces.sparkSession.createDataFrame(packing_plan(counts, capacity, groups), RUNS)
+    plan = pieces.sparkSession.createDataFrame(best_plan(counts, capacity, groups), RUNS)
     bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_BUCKETS))
     order = [F.col("doc_id"), F.col("piece"), F.col("ids_crc32")]
     ranked = bucketed_prefix(pieces, "length", order, bucket, newest_first=False, value=None, out="rank")
