@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import shared_folder, table, tokenizer_file
+from marketlens.functions.durable import shared_folder
+from marketlens.llm.common import table, tokenizer_file
 from marketlens.llm.decontamination import benchmark_overlap, contamination
 from marketlens.llm.jaccard_join import near_duplicates
 from marketlens.llm.language_id import language_of
@@ -21,8 +22,8 @@ from marketlens.llm.packing import pack_documents
 
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``gone``."""
-    return docs.join(gone.select(F.col("doc_id").alias("_gone")), F.col("doc_id") == F.col("_gone"), "left_anti")
+    """``docs`` without the ids of ``gone``; rows without an id stay."""
+    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
