@@ -243,6 +243,17 @@ def price_snapshot(board: DataFrame, symbols: list[str], as_of: dt.datetime) ->
     return row.select(stamp.alias("time"), *[F.col(f"`{s}`").cast("double").alias(s) for s in symbols])
 
 
+def snapshot_message(board: DataFrame, symbols: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One topic record with ``time`` and the live price of every symbol of ``symbols`` (null when missing)."""
+    live = latest_quotes(board).select("symbol", "match_price")
+    wanted = symbols.select("symbol").distinct().join(live, "symbol", "left")
+    prices = F.map_from_entries(F.array_sort(F.collect_list(F.struct("symbol", "match_price"))))
+    body = F.struct(F.date_format(F.lit(as_of).cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss").alias("time"), prices.alias("prices"))
+    return wanted.agg(F.to_json(body, {"ignoreNullFields": "false"}).alias("value")).select(
+        F.lit(None).cast("string").alias("key"), "value"
+    )
+
+
 def history_messages(bars: DataFrame, board: DataFrame) -> DataFrame:
     """One history message per symbol with bars: its board quote and the bars in date order.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.common import zero_if_missing
@@ -36,7 +36,8 @@ def build_documents(ind: DataFrame) -> DataFrame:
 
     Output: symbol, current_price_new, ceiling_new, floor_new, vol_new, seq and
     ``historical_processed`` (bars in date order, ``time`` as ``yyyy-MM-dd``).
-    The input is already clustered by symbol, so grouping adds no shuffle.
+    The bars of a symbol, bounded by the trading calendar, meet in one row, which
+    takes one shuffle after the indicators' pass.
     """
     bar = F.struct(
         F.col("date").alias("_date"),
@@ -55,28 +56,27 @@ def build_documents(ind: DataFrame) -> DataFrame:
     )
 
 
+def _document_json() -> Column:
+    """A document as JSON with every field present (nulls as null)."""
+    body = F.struct("symbol", *[f"{f}_new" for f in QUOTE_FIELDS], "historical_processed")
+    return F.to_json(body, {"ignoreNullFields": "false"})
+
+
 def document_messages(documents: DataFrame) -> DataFrame:
-    """Processed-topic messages: key = symbol, value = JSON with every field present (nulls as null)."""
-    body = F.struct(
-        "symbol", *[f"{f}_new" for f in QUOTE_FIELDS], "historical_processed"
-    )
-    return documents.select(
-        F.col("symbol").alias("key"),
-        F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
-    )
+    """Processed-topic messages: key = symbol, value = the document as JSON."""
+    return documents.select(F.col("symbol").alias("key"), _document_json().alias("value"))
 
 
 def stored_documents(documents: DataFrame, updated_at) -> DataFrame:
     """Documents in their stored form: the quote as columns, the whole document as JSON."""
-    msgs = document_messages(documents)
-    return documents.join(msgs.withColumnRenamed("key", "symbol"), "symbol").select(
+    return documents.select(
         "symbol",
         F.col("current_price_new").alias("current_price"),
         F.col("ceiling_new").alias("ceiling"),
         F.col("floor_new").alias("floor"),
         F.col("vol_new").alias("vol"),
         "seq",
-        F.col("value").alias("json_data"),
+        _document_json().alias("json_data"),
         F.lit(updated_at).cast("timestamp_ntz").alias("updated_at"),
     )
 

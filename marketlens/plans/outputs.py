@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.common import norm_symbol
 from marketlens.functions.durable import cut
 from marketlens.functions.quotes import latest_quotes
 from marketlens.operators import accounts as A
@@ -53,17 +54,21 @@ def publish_documents(spark: SparkSession, folder: str, topic: str, batch_id: in
 
 
 def publish_history(
-    spark: SparkSession, folder: str, topic: str, snapshot_csv: str, as_of: dt.datetime, batch_id: int,
-    kafka_servers: str | None = None,
+    spark: SparkSession, folder: str, topic: str, as_of: dt.datetime, batch_id: int, kafka_servers: str | None = None
 ) -> DataFrame:
-    """The fetch job's outputs: one history message per symbol, and one price snapshot row in a CSV history."""
-    bars = clean_daily_bars(read_table(spark, folder, "daily_bars"), None, FETCH_START, FETCH_END)
-    board = read_table(spark, folder, "board")
-    messages = C.history_messages(bars, board)
-    write_topic(C.history_message_values(messages), topic, batch_id, kafka_servers)
-    symbols = sorted(r.symbol for r in messages.select("symbol").collect())
-    append_csv(C.price_snapshot(board, symbols, as_of), snapshot_csv)
-    return messages.agg(F.count(F.lit(1)).alias("published"), F.lit(0).cast("bigint").alias("failed"))
+    """The fetch job's outputs: a history message for each symbol with bars, then one snapshot of their prices.
+
+    Counts the published symbols, and as failed those that were landed but have no usable bar.
+    """
+    landed, board = read_table(spark, folder, "daily_bars"), read_table(spark, folder, "board")
+    messages = cut(C.history_messages(clean_daily_bars(landed, None, FETCH_START, FETCH_END), board))
+    snapshot = C.snapshot_message(board, messages, as_of)
+    write_topic(C.history_message_values(messages).unionByName(snapshot), topic, batch_id, kafka_servers)
+    asked = landed.select(norm_symbol("symbol").alias("symbol")).where("symbol <> ''").distinct()
+    found = messages.select("symbol", F.lit(True).alias("published"))
+    return asked.join(found, "symbol", "left").agg(
+        F.count("published").alias("published"), F.count_if(F.col("published").isNull()).alias("failed")
+    )
 
 
 def refresh_asset_prices(spark: SparkSession, folder: str, out: str, snapshot_csv: str, as_of: dt.datetime, version: int) -> DataFrame:

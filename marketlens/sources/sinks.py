@@ -8,6 +8,8 @@ changes results. Readers take the newest version that finished writing.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,8 +114,14 @@ def replace_values(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def append_csv(df: DataFrame, path: str) -> None:
-    """Append rows to a CSV history folder with a header line per file."""
-    df.write.mode("append").option("header", True).csv(path)
+    """Append rows to a CSV history with a header line per file.
+
+    Rows with the same columns share a folder ``columns=<digest>`` below
+    ``path``; other columns start another one, so no value is ever read under
+    the header of another column.
+    """
+    digest = hashlib.sha1("|".join(df.columns).encode()).hexdigest()[:12]
+    df.write.mode("append").option("header", True).csv(f"{path.rstrip('/')}/columns={digest}")
 
 
 def write_quality(df: DataFrame, path: str) -> None:

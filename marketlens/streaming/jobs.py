@@ -20,7 +20,7 @@ QUOTE_SCHEMA = (
     "symbol string, polled_at timestamp_ntz, ceiling double, floor double, ref_price double, "
     "match_price double, match_vol double"
 )
-SUMS_SCHEMA = "portfolio_id bigint, symbol string, quantity bigint, buy_quantity bigint, buy_total decimal(30,2)"
+POSITION_SCHEMA = "portfolio_id bigint, symbol string, quantity bigint, average_price decimal(15,2)"
 BALANCE_SCHEMA = "user_id bigint, balance decimal(20,2), rows bigint"
 STORED_DOC_SCHEMA = (
     "symbol string, current_price double, ceiling double, floor double, vol double, seq bigint, "
@@ -60,17 +60,18 @@ def trade_positions_stream(
     """Positions maintained from a stream of trades; equals the batch rebuild over the whole ledger.
 
     The state is the additive ledger sums per (portfolio, symbol), so late and
-    backdated trades simply add in; there is no cut-off. Valuation against the
-    static catalogue happens when the table is read.
+    backdated trades simply add in; there is no cut-off. Each micro-batch writes
+    the finished positions that it changed. They are valued when the table is
+    read, at the prices of that time.
     """
     base = base or job_base(spark, "trade_positions_stream", source)
     sums = position_sums(read_stream_table(spark, source, "trades"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, base, batch_id)
+        write_batch(finish_positions(batch), base, batch_id)
 
     _run(sums.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint"), trigger)
-    return value_positions(finish_positions(read_merged(spark, base, ["portfolio_id", "symbol"], SUMS_SCHEMA)), assets)
+    return value_positions(read_merged(spark, base, ["portfolio_id", "symbol"], POSITION_SCHEMA), assets)
 
 
 def wallet_balance_stream(spark: SparkSession, source: str, base: str | None = None, trigger: dict | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Bumped whenever a stream job's output for the same input changes, so state
 # written by an older build is never resumed by a newer one.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def state_root(spark: SparkSession) -> str:

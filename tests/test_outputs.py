@@ -4,10 +4,11 @@ import datetime as dt
 import json
 import math
 import tempfile
+from pathlib import Path
 
 from marketlens.operators import documents as D
 from marketlens.plans import outputs as O
-from marketlens.sources.sinks import latest_version, read_latest, read_topic_folder
+from marketlens.sources.sinks import append_csv, latest_version, read_latest, read_topic_folder
 from marketlens.sources.tables import read_table
 
 
@@ -43,6 +44,23 @@ def test_versions_and_quarantine(spark, sf001):
     assert sorted(read_latest(spark, f"{out}/positions").collect()) == sorted(first)
 
 
+def test_history_is_published_with_one_price_snapshot(spark, sf0001):
+    topic = tempfile.mkdtemp(prefix="marketlens-topic-")
+    counts = O.publish_history(spark, sf0001, topic, dt.datetime(2026, 12, 31), batch_id=0).first()
+    values = [json.loads(r.value) for r in read_topic_folder(spark, topic).collect()]
+    snapshot = next(v for v in values if "prices" in v)
+    live = {v["symbol"]: v["current_price"] for v in values if "symbol" in v}
+    assert len(values) == counts.published + 1 and snapshot["prices"] == live and snapshot["time"] == "2026-12-31 00:00:00"
+
+
+def test_csv_history_keeps_values_under_their_own_columns(spark):
+    path = tempfile.mkdtemp(prefix="marketlens-csv-")
+    append_csv(spark.createDataFrame([("t1", 1.0)], "time string, AAA double"), path)
+    append_csv(spark.createDataFrame([("t2", 2.0, 1.5)], "time string, BBB double, AAA double"), path)
+    read = [spark.read.option("header", True).csv(str(p)).first().asDict() for p in sorted(Path(path).glob("columns=*"))]
+    assert sorted(r["AAA"] for r in read) == ["1.0", "1.5"]
+
+
 def test_snapshot_and_sync_reports(spark, sf001):
     out = tempfile.mkdtemp(prefix="marketlens-assets-")
     csv = f"{out}/snapshots"
