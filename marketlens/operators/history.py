@@ -1,10 +1,12 @@
-"""Looking back: how the trade suggestions would have done, and where published histories differ from landed ones."""
+"""Looking back: portfolio values by month, how the trade suggestions would have done, and gaps in published histories."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.portfolio import SIDES, trade_total
+
 BUY, SELL = "BUY", "SELL/AVOID"
 
 
@@ -53,3 +55,48 @@ def history_audit(landed: DataFrame, published: DataFrame) -> DataFrame:
     return one.join(two, ["symbol", "date"], "full").select(
         "symbol", "date", issue.alias("issue"), "landed_close", "published_close"
     ).where("issue is not null")
+
+
+def _monthly(rows: DataFrame, keys: list[str], last: DataFrame) -> DataFrame:
+    """``rows`` of (keys, month, ...) with a row for every month from a key's first to the last of all, nulls where none was."""
+    spans = rows.groupBy(*keys).agg(F.min("month").alias("first")).crossJoin(F.broadcast(last)).where("first <= last")
+    months = F.explode(F.sequence("first", "last", F.expr("interval 1 month")))
+    return spans.select(*keys, months.alias("month")).join(rows, [*keys, "month"], "left")
+
+
+def portfolio_value_history(trades: DataFrame, bars: DataFrame, tz: str) -> DataFrame:
+    """Per portfolio and month: value at the month's end, money put in less money taken out, and the month's gain.
+
+    Months are local ones of ``tz`` and run from a portfolio's first trade to
+    the last trade of all. Holdings are priced at the symbol's latest close,
+    else at the latest trade with a price, else at 0. Trades are summed by
+    month first; what is then filled up is bounded by positions times months.
+    """
+    buy = F.col("side") == "buy"
+    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("traded_at"))
+    counted = trades.where(F.col("side").isin(*SIDES)).select(
+        "portfolio_id", "symbol", "price", "traded_at", "trade_id", F.trunc(F.to_date(local), "month").alias("month"),
+        F.when(buy, F.col("quantity")).otherwise(-F.col("quantity")).cast("bigint").alias("quantity"),
+        F.when(buy, trade_total()).otherwise(-trade_total()).alias("paid"),
+    )
+    last = counted.agg(F.max("month").alias("last"))
+    moves = counted.groupBy("portfolio_id", "symbol", "month").agg(F.sum("quantity").alias("quantity"), F.sum("paid").alias("paid"))
+    to_date = lambda *keys: Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = _monthly(moves, ["portfolio_id", "symbol"], last).withColumn(
+        "held", F.sum("quantity").over(to_date("portfolio_id", "symbol"))
+    )
+    closes = bars.groupBy("symbol", F.trunc("date", "month").alias("month")).agg(F.max_by("close", "date").alias("close"))
+    traded = counted.where("price > 0").groupBy("symbol", "month").agg(
+        F.max_by("price", F.struct("traded_at", "trade_id")).alias("traded")
+    )
+    prices = _monthly(closes.join(traded, ["symbol", "month"], "full"), ["symbol"], last)
+    latest = lambda c: F.last(c, ignorenulls=True).over(to_date("symbol"))
+    price = F.coalesce(F.round(latest("close"), 2).cast("decimal(15,2)"), latest("traded"))
+    valued = held.join(prices.select("symbol", "month", price.alias("price")), ["symbol", "month"], "left")
+    value = F.col("held").cast("decimal(20,0)") * F.coalesce("price", F.lit(0).cast("decimal(15,2)"))
+    months = valued.groupBy("portfolio_id", "month").agg(
+        F.sum(value).cast("decimal(20,2)").alias("value"), F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(20,2)").alias("net_invested")
+    )
+    before = F.lag("value", 1, 0).over(Window.partitionBy("portfolio_id").orderBy("month"))
+    gain = (F.col("value") - before - F.col("net_invested")).cast("decimal(20,2)")
+    return months.select("portfolio_id", "month", "value", "net_invested", gain.alias("gain"))

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.quotes import latest_quotes
 from marketlens.operators import portfolio as P
+from marketlens.operators.bars import clean_daily_bars
+from marketlens.operators.history import portfolio_value_history
+from marketlens.operators.reports import LOCAL_TZ
 from marketlens.operators import wallet as W
 from marketlens.sources.tables import read_table
 
@@ -24,6 +27,11 @@ def run_positions_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return P.rebuild_positions(_t(spark, folder, "trades"), _t(spark, folder, "assets"))
 
 
+def run_portfolio_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What every portfolio was worth at each month's end, and what it gained."""
+    return portfolio_value_history(_t(spark, folder, "trades"), clean_daily_bars(_t(spark, folder, "daily_bars")), LOCAL_TZ)
+
+
 def run_portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per portfolio over all positions: value, cost, profit, target progress and band."""
     return P.portfolio_summary(_t(spark, folder, "portfolios"), run_positions_rebuild(spark, folder))

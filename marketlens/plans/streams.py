@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.reports import LOCAL_TZ
 from marketlens.plans.market import DEFAULT_AS_OF
 from marketlens.sources.tables import read_table, table_path
 from marketlens.streaming import jobs as S
@@ -14,6 +15,11 @@ def run_board_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     return S.board_snapshot_stream(spark, table_path(folder, "board"))
 
 
+def run_live_day_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's price bars, and those of earlier days, from the board polls."""
+    return S.live_day_bars_stream(spark, table_path(folder, "board"), LOCAL_TZ)
+
+
 def run_trade_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Positions maintained from the trade ledger as a stream."""
     return S.trade_positions_stream(spark, table_path(folder, "trades"), read_table(spark, folder, "assets"))

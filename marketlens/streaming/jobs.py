@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.quotes import latest_quotes
+from marketlens.functions.quotes import flatten_board, latest_quotes
 from marketlens.operators import documents as D
 from marketlens.operators.bars import decode_history_messages, explode_message_bars, newest_usable_messages
 from marketlens.operators.indicators import add_indicators
@@ -20,6 +20,7 @@ QUOTE_SCHEMA = (
     "symbol string, polled_at timestamp_ntz, ceiling double, floor double, ref_price double, "
     "match_price double, match_vol double"
 )
+DAY_BAR_SCHEMA = "symbol string, date date, open double, high double, low double, close double, volume double"
 POSITION_SCHEMA = "portfolio_id bigint, symbol string, quantity bigint, average_price decimal(15,2)"
 BALANCE_SCHEMA = "user_id bigint, balance decimal(20,2), rows bigint"
 STORED_DOC_SCHEMA = (
@@ -54,6 +55,31 @@ def board_snapshot_stream(spark: SparkSession, source: str, base: str | None = N
     return read_merged(spark, base, ["symbol"], QUOTE_SCHEMA)
 
 
+def live_day_bars_stream(
+    spark: SparkSession, source: str, tz: str, base: str | None = None, trigger: dict | None = None
+) -> DataFrame:
+    """Each trading day's bar per symbol from a stream of board polls, kept as a stored table.
+
+    The day is the local one of ``tz``. Prices are ordered by time, volume and
+    price, so neither the order of arrival nor repeated polls change a bar.
+    The volume is the day's largest, as polls carry running totals.
+    """
+    base = base or job_base(spark, "live_day_bars_stream", source, tz)
+    polls = flatten_board(read_stream_table(spark, source, "board")).where("symbol is not null and symbol <> ''")
+    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("polled_at"))
+    priced = F.when(F.col("match_price").isNotNull(), F.struct("polled_at", "match_vol", "match_price"))
+    bars = polls.groupBy("symbol", F.to_date(local).alias("date")).agg(
+        F.min(priced)["match_price"].alias("open"), F.max("match_price").alias("high"), F.min("match_price").alias("low"),
+        F.max(priced)["match_price"].alias("close"), F.max("match_vol").alias("volume"),
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where("open is not null"), base, batch_id)
+
+    _run(bars.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint"), trigger)
+    return read_merged(spark, base, ["symbol", "date"], DAY_BAR_SCHEMA)
+
+
 def trade_positions_stream(
     spark: SparkSession, source: str, assets: DataFrame, base: str | None = None, trigger: dict | None = None
 ) -> DataFrame:

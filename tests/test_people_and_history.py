@@ -1,11 +1,13 @@
 """Sign-ins, chat messages and look-backs on small made-up tables."""
 
 import datetime as dt
+from decimal import Decimal
 
 from marketlens.operators.accounts import resolve_users
 from marketlens.operators.chat import market_context, ticker_mentions
-from marketlens.operators.history import advice_backtest, history_audit
+from marketlens.operators.history import advice_backtest, history_audit, portfolio_value_history
 from marketlens.sources.tables import SCHEMAS
+from marketlens.streaming.jobs import live_day_bars_stream
 
 
 def resolved(spark, profiles):
@@ -63,3 +65,34 @@ def test_backtest_trades_one_position_at_a_time(spark):
 def test_audit_lists_only_differences(spark):
     landed, published = bars(spark, [1, 2, 3], "abc"), bars(spark, [1, 5, 3, 4], "abcd").where("close <> 3")
     assert {r.date.day: r.issue for r in history_audit(landed, published).collect()} == {2: "changed", 3: "missing", 4: "extra"}
+
+
+def test_monthly_values_carry_prices_forward(spark):
+    def trade(k, portfolio, symbol, side, quantity, price, when):
+        return (k, portfolio, symbol, side, quantity, Decimal(price), Decimal(0), when, "")
+
+    trades = spark.createDataFrame([
+        trade(1, 1, "AAA", "buy", 10, 5, dt.datetime(2026, 1, 31, 18)), trade(2, 1, "AAA", "sell", 4, 8, dt.datetime(2026, 4, 2)),
+        trade(3, 2, "ZZZ", "buy", 1, 7, dt.datetime(2026, 3, 5)), trade(4, 2, "ZZZ", "gift", 9, 9, dt.datetime(2026, 6, 5)),
+    ], SCHEMAS["trades"])
+    bars = spark.createDataFrame([("AAA", dt.date(2026, 3, 3), 6.005)], "symbol string, date date, close double")
+    got = portfolio_value_history(trades, bars, "Asia/Ho_Chi_Minh").orderBy("portfolio_id", "month").collect()
+    assert [(r.portfolio_id, r.month.month, float(r.value), float(r.net_invested), float(r.gain)) for r in got] == [
+        (1, 2, 50.0, 50.0, 0.0), (1, 3, 60.1, 0.0, 10.1), (1, 4, 36.06, -32.0, 7.96), (2, 3, 7.0, 7.0, 0.0), (2, 4, 7.0, 0.0, 0.0),
+    ]
+
+
+def test_day_bars_do_not_depend_on_arrival(spark, tmp_path):
+    def poll(hour, price, volume, symbol=" aaa"):
+        return (dt.datetime(2026, 1, 5, hour), (symbol, None, None, None), (price, volume))
+
+    landing, base = str(tmp_path / "in"), str(tmp_path / "state")
+    first = [poll(5, 12.0, 30.0), poll(3, 10.0, 10.0), poll(2, None, 90.0), poll(3, None, 5.0, "BBB"), poll(3, 1.0, 1.0, None)]
+    spark.createDataFrame(first, SCHEMAS["board"]).write.mode("append").parquet(landing)
+    live_day_bars_stream(spark, landing, "Asia/Ho_Chi_Minh", base=base)
+    second = [poll(4, 15.0, None), poll(3, 9.0, None), poll(5, 12.0, 30.0), poll(17, 20.0, 1.0)]
+    spark.createDataFrame(second, SCHEMAS["board"]).write.mode("append").parquet(landing)
+    got = live_day_bars_stream(spark, landing, "Asia/Ho_Chi_Minh", base=base).orderBy("date").collect()
+    assert [(r.symbol, r.date.day, r.open, r.high, r.low, r.close, r.volume) for r in got] == [
+        ("AAA", 5, 9.0, 15.0, 9.0, 12.0, 90.0), ("AAA", 6, 20.0, 20.0, 20.0, 20.0, 1.0),
+    ]
