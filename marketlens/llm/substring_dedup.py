@@ -34,7 +34,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SLICE_BITS = 20
 BLOCK_CHARS, PART_CHARS = 4_000_000, 12_000_000
 NO_ID = 2**63 - 1
-SAMPLES = "part int, block int, tokens binary, at binary, before binary, after binary"
+SAMPLES, AGAIN = "part int, block int, tokens binary", "part int, block int, again binary"
 SEGMENTS = "part int, block int, at binary, before binary, after binary, ids binary, places binary, text binary, known binary"
 REPEATS = "block int, at binary, repeats binary"
 SPAN = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
@@ -112,10 +112,6 @@ def _values(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in column] or [np.zeros(0, kind)])
 
 
-def _lengths(column: pa.ChunkedArray, size: int) -> np.ndarray:
-    return np.array([len(x.as_buffer()) // size for x in column], np.int64)
-
-
 def _by_part(part: np.ndarray) -> list[tuple[int, np.ndarray]]:
     order = np.argsort(part, kind="stable")
     used, first = np.unique(part[order], return_index=True)
@@ -125,39 +121,36 @@ def _by_part(part: np.ndarray) -> list[tuple[int, np.ndarray]]:
 def find_repeats(documents: DataFrame, blocks: int, parts: int) -> DataFrame:
     """Per block: positions of samples, and as bits the distances before them at which a repeated string starts."""
 
+    def by_part(tokens: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        return _by_part(((tokens >> np.uint64(32)) % np.uint64(parts)).astype(np.int32))
+
     def sample(key: tuple, rows: pa.Table) -> pa.Table:
-        tokens, at, before, after = Block(rows).samples()
-        part = ((tokens >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+        tokens = Block(rows).samples()[0]
         low = (tokens & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        return _table(_fields(SAMPLES), [
-            (p, key[0].as_py(), low[k].tobytes(), at[k].astype(np.uint32).tobytes(),
-             before[k].astype(np.uint8).tobytes(), after[k].astype(np.uint8).tobytes()) for p, k in _by_part(part)
-        ])
+        return _table(_fields(SAMPLES), [(p, key[0].as_py(), low[k].tobytes()) for p, k in by_part(tokens)])
 
     def repeated(rows: pa.Table) -> pa.Table:
-        tokens = _values(rows.column("tokens"), np.uint32)
-        ordered = np.sort(tokens)
+        """For each block, a bit for each of its samples in this part, in order: whether it occurs again."""
+        ordered = np.sort(_values(rows.column("tokens"), np.uint32))
         twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        found, begin = [], 0
-        for row in rows.to_pylist():
+        found = []
+        for row in rows.to_pylist() if len(twice) else ():
             own = np.frombuffer(row["tokens"], np.uint32)
-            place = np.searchsorted(twice, own)
-            keep = np.zeros(len(own), bool) if not len(twice) else twice[np.minimum(place, len(twice) - 1)] == own
-            begin += len(own)
-            if keep.any():
-                kinds = (("tokens", np.uint32), ("at", np.uint32), ("before", np.uint8), ("after", np.uint8))
-                found.append((row["part"], row["block"], *(np.frombuffer(row[n], k)[keep].tobytes() for n, k in kinds)))
-        return _table(_fields(SAMPLES), found)
+            again = twice[np.minimum(np.searchsorted(twice, own), len(twice) - 1)] == own
+            if again.any():
+                found.append((row["part"], row["block"], np.packbits(again).tobytes()))
+        return _table(_fields(AGAIN), found)
 
     def surround(key: tuple, docs: pa.Table, rows: pa.Table) -> pa.Table:
         if not len(rows) or not len(docs):
             return _table(_fields(SEGMENTS), [])
         block = Block(docs)
-        part = np.repeat(np.array(rows.column("part").to_pylist()), _lengths(rows.column("at"), 4))
-        at = _values(rows.column("at"), np.uint32).astype(np.int64)
-        before, after = (_values(rows.column(n), np.uint8).astype(np.int64) for n in ("before", "after"))
-        order = np.argsort(at)
-        part, at, before, after = part[order], at[order], before[order], after[order]
+        tokens, at, before, after = block.samples()
+        own, part = dict(by_part(tokens)), np.full(len(at), -1)
+        for p, bits in zip(rows.column("part").to_pylist(), rows.column("again").to_pylist(), strict=True):
+            part[own[p][np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own[p])) > 0]] = p
+        again = part >= 0
+        part, at, before, after = part[again], at[again], before[again], after[again]
         text = block.data.tobytes()
         segments = [text[a - b : a - c + LENGTH] for a, b, c in zip(at.tolist(), before.tolist(), after.tolist(), strict=True)]
         seen: set = set()
@@ -191,7 +184,7 @@ def find_repeats(documents: DataFrame, blocks: int, parts: int) -> DataFrame:
         return _table(_fields(REPEATS), found)
 
     samples = documents.groupBy("block").applyInArrow(sample, SAMPLES)
-    again = samples.groupBy("part").applyInArrow(repeated, SAMPLES)
+    again = samples.groupBy("part").applyInArrow(repeated, AGAIN)
     segments = documents.groupBy("block").cogroup(again.groupBy("block")).applyInArrow(surround, SEGMENTS)
     return segments.groupBy("part").applyInArrow(sort, REPEATS)
 
