@@ -15,12 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CONTEXT = STEP = 16
+CONTEXT, STEP = 8, 24
 WIDTH = CONTEXT + STEP
 SIZE = 16
+#: Exponents stay below this, which no trained weights come near, so that sums of powers fit.
+HIGHEST = 60
 SLOTS, ALONE, SHARED = 4096, 96, 32
-CAUSAL = np.arange(WIDTH) <= np.arange(CONTEXT, WIDTH)[:, None]
-DISTANCE = np.where(CAUSAL, np.arange(CONTEXT, WIDTH)[:, None] - np.arange(WIDTH), 0)
+CAUSAL = (np.arange(WIDTH) <= np.arange(CONTEXT, WIDTH)[:, None]).astype(np.float32)
+DISTANCE = np.where(CAUSAL > 0, np.arange(CONTEXT, WIDTH)[:, None] - np.arange(WIDTH), 0)
 
 
 def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,16 +51,20 @@ class Attention:
         w, out = self.weights, {}
         out["x"] = x = w["embed"][slots]
         out["q"], out["k"], out["v"] = x[:, CONTEXT:] @ w["q"], x @ w["k"], x @ w["v"]
-        score = out["q"] @ out["k"].transpose(0, 2, 1) + w["near"][DISTANCE]
-        score -= score.max(axis=2, keepdims=True)
+        score = out["q"] @ out["k"].transpose(0, 2, 1)
+        score += w["near"][DISTANCE]
+        np.minimum(score, HIGHEST, out=score)
         np.exp(score, out=score)
-        score *= CAUSAL & there[:, None, :]
-        score /= score.sum(axis=2, keepdims=True) + 1e-9
+        score *= CAUSAL
+        short = np.flatnonzero(~there.all(axis=1))
+        score[short] *= there[short][:, None, :]
+        score /= score @ np.ones((WIDTH, 1), score.dtype) + 1e-9
         out["a"] = score
-        out["h"] = x[:, CONTEXT:] @ w["own"] + score @ out["v"]
-        logits = (out["h"].reshape(-1, SIZE) @ w["out"]) + w["bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        out["logits"] = logits
+        out["h"] = x[:, CONTEXT:] @ w["own"]
+        out["h"] += score @ out["v"]
+        logits = out["h"].reshape(-1, SIZE) @ w["out"]
+        logits += w["bias"]
+        out["logits"] = np.minimum(logits, HIGHEST, out=logits)
         return out
 
     def class_chances(
@@ -68,15 +74,17 @@ class Attention:
         at, there = windows(sizes)
         slots, kinds = self.slot[before], self.kind[ids]
         out, start = np.zeros(len(ids), np.float32), np.zeros(len(ids), np.float32)
+        sums = np.stack([np.ones_like(self.opens), self.opens], axis=1)
         for k in range(0, len(at), batch):
             here, seen = at[k : k + batch], there[k : k + batch]
             logits = self._forward(slots[here], seen)["logits"]
             wanted = here[:, CONTEXT:].reshape(-1)
             chosen = logits[np.arange(len(wanted)), kinds[wanted]]
-            total = np.log(np.exp(logits, out=logits).sum(axis=1))
+            np.exp(logits, out=logits)
+            total, opening = np.log(logits @ sums + 1e-30).T
             real = seen[:, CONTEXT:].reshape(-1)
             out[wanted[real]] = (chosen - total)[real]
-            start[wanted[real]] = (np.log(logits @ self.opens + 1e-30) - total)[real]
+            start[wanted[real]] = (opening - total)[real]
         return out, start
 
     def gradients(self, slots: np.ndarray, there: np.ndarray, kinds: np.ndarray) -> dict[str, np.ndarray]:
@@ -110,10 +118,10 @@ def train(ids: np.ndarray, before: np.ndarray, sizes: np.ndarray, names: list[by
     counts = np.bincount(ids, minlength=len(names))
     ranked = np.argsort(-counts, kind="stable")
     slot = np.array([zlib.crc32(x) % 64 for x in names])
-    slot[ranked[: SLOTS - 64]] = np.arange(64, SLOTS)
+    slot[ranked[: SLOTS - 64]] = np.arange(64, SLOTS)[: len(names)]
     opening = np.array([x[:1] in (b" ", b"") for x in names])
     kind = np.array([ALONE + 2 * (zlib.crc32(x.strip()[:1]) % (SHARED // 2)) for x in names]) + opening
-    kind[ranked[:ALONE]] = np.arange(ALONE)
+    kind[ranked[:ALONE]] = np.arange(ALONE)[: len(names)]
     opens = np.zeros(ALONE + SHARED, np.float32)
     opens[kind[opening]] = 1
     smooth = counts + 0.1

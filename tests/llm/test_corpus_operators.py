@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from marketlens.llm.attention import Attention, train, windows
+from marketlens.llm.attention import CONTEXT, Attention, train, windows
 from marketlens.llm.components import components
 from marketlens.llm.jaccard_join import near_duplicates
 from marketlens.llm.lm_scoring import score_documents
@@ -84,7 +84,8 @@ def test_repeated_passages_go_as_by_a_plain_search(spark):
     assert sorted((r.doc_id, r.n_bytes, bytes(r.kept)) for r in got) == plain_removal(texts)
     data = texts[5].encode()
     spans = next(r.removed for r in got if r.doc_id == 5)
-    assert b"".join(data[a.end : b.begin] for a, b in zip([*spans[:0], type("S", (), {"end": 0}), *spans], [*spans, type("S", (), {"begin": len(data)})])) == plain_removal(texts)[5][2]
+    ends, begins = [0, *(x.end for x in spans)], [*(x.begin for x in spans), len(data)]
+    assert b"".join(data[x:y] for x, y in zip(ends, begins, strict=True)) == plain_removal(texts)[5][2]
 
 
 def test_repeated_passages_of_odd_rows(odd, empty):
@@ -146,13 +147,13 @@ def small_model():
 def test_gradients_agree_with_differences():
     model, ids, before, sizes = small_model()
     at, there = windows(sizes)
-    slots, kinds = model.slot[before][at], model.kind[ids][at[:, 16:]]
+    slots, kinds = model.slot[before][at], model.kind[ids][at[:, CONTEXT:]]
     model.weights = {n: x.astype(np.float64) for n, x in model.weights.items()}
 
     def loss():
         logits = model._forward(slots, there)["logits"]
         chance = logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        real = there[:, 16:].reshape(-1)
+        real = there[:, CONTEXT:].reshape(-1)
         return -chance[np.arange(len(chance)), kinds.reshape(-1)][real].mean()
 
     found = model.gradients(slots, there, kinds)
