@@ -126,13 +126,15 @@ def train(counts: list[tuple[str, str, int]]) -> Models:
     return Models(languages, *merged)
 
 
-def _sample(labelled: DataFrame, per_language: int, learn: bool) -> DataFrame:
-    """About ``per_language`` documents of each language to learn from, or half as many others, by hashes of the id."""
-    sizes = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n"))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 * F.col("_n")
+def _sample(labelled: DataFrame, sizes: dict[str, int], per_language: int, learn: bool) -> DataFrame:
+    """About ``per_language`` documents of each language to learn from, or half as many others, by hashes of the id.
+
+    ``sizes`` has the number of documents of each language, so that rows are chosen where they lie.
+    """
+    of_language = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("lang")]
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 * of_language
     spared = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0
-    some = labelled.join(sizes, F.col("lang") == F.col("_lang")).where(place < 1.5 * per_language)
-    return some.where(~spared if learn else spared).select("lang", "text")
+    return labelled.where((place < 1.5 * per_language) & (~spared if learn else spared)).select("lang", "text")
 
 
 def fit(labelled: DataFrame, per_language: int = 400) -> tuple[Models | None, dict[str, float]]:
@@ -144,12 +146,15 @@ def fit(labelled: DataFrame, per_language: int = 400) -> tuple[Models | None, di
     rows there are no models.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    words = _sample(labelled, per_language, learn=True).select("lang", F.explode(F.split("text", r"\s+")).alias("word"))
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return None, {}
+    words = _sample(labelled, sizes, per_language, learn=True).select("lang", F.explode(F.split("text", r"\s+")).alias("word"))
     counts = [tuple(r) for r in words.groupBy("lang", "word").count().collect()]
     if not any(letters(word) for _, word, _ in counts):
         return None, {}
     models = train(counts)
-    other = identify(_sample(labelled, per_language, learn=False), models, {})
+    other = identify(_sample(labelled, sizes, per_language, learn=False), models, {})
     worst = other.where(F.col("lang") == F.col("lang_pred")).groupBy("lang").agg(F.max("bits").alias("bits")).collect()
     return models, {r["lang"]: 1.25 * r["bits"] for r in worst}
 
