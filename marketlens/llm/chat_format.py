@@ -128,8 +128,9 @@ def read_windows(windows: DataFrame) -> DataFrame:
     """Adds what a window's text says: ``new_turns`` (role, text) and ``learned``, the texts under the loss mask."""
     new = F.split(F.substr("formatted", F.col("new_begin") + 1), r"<\|end\|>\n")
     turns = F.transform(F.slice(new, 1, F.size(new) - 1), lambda t: F.split(F.substr(t, F.lit(len(TURN) + 1)), r"<\|text\|>"))
+    part = lambda turn, k, name: unescape(F.get(turn, F.lit(k))).alias(name)
     return windows.withColumns({
-        "new_turns": F.transform(turns, lambda t: F.struct(unescape(F.get(t, F.lit(0))).alias("role"), unescape(F.get(t, F.lit(1))).alias("text"))),
+        "new_turns": F.transform(turns, lambda t: F.struct(part(t, 0, "role"), part(t, 1, "text"))),
         "learned": F.transform("loss", lambda s: unescape(F.substr("formatted", s["begin"] + 1, s["length"]))),
     })
 
