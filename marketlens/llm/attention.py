@@ -91,21 +91,22 @@ class Attention:
         """Of the mean cross-entropy of the classes ``kinds`` of the windows' last subwords."""
         w, f = self.weights, self._forward(slots, there)
         real = there[:, CONTEXT:].reshape(-1)
-        error = np.exp(f["logits"])
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(error)), kinds.reshape(-1)] -= 1
-        error *= (real / max(1, real.sum()))[:, None]
-        error = error.astype(np.float32)
+        error = np.exp(f["logits"], out=f["logits"])
+        share = (real / max(1, real.sum())).astype(error.dtype)
+        error *= (share / (error @ np.ones(error.shape[1], error.dtype)))[:, None]
+        error[np.arange(len(error)), kinds.reshape(-1)] -= share
         flat = lambda x: x.reshape(-1, SIZE)
         h = (error @ w["out"].T).reshape(f["h"].shape)
         last = f["x"][:, CONTEXT:]
         a = h @ f["v"].transpose(0, 2, 1)
-        score = f["a"] * (a - (a * f["a"]).sum(axis=2, keepdims=True))
+        a -= (a * f["a"]) @ np.ones((WIDTH, 1), a.dtype)
+        score = np.multiply(a, f["a"], out=a)
         q, k, v = score @ f["k"], score.transpose(0, 2, 1) @ f["q"], f["a"].transpose(0, 2, 1) @ h
-        x = k @ w["k"].T + v @ w["v"].T
-        x[:, CONTEXT:] += q @ w["q"].T + h @ w["own"].T
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, slots.reshape(-1), flat(x))
+        x = (flat(k) @ w["k"].T + flat(v) @ w["v"].T).reshape(f["x"].shape)
+        x[:, CONTEXT:] += (flat(q) @ w["q"].T + flat(h) @ w["own"].T).reshape(h.shape)
+        embed, order = np.zeros_like(w["embed"]), np.argsort(slots, axis=None, kind="stable")
+        used, begin = np.unique(slots.reshape(-1)[order], return_index=True)
+        embed[used] = np.add.reduceat(flat(x)[order], begin)
         return {
             "embed": embed, "q": flat(last).T @ flat(q), "k": flat(f["x"]).T @ flat(k), "v": flat(f["x"]).T @ flat(v),
             "own": flat(last).T @ flat(h), "near": np.bincount(DISTANCE.reshape(-1), score.sum(axis=0).reshape(-1), WIDTH),
@@ -113,9 +114,8 @@ class Attention:
         }
 
 
-def train(ids: np.ndarray, before: np.ndarray, sizes: np.ndarray, names: list[bytes], steps: int, batch: int = 256) -> Attention:
-    """A model of these texts, by Adam over random batches of windows; ``names`` has each subword's bytes."""
-    counts = np.bincount(ids, minlength=len(names))
+def untrained(counts: np.ndarray, names: list[bytes]) -> Attention:
+    """A model that knows only how often each subword occurs; ``names`` has each subword's bytes."""
     ranked = np.argsort(-counts, kind="stable")
     slot = np.array([zlib.crc32(x) % 64 for x in names])
     slot[ranked[: SLOTS - 64]] = np.arange(64, SLOTS)[: len(names)]
@@ -125,22 +125,37 @@ def train(ids: np.ndarray, before: np.ndarray, sizes: np.ndarray, names: list[by
     opens = np.zeros(ALONE + SHARED, np.float32)
     opens[kind[opening]] = 1
     smooth = counts + 0.1
-    inside = np.log(smooth / np.bincount(kind, smooth, ALONE + SHARED)[kind]).astype(np.float32)
+    common = np.bincount(kind, smooth, ALONE + SHARED)
+    inside = np.log(smooth / common[kind]).astype(np.float32)
     random = np.random.default_rng(7)
     shapes = {"embed": (SLOTS, SIZE), "out": (SIZE, ALONE + SHARED), **dict.fromkeys(("q", "k", "v", "own"), (SIZE, SIZE))}
     weights = {n: random.normal(0, 0.25, s).astype(np.float32) for n, s in shapes.items()}
-    common = np.bincount(kind, smooth, ALONE + SHARED)
     weights |= {"near": np.zeros(WIDTH, np.float32), "bias": np.log(common / common.sum()).astype(np.float32)}
-    model = Attention(slot, kind, inside, opens, weights)
+    return Attention(slot, kind, inside, opens, weights)
+
+
+def train(
+    model: Attention, ids: np.ndarray, before: np.ndarray, sizes: np.ndarray, least: int,
+    part: int = 0, parts: int = 1, batch: int = 256,
+) -> int:
+    """Improves the model by Adam over batches of windows, and returns how many windows these texts have.
+
+    Every window is learned from; few windows are repeated until ``least``
+    steps are done. The step size falls over ``parts`` calls, of which this is
+    number ``part``.
+    """
+    weights = model.weights
     at, there = windows(sizes)
-    slots, kinds = slot[before], kind[ids]
+    slots, kinds = model.slot[before], model.kind[ids]
+    order = np.random.default_rng(part).permutation(len(at))
     mean, square = ({n: np.zeros_like(x) for n, x in weights.items()} for _ in range(2))
-    for step in range(1, steps + 1 if len(at) else 1):
-        some = random.integers(0, len(at), batch)
+    steps = max(least, -(-len(at) // batch)) if len(at) else 0
+    for step in range(1, steps + 1):
+        some = order[np.arange((step - 1) * batch, step * batch) % len(at)]
         found = model.gradients(slots[at[some]], there[some], kinds[at[some][:, CONTEXT:]])
-        rate = 0.01 * min(1.0, 2 * (1 - step / (steps + 1)))
+        rate = 0.01 * min(1.0, 2 * (1 - (part + step / (steps + 1)) / parts))
         for n, g in found.items():
             mean[n] += 0.1 * (g - mean[n])
             square[n] += 0.01 * (g * g - square[n])
             weights[n] -= (rate * mean[n] / (1 - 0.9**step) / (np.sqrt(square[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    return model
+    return len(at)

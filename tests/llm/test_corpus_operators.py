@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from marketlens.llm.attention import CONTEXT, Attention, train, windows
+from marketlens.llm.attention import CONTEXT, Attention, train, untrained, windows
 from marketlens.llm.components import components
 from marketlens.llm.jaccard_join import near_duplicates
 from marketlens.llm.lm_scoring import score_documents
@@ -141,7 +141,9 @@ def small_model():
     sizes = np.array([50, 1, 33])
     ids = random.integers(0, 6, sizes.sum())
     before = np.roll(ids, 1)
-    return train(ids, before, sizes, [b" a", b"b", b" c", b"d", b" e", b""], steps=3, batch=4), ids, before, sizes
+    model = untrained(np.bincount(ids, minlength=6), [b" a", b"b", b" c", b"d", b" e", b""])
+    train(model, ids, before, sizes, least=3, batch=4)
+    return model, ids, before, sizes
 
 
 def test_gradients_agree_with_differences():
@@ -195,6 +197,17 @@ def test_model_beats_counts_on_unseen_documents(spark, odd, empty, tokenizers):
     assert score_documents(empty, F.lit(True), path).count() == 0
 
 
+def test_more_documents_teach_the_model_more(spark, tokenizers):
+    """Words follow one another in a fixed order that only the attention model can learn; the least number of steps is the same."""
+    path, words = f"{tokenizers}/byte_bpe_50k.tiktoken", ["the", "ring", "stone", "hand", "green", "road", "water", "light"]
+    texts = [" ".join(words[(k + n) % 8] for n in range(96)) for k in range(6000)]
+    few, many = (
+        score_documents(documents(spark, texts[:n]), F.col("doc_id") >= 8, path, steps=8).where("doc_id < 8").agg(F.avg("score")).first()[0]
+        for n in (600, 6000)
+    )
+    assert many > few / 2
+
+
 def test_pipeline_stages_take_effect_and_keep_columns(spark, sf0001, odd, empty):
     names = [name for name, _ in corpus_pipeline.STAGES]
     assert names == ["language", "boilerplate", "near duplicates", "benchmark", "packing"]
