@@ -66,10 +66,12 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
     count code points from 0. A turn that exceeds the budget on its own has a
     window to itself and is not cut.
 
-    A conversation's turns meet in one task, where they stream in order; at
-    most 256 of them are held at a time, and windows don't cross these
-    segments.
+    A conversation's turns meet in one task, where they stream in order and are
+    grouped into segments of 256, or more if a longer history asks for it. New
+    turns of a window are from one segment; those that it repeats may be from
+    the segment before.
     """
+    size = max(SEGMENT, history // MARK_TOKENS + 1)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = turns.select("conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"), text.alias("text"))
     rows = rows.withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)).cast("bigint") + MARK_TOKENS)
@@ -79,15 +81,23 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
     rows = rows.select(
         "*", F.row_number().over(order).alias("n"), F.sum("tokens").over(so_far).alias("total"),
         F.first(system, ignorenulls=True).over(so_far).alias("system"),
-    ).withColumn("segment", F.floor((F.col("n") - 1) / SEGMENT))
+    ).withColumn("own", F.floor((F.col("n") - 1) / size))
+    begin = F.col("total") - F.col("tokens")
+    ahead = order.rowsBetween(1, max(1, history // MARK_TOKENS))
+    following = F.min(F.when((F.col("n") - 1) % size == 0, begin)).over(ahead)
+    both = F.when(following - begin <= history, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))
+    rows = rows.withColumn("both", both).select("*", F.explode("both").alias("segment"))
+    turn, new = F.struct("n", "role", "text", "tokens", "total"), F.col("own") == F.col("segment")
     segments = rows.groupBy("conv_id", "segment").agg(
-        F.array_sort(F.collect_list(F.struct("n", "role", "text", "tokens", "total"))).alias("turns"),
+        F.array_sort(F.collect_list(F.when(new, turn))).alias("turns"),
+        F.array_sort(F.collect_list(F.when(~new, turn))).alias("earlier"),
         F.max_by("system", "n").alias("system"),
     )
     before = F.get("turns", F.lit(0))["total"] - F.get("turns", F.lit(0))["tokens"]
-    relative = F.transform("turns", lambda t: t.withField("total", t["total"] - before))
+    relative = lambda turns: F.transform(turns, lambda t: t.withField("total", t["total"] - before))
     room = budget - history - F.coalesce(F.col("system.tokens"), F.lit(0))
-    segments = segments.withColumn("turns", relative).withColumn("starts", _starts(F.col("turns"), room))
+    segments = segments.withColumn("earlier", relative("earlier")).withColumn("turns", relative("turns"))
+    segments = segments.withColumn("starts", _starts(F.col("turns"), room))
     return _write(segments.select("*", F.posexplode("starts").alias("window", "start")), history)
 
 
@@ -97,7 +107,7 @@ def _write(windows: DataFrame, history: int) -> DataFrame:
     end = F.coalesce(F.get("starts", window + 1), F.size(turns))
     first = F.get(turns, start)
     repeated = F.filter(
-        F.slice(turns, 1, start),
+        F.concat("earlier", F.slice(turns, 1, start)),
         lambda t: (first["total"] - first["tokens"] - t["total"] + t["tokens"] <= history) & (t["role"] != "system"),
     )
     new = F.slice(turns, start + 1, end - start)

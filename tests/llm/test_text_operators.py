@@ -136,6 +136,19 @@ def test_windows_learn_each_answer_once_and_stay_in_budget(spark):
     assert max(map(count, windows)) <= 200 and sum(w.new_begin > 60 for w in windows) > len(windows) / 2
 
 
+@pytest.mark.parametrize("history", [0, 40, 1500])
+def test_every_window_repeats_the_turns_that_fit_its_history(spark, history):
+    """Made-up turns of 7 tokens each, their marks included."""
+    rows = [(1, k, "assistant" if k % 2 else "user", f"turn number {k}") for k in range(900)]
+    windows = chat_windows(conversation(spark, rows), budget=history + 150, history=history).orderBy("segment", "window").collect()
+    done = 0
+    for w in windows:
+        old = re.findall(r"turn number (\d+)", w.formatted[: w.new_begin])
+        assert list(map(int, old)) == list(range(max(0, done - history // 7), done))
+        done += len(re.findall("turn number", w.formatted[w.new_begin :]))
+    assert done == 900
+
+
 def test_conversations_with_odd_rows(spark):
     rows = [(1, None, None, None), (1, 0, "user", "a"), (1, 0, "user", "a"), (None, 1, "assistant", "é" * 9000), (2, 5, "assistant", "")]
     got = {r.conv_id: (r.n_turns, r.loss_chars) for r in conversation_digests(chat_windows(conversation(spark, rows))).collect()}
