@@ -24,33 +24,40 @@ LG_K = 9
 ERROR = 4 * 1.04 / 2 ** (LG_K / 2)
 
 
+def _plain(line: Column) -> Column:
+    """A line in lower case with single spaces."""
+    return F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
+
+
 def _key(line: Column) -> Column:
-    """Hash of a line in lower case with single spaces."""
-    return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))))
+    return F.xxhash64(_plain(line))
 
 
-def _is_long(line: Column, min_chars: int) -> Column:
-    return F.length(F.trim(line)) >= min_chars
+def _has_text(line: Column) -> Column:
+    return line.rlike(r"\S")
 
 
 def boilerplate_lines(documents: DataFrame, site: str = "source", min_sites: int = 5, min_chars: int = 20) -> DataFrame:
-    """Hashes of the lines on at least ``min_sites`` distinct sites, each with its ``owner``, the smallest doc_id.
+    """Hashes of the lines on many distinct sites, each with its ``owner``, the smallest doc_id.
 
-    Lines shorter than ``min_chars`` repeat by chance and are left out. Rows
-    without a site count for no site.
+    Many are ``min_sites``. Lines shorter than ``min_chars`` repeat by chance
+    more easily and need more sites in proportion: twice as many at half the
+    length. Blank lines are left out. Rows without a site count for no site.
     """
     lines = documents.select("doc_id", F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.where(_is_long(F.col("line"), min_chars) & F.col("site").isNotNull())
-    lines = lines.select("doc_id", F.col("site").cast("string").alias("site"), _key(F.col("line")).alias("line"))
+    lines = lines.where(_has_text(F.col("line")) & F.col("site").isNotNull())
+    lines = lines.select("doc_id", F.col("site").cast("string").alias("site"), _plain(F.col("line")).alias("plain"))
+    lines = lines.select("doc_id", "site", F.xxhash64("plain").alias("line"), F.length("plain").alias("chars"))
+    needed = F.greatest(F.lit(min_sites), F.ceil(min_sites * min_chars / F.min("chars"))).alias("needed")
     spread = lines.groupBy("line").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("owner"), F.hll_sketch_agg("site", LG_K).alias("sites")
-    ).where(F.col("n") >= min_sites)
-    spread = cut(spread.select("line", "owner", F.hll_sketch_estimate("sites").alias("about")))
-    low, high = min_sites * (1 - ERROR) - 1, min_sites * (1 + ERROR) + 1
+        F.count("*").alias("n"), F.min("doc_id").alias("owner"), F.hll_sketch_agg("site", LG_K).alias("sites"), needed
+    ).where(F.col("n") >= F.col("needed"))
+    spread = cut(spread.select("line", "owner", "needed", F.hll_sketch_estimate("sites").alias("about")))
+    low, high = F.col("needed") * (1 - ERROR) - 1, F.col("needed") * (1 + ERROR) + 1
     sure = spread.where(F.col("about") > high).select("line", "owner")
-    near = spread.where(F.col("about").between(low, high)).select("line", "owner")
-    exact = lines.join(near, "line").groupBy("line", "owner", "site").agg(F.lit(1).alias("one"))
-    exact = exact.groupBy("line", "owner").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites)
+    near = spread.where(F.col("about").between(low, high)).select("line", "owner", "needed")
+    exact = lines.join(near, "line").groupBy("line", "owner", "needed", "site").agg(F.lit(1).alias("one"))
+    exact = exact.groupBy("line", "owner", "needed").agg(F.count("*").alias("n")).where(F.col("n") >= F.col("needed"))
     return sure.unionByName(exact.select("line", "owner"))
 
 
@@ -67,13 +74,13 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: in
     documents = documents.select(*[c for c in documents.columns if c.lower() not in counts])
     flagged = boilerplate_lines(documents, site, min_sites, min_chars)
     lines = documents.where("text is not null").select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
-    lines = lines.where(_is_long(F.col("text"), min_chars)).select("doc_id", _key(F.col("text")).alias("line"))
+    lines = lines.where(_has_text(F.col("text"))).select("doc_id", _key(F.col("text")).alias("line"))
     hits = lines.join(flagged, "line").where(~F.col("doc_id").eqNullSafe(F.col("owner")))
     marked_id, drop = free_name(documents, "marked_id"), free_name(documents, "drop")
     marked = hits.groupBy(F.col("doc_id").alias(marked_id)).agg(F.collect_set("line").alias(drop))
     joined = documents.join(marked, documents["doc_id"].eqNullSafe(marked[marked_id]), "left")
     every = F.split(documents["text"], "\n")
-    kept = F.filter(every, lambda x: ~(_is_long(x, min_chars) & F.array_contains(drop, _key(x))))
+    kept = F.filter(every, lambda x: ~F.array_contains(drop, _key(x)))
     kept = F.when(F.col(drop).isNull(), every).otherwise(kept)
     return joined.select(
         *[F.array_join(kept, "\n").alias(c) if c.lower() == "text" else documents[c] for c in documents.columns],

@@ -29,6 +29,12 @@ def test_only_lines_on_many_sites_go_and_one_document_keeps_them(spark):
     assert [got[k].n_removed for k in (0, 1, 5, 100, 108)] == [0, 1, 0, 0, 0]
 
 
+def test_short_lines_go_when_they_stand_on_more_sites(spark):
+    texts = [f"All rights reserved\n\nyes.\nown text number {k} is here" + "\nRead more now" * (k < 7) for k in range(12)]
+    got = {r.doc_id: r.text for r in remove_boilerplate(documents(spark, texts)).collect()}
+    assert got == {k: x.replace("All rights reserved\n", "") if k else x for k, x in enumerate(texts)}
+
+
 def test_line_dedup_keeps_odd_rows_and_columns(odd, empty):
     got = remove_boilerplate(odd)
     assert got.columns == [*odd.columns, "n_lines", "n_removed"]
