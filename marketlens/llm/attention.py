@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CONTEXT, STEP = 8, 24
+CONTEXT, STEP = 16, 16
 WIDTH = CONTEXT + STEP
 SIZE = 16
 #: Exponents stay below this, which no trained weights come near, so that sums of powers fit.

@@ -168,6 +168,13 @@ def test_gradients_agree_with_differences():
         weight[place] += 1e-4
 
 
+def test_each_subword_sees_sixteen_before_it():
+    at, there = windows(np.array([100]))
+    for row, real in zip(at, there, strict=True):
+        for k in np.flatnonzero(real[CONTEXT:]) + CONTEXT:
+            assert real[:k].sum() >= min(16, row[k])
+
+
 def test_each_subword_is_scored_once_from_its_own_text():
     model, ids, before, sizes = small_model()
     every, _ = model.class_chances(ids, before, sizes)
