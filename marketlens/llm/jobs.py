@@ -16,6 +16,7 @@ from marketlens.llm.lm_scoring import score_documents
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality_rules import judge
 from marketlens.llm.substring_dedup import remove_repeated_passages
+from marketlens.llm.token_alignment import align_tokens
 
 
 def run_best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +79,10 @@ def run_lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_fold(F.col("doc_id"), 10) == 0
     scores = score_documents(table(spark, folder, "documents"), ~held_out, tokenizer_file("byte_bpe_50k.tiktoken"))
     return scores.withColumn("held_out", id_fold(F.col("doc_id"), 10) == 0)
+
+
+def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common its pairs are in the corpus."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return align_tokens(table(spark, folder, "documents"), *paths).withColumn("groups_sha256", groups).drop("groups")
