@@ -15,6 +15,7 @@ from marketlens.llm.line_dedup import remove_boilerplate
 from marketlens.llm.lm_scoring import score_documents
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality_rules import judge
+from marketlens.llm.similarity_sketch import sketched_duplicates
 from marketlens.llm.substring_dedup import remove_repeated_passages
 from marketlens.llm.token_alignment import align_tokens
 
@@ -86,3 +87,8 @@ def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return align_tokens(table(spark, folder, "documents"), *paths).withColumn("groups_sha256", groups).drop("groups")
+
+
+def run_sketched_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its near-duplicate component over runs of four words, and whether it is the one to keep."""
+    return sketched_duplicates(table(spark, folder, "documents"))
