@@ -14,7 +14,8 @@ and only those whose full sets of shingles agree well enough are linked:
 1. Documents with the same set of shingles count as one from here on.
 2. In each band's bucket all are compared with the one that shares most
    buckets with others, which settles groups of copies in one step.
-3. What a bucket still holds in different components is compared pair by pair.
+3. Of what a bucket still holds in different components, the pairs that can be
+   close enough by how common their shingles are get compared.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.durable import cut
@@ -33,7 +34,8 @@ from marketlens.llm.common import Batches, WordRows, slices
 from marketlens.llm.components import components
 
 PLACES, BAND = 128, 4
-PARTNERS = 500
+#: Copies of a set are made for so many partners each; shingles of up to so many documents bring pairs together.
+PARTNERS, FEW = 500, 64
 MIX, TURN = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
 SKETCHED = "node bigint, doc_id bigint, n bigint, same binary, bands array<bigint>"
 
@@ -167,16 +169,54 @@ def _to_centres(buckets: DataFrame, share: int) -> DataFrame:
     return _ordered(pairs.where((F.col("a") != F.col("b")) & _sized(share, "n", "m")))
 
 
-def _still_apart(buckets: DataFrame, found: DataFrame, tried: DataFrame, share: int) -> DataFrame:
-    """Pairs of one bucket in different components that were not compared yet. Its largest component meets only the others."""
+def _flat(batches: Batches) -> Batches:
+    """A row for each shingle of each set."""
+    for batch in batches:
+        parts = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("tokens")]
+        if parts:
+            nodes = np.repeat(batch.column("node").to_numpy(), [len(x) for x in parts])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(parts))], ["node", "token"])
+
+
+def _still_apart(buckets: DataFrame, sets: DataFrame, found: DataFrame, tried: DataFrame, share: int) -> DataFrame:
+    """Pairs that may link, of documents whose buckets hold several components, without those in ``tried``.
+
+    Copies that were each changed elsewhere agree on most buckets without being
+    close enough, so sharing a bucket says little here. Shingles are put in one
+    order: those of a single document, of few documents, of many. A document
+    can do without a fifth of its shingles, no more. So a pair either has a
+    shingle of few documents in common among the first of both, and is found
+    by it, or has only those of many in common, which limits its similarity.
+    """
     placed = buckets.join(found.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
     placed = placed.select("band", "node", "n", F.coalesce("component", "node").alias("component"))
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("members"))
     main = parts.groupBy("band").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("parts"))
     several = cut(placed.join(main.where("parts > 1"), "band"))
-    others = several.where("component <> main").select("band", F.col("node").alias("a"), F.col("n").alias("m"), F.col("component").alias("part"))
-    pairs = others.join(several, "band").where((F.col("component") != F.col("part")) & _sized(share, "n", "m"))
-    return _ordered(pairs.select("a", F.col("node").alias("b"))).join(tried, ["a", "b"], "left_anti")
+
+    docs = several.select("node", "n", "component").distinct()
+    tokens = sets.join(docs.select("node"), "node", "left_semi").mapInArrow(_flat, "node bigint, token bigint")
+    counted = tokens.groupBy("token").agg(F.min("node").alias("node"), F.count("*").alias("times"))
+    alone = counted.where("times = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    few = cut(tokens.join(counted.where(F.col("times").between(2, FEW)).select("token", "times"), "token"))
+    docs = docs.join(alone, "node", "left").join(few.groupBy("node").agg(F.count("*").alias("few")), "node", "left")
+    docs = cut(docs.fillna(0, ["alone", "few"]).withColumn("frequent", F.col("n") - F.col("alone") - F.col("few")))
+
+    spare = F.col("n") - F.ceil(F.col("n") * share / 100) - F.col("alone")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("times", "token"))
+    first = few.withColumn("rank", rank).join(docs.where(spare >= 0), "node").where(F.col("rank") <= spare + 1)
+    one = first.select("token", F.col("node").alias("a"), F.col("n").alias("m"), F.col("component").alias("part"))
+    by_few = one.join(first, "token").where((F.col("part") < F.col("component")) & _sized(share, "n", "m"))
+
+    rows = cut(several.join(docs.select("node", "frequent"), "node").where(100 * F.col("frequent") >= share * F.col("n")))
+    others = rows.where("component <> main").select(
+        "band", F.col("node").alias("a"), F.col("n").alias("m"), F.col("frequent").alias("most"), F.col("component").alias("part")
+    )
+    both = F.least("frequent", "most")
+    near = 100 * both >= share * (F.col("n") + F.col("m") - both)
+    by_many = others.join(rows, "band").where((F.col("component") != F.col("part")) & near)
+    pairs = by_few.select("a", F.col("node").alias("b")).union(by_many.select("a", F.col("node").alias("b")))
+    return _ordered(pairs).join(tried, ["a", "b"], "left_anti")
 
 
 def sketched_duplicates(documents: DataFrame, share: int = 80, length: int = 4) -> DataFrame:
@@ -201,7 +241,7 @@ def sketched_duplicates(documents: DataFrame, share: int = 80, length: int = 4)
     sets = cut(_full_sets(docs, wanted, length))
     pairs = cut(_to_centres(buckets, share))
     links = cut(_verified(pairs, sets, share))
-    more = _verified(_still_apart(buckets, components(links), pairs, share), sets, share)
+    more = _verified(_still_apart(buckets, sets, components(links), pairs, share), sets, share)
     found = components(links.unionByName(more)).withColumnRenamed("node", "first")
     members = rows.join(firsts, "same", "left").join(found, "first", "left")
     members = members.select("doc_id", "n", F.coalesce("component", "first", "node").alias("component"))
