@@ -40,6 +40,14 @@ RANK_BUCKETS = 64
 MARK = "\x01"
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> Tokenizer:
+    """The vocabulary, read once per process. What is encoded with it goes with each task."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit bytes, by word.
 
@@ -49,10 +57,9 @@ class WordIds(dict):
     at ``limit`` words.
     """
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int = 400_000):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer = _tokenizer(path)
         self.limit = limit
         self.mark = self._ids(MARK)[0]
 
@@ -98,11 +105,6 @@ class WordIds(dict):
         return b"".join([self[w] for w in words])
 
 
-@lru_cache(maxsize=1)
-def _word_ids(path: str) -> WordIds:
-    return WordIds(path)
-
-
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """One row per piece of each document: doc_id, piece, start, length, ids_crc32.
 
@@ -118,7 +120,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096
         return [{"start": at, "length": len(x) // 4, "ids_crc32": zlib.crc32(x)} for at, x in parts]
 
     def start() -> Callable[[list], dict]:
-        encode = _word_ids(tokenizer_path)
+        encode = WordIds(tokenizer_path)
         return lambda texts: {"pieces": [pieces(x or "", encode) for x in texts]}
 
     docs = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
