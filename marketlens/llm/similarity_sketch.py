@@ -161,8 +161,7 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 def _to_centres(buckets: DataFrame, share: int) -> DataFrame:
     """Each document with the one of its bucket that shares most buckets with others."""
-    shared = buckets.groupBy("band").agg(F.count("*").alias("members"))
-    weight = buckets.join(shared, "band").groupBy("node").agg(F.sum("members").alias("weight"))
+    weight = buckets.groupBy("node").agg(F.sum("members").alias("weight"))
     rows = buckets.join(weight, "node")
     centres = rows.groupBy("band").agg(F.max(F.struct("weight", "node", "n")).alias("c"))
     pairs = buckets.join(centres, "band").select(F.col("node").alias("a"), F.col("c.node").alias("b"), "n", F.col("c.n").alias("m"))
@@ -178,6 +177,17 @@ def _flat(batches: Batches) -> Batches:
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(parts))], ["node", "token"])
 
 
+def _joined_already(links: DataFrame) -> DataFrame:
+    """(node, component): of a document and those linked with it, the one with most links.
+
+    Documents with the same one are connected, so their other pairs don't matter.
+    """
+    both = links.union(links.select("b", "a"))
+    most = both.groupBy("a").agg(F.count("*").alias("links")).withColumnRenamed("a", "node")
+    near = both.union(most.select("node", "node")).join(most, F.col("b") == F.col("node"))
+    return near.groupBy(F.col("a").alias("node")).agg(F.max_by("b", F.struct("links", "b")).alias("component"))
+
+
 def _still_apart(buckets: DataFrame, sets: DataFrame, found: DataFrame, tried: DataFrame, share: int) -> DataFrame:
     """Pairs that may link, of documents whose buckets hold several components, without those in ``tried``.
 
@@ -236,12 +246,12 @@ def sketched_duplicates(documents: DataFrame, share: int = 80, length: int = 4)
     reps = rows.join(firsts, F.col("node") == F.col("first"), "left_semi")
     bands = reps.select("node", "n", F.explode("bands").alias("band"))
     crowded = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    buckets = cut(bands.join(crowded.select("band"), "band"))
+    buckets = cut(bands.join(crowded, "band"))
     wanted = rows.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "n", "same")
     sets = cut(_full_sets(docs, wanted, length))
     pairs = cut(_to_centres(buckets, share))
     links = cut(_verified(pairs, sets, share))
-    more = _verified(_still_apart(buckets, sets, components(links), pairs, share), sets, share)
+    more = _verified(_still_apart(buckets, sets, _joined_already(links), pairs, share), sets, share)
     found = components(links.unionByName(more)).withColumnRenamed("node", "first")
     members = rows.join(firsts, "same", "left").join(found, "first", "left")
     members = members.select("doc_id", "n", F.coalesce("component", "first", "node").alias("component"))
