@@ -20,13 +20,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,9 @@ from marketlens.llm.common import Batches, WordRows, slices
 
 #: White space and the word after it. A carriage return may end a token, so it stays with what follows.
 SEGMENT = re.compile(r"\s*\S+(?:\r\s*\S*)*|\s+")
-WORDS_KEPT, NEW_CHARS, FAN_IN = 400_000, 200_000, 16
+#: How byte-level vocabularies of this kind part a text before they merge bytes.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORDS_KEPT, NEW_WORDS, FAN_IN = 250_000, 2000, 16
 CHUNK = "doc_id bigint, text_key bigint, chunk bigint, piece string, begin bigint, end bigint"
 FRAGMENT = (
     "doc_id bigint, text_key bigint, chunk bigint, valid boolean, n_a bigint, n_b bigint, links binary, "
@@ -54,15 +57,21 @@ def _byte_letters() -> dict[str, int]:
 
 
 class TwoTokenizers:
-    """A byte-level and a sentence-piece vocabulary, with the bytes of each token."""
+    """A byte-level and a sentence-piece vocabulary, with the bytes of each token.
+
+    Ids of the first follow the order of its merges, so they serve as ranks for
+    an encoder that is several times as fast as the one that reads its file.
+    """
 
     def __init__(self, path_a: str, path_b: str):
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
+        vocabulary = Tokenizer.from_file(path_a)
+        added = vocabulary.get_added_tokens_decoder()
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
         letters = _byte_letters()
-        entries = [self.a.id_to_token(k) or "" for k in range(self.a.get_vocab_size())]
-        self.bytes_a = [bytes(letters.get(x, 0x3F) for x in entry) for entry in entries]
+        entries = [vocabulary.id_to_token(k) for k in range(vocabulary.get_vocab_size()) if k not in added]
+        self.bytes_a = [bytes(letters[x] for x in entry) for entry in entries]
+        ranks = {x: k for k, x in enumerate(self.bytes_a)}
+        self.a = tiktoken.Encoding("ranks", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
         pieces = [self.b.id_to_piece(k) for k in range(len(self.b))]
         if any(re.search(r"[^\s▁](?:▁|[^\S\r])|.\n|\n.", piece) for piece in pieces):
             raise ValueError("the sentence-piece vocabulary has tokens that reach into the white space after a word")
@@ -82,7 +91,7 @@ class TwoTokenizers:
         front of what it reads, so it gets a line end first, which is always a
         token of its own.
         """
-        a = self.a.encode(text, add_special_tokens=False).ids
+        a = self.a.encode_ordinary(text)
         b = self.b.encode("\n" + text)[2:]
         data = text.encode()
         if b"".join([self.bytes_a[k] for k in a]) != data or b"".join([self.bytes_b[k] for k in b]) != data:
@@ -99,6 +108,12 @@ class TwoTokenizers:
         return "".join(self.written[signs[np.argsort(group, kind="stable")]].tolist())
 
 
+@lru_cache(maxsize=1)
+def _tokenizers(path_a: str, path_b: str) -> TwoTokenizers:
+    """Both vocabularies, read once per process."""
+    return TwoTokenizers(path_a, path_b)
+
+
 def _links(a: np.ndarray, end_a: np.ndarray, b: np.ndarray, end_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where both have a token that ends, and the pair of these tokens as one number."""
     common, at_a, at_b = np.intersect1d(end_a, end_b, assume_unique=True, return_indices=True)
@@ -124,7 +139,7 @@ class AlignedWords(WordRows):
     """
 
     def __init__(self, tokenizers: TwoTokenizers, known: PairCounts | None):
-        super().__init__(self.align, WORDS_KEPT)
+        super().__init__(self.align, 2**62)
         self.tokenizers, self.known = tokenizers, known
         self.groups: list[str] = []
         self.links: list[np.ndarray] = []
@@ -135,14 +150,12 @@ class AlignedWords(WordRows):
 
     def align(self, words: list[str]) -> np.ndarray:
         """Encodes new words joined together; those that end in white space would join the next and go alone."""
-        made, part, size = [np.zeros((0, 6), np.int64)], [], 0
-        for word in words:
-            if part and (size > NEW_CHARS or word[-1].isspace() or part[-1][-1].isspace()):
-                made.append(self._joined(part))
-                part, size = [], 0
-            part.append(word)
-            size += len(word)
-        return np.concatenate([*made, self._joined(part)]) if part else made[0]
+        made = [np.zeros((0, 6), np.int64)]
+        for at in range(0, len(words), NEW_WORDS):
+            part = words[at : at + NEW_WORDS]
+            apart = re.search(r"\s", "".join([w[-1] for w in part]))
+            made += [self._joined([w]) for w in part] if apart else [self._joined(part)]
+        return np.concatenate(made)
 
     def _joined(self, words: list[str]) -> np.ndarray:
         found = self.tokenizers.tokens("".join(words))
@@ -153,8 +166,7 @@ class AlignedWords(WordRows):
             self.groups.append("")
             return np.array([[0, 0, 0, 0, 0, 1]])
         a, end_a, b, end_b = found
-        ends = np.cumsum([len(w.encode()) for w in words])
-        self.groups += self.tokenizers.write(*found, ends).split("\n")[:-1]
+        ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)))
         common, links = _links(*found)
         word_of = np.searchsorted(ends, common)
         rows = np.zeros((len(words), 6), np.int64)
@@ -163,6 +175,7 @@ class AlignedWords(WordRows):
         if self.known is None:
             self.links.append(links)
         else:
+            self.groups += self.tokenizers.write(*found, ends).split("\n")[:-1]
             best, counts = self.known.of(links)
             rows[:, 3] = np.bincount(word_of[best], minlength=len(words))
             np.add.at(rows[:, 4], word_of, counts)
@@ -178,10 +191,11 @@ class AlignedWords(WordRows):
     def of_all(self, words: list[list[str]]) -> np.ndarray:
         """Row numbers of all words in order."""
         every = [w for x in words for w in x]
-        if len(self) > self.limit:
+        if len(self) > WORDS_KEPT:
             self.clear()
-        self.of([w for w in every if w not in self])
-        return np.fromiter(map(self.__getitem__, every), np.int64, len(every))
+        at = np.fromiter(map(self.__getitem__, every), np.int64, len(every))
+        self.of([])
+        return at
 
 
 def _pair_rows(links: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
@@ -196,7 +210,7 @@ def _count_short(paths: tuple[str, str]) -> Callable[[Batches], Batches]:
     """Counts the linked pairs of whole texts, a table of words at a time."""
 
     def run(batches: Batches) -> Batches:
-        words = AlignedWords(TwoTokenizers(*paths), None)
+        words = AlignedWords(_tokenizers(*paths), None)
         seen = np.zeros(0, np.int64)
 
         def counted() -> pa.RecordBatch:
@@ -226,7 +240,7 @@ def _align_short(paths: tuple[str, str], known: PairCounts) -> Callable[[Batches
     """The groups and sums of whole texts."""
 
     def run(batches: Batches) -> Batches:
-        words = AlignedWords(TwoTokenizers(*paths), known)
+        words = AlignedWords(_tokenizers(*paths), known)
         for batch in batches:
             ids, at = batch.column("doc_id"), 0
             for texts in slices([x or "" for x in batch.column("text").to_pylist()]):
@@ -341,7 +355,7 @@ def _fragments(paths: tuple[str, str]) -> Callable[[Batches], Batches]:
     schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "text_key", "chunk")] + _FIELDS)
 
     def run(batches: Batches) -> Batches:
-        tokenizers = TwoTokenizers(*paths)
+        tokenizers = _tokenizers(*paths)
         for batch in batches:
             for row in batch.to_pylist():
                 made = fragment(tokenizers, row["piece"], row["begin"], row["end"])

@@ -226,3 +226,10 @@ def test_pipeline_stages_take_effect_and_keep_columns(spark, sf0001, odd, empty)
     kept = corpus_pipeline.without_near_duplicates(spark, copies, sf0001)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
     assert corpus_pipeline.run(spark, sf0001).count() > 100
+
+
+def test_pipeline_keeps_one_of_repeated_rows_and_of_rows_without_an_id(spark, sf0001):
+    copies = documents(spark, [numbered(60), numbered(60, "y")])
+    twice = copies.unionByName(copies).unionByName(copies.withColumn("doc_id", F.lit(None).cast("bigint")))
+    kept = corpus_pipeline.without_near_duplicates(spark, twice, sf0001).collect()
+    assert len(kept) == 2 and {r.text for r in kept} == {numbered(60), numbered(60, "y")}

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from functools import reduce
+from functools import cache, reduce
 
 import pytest
 import sentencepiece
@@ -22,10 +22,16 @@ def paths(tokenizers):
     return f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model"
 
 
-def plain_tokens(paths, text):
-    """(id, end byte) of every token of both, from whole texts; nothing if the bytes differ from the text."""
+@cache
+def whole_tokenizers(paths):
     first, second = Tokenizer.from_file(paths[0]), sentencepiece.SentencePieceProcessor(model_file=paths[1])
     first.encode_special_tokens = True
+    return first, second
+
+
+def plain_tokens(paths, text):
+    """(id, end byte) of every token of both, from whole texts; nothing if the bytes differ from the text."""
+    first, second = whole_tokenizers(paths)
     encoded = first.encode(" " + text, add_special_tokens=False)
     a = [(k, bytes(BYTES[x] for x in t)) for k, t in zip(encoded.ids, encoded.tokens, strict=True)]
     b = [(k, second.id_to_piece(k)) for k in second.encode(text)]
