@@ -8,12 +8,13 @@ lost executor costs no more than the current stage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.durable import shared_folder
-from marketlens.llm.common import table, tokenizer_file
+from marketlens.llm.common import free_name, table, tokenizer_file
 from marketlens.llm.decontamination import benchmark_overlap, contamination
 from marketlens.llm.jaccard_join import near_duplicates
 from marketlens.llm.language_id import language_of
@@ -21,15 +22,20 @@ from marketlens.llm.line_dedup import remove_boilerplate
 from marketlens.llm.packing import pack_documents
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``gone``; rows without an id stay."""
-    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, gone: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``gone`` names by doc_id.
+
+    For this, rows go by their place in the files that ``docs`` is read from:
+    ids may be missing or repeated.
+    """
+    row, place = free_name(docs, "row"), F.monotonically_increasing_id()
+    found = gone(docs.withColumn("doc_id", place)).select(F.col("doc_id").alias(row))
+    return docs.withColumn(row, place).join(found, row, "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in a language that the corpus has labels for; ``lang`` is kept where it is given."""
-    found = language_of(docs, F.lit(True))
-    return _without(docs, found.where("rejected"))
+    return _without(docs, lambda rows: language_of(rows, F.lit(True)).where("rejected"))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,15 +47,14 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate component, the one with the smallest id."""
-    found = near_duplicates(docs.select("doc_id", "text"))
-    return _without(docs, found.where("doc_id <> component_id"))
+    """One document of each near-duplicate component, the first in the files; repeated rows are duplicates too."""
+    return _without(docs, lambda rows: near_duplicates(rows.select("doc_id", "text")).where("doc_id <> component_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't repeat benchmark items in a twentieth of their words or more."""
-    found = contamination(benchmark_overlap(docs, table(spark, sf_dir, "benchmark")))
-    return _without(docs, found.where("contaminated"))
+    items = table(spark, sf_dir, "benchmark")
+    return _without(docs, lambda rows: contamination(benchmark_overlap(rows, items)).where("contaminated"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
