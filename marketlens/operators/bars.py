@@ -13,18 +13,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.common import nan_to_null, norm_symbol, zero_if_missing
+from marketlens.functions.common import norm_symbol, zero_if_missing
 
 BAR_FIELDS = ("open", "high", "low", "close", "volume")
 
-MESSAGE_SCHEMA = (
-    "symbol string, current_price double, ceiling double, floor double, vol double, "
-    "historical_data array<struct<time:string, open:double, high:double, low:double, "
-    "close:double, volume:double>>"
-)
-
 QUOTE_FIELDS = ("current_price", "ceiling", "floor", "vol")
 
+# Messages are read inside brackets: text behind the closing brace then spoils the array instead of going unseen.
+_BAR = "struct<time:string, " + ", ".join(f"{f}:double" for f in BAR_FIELDS) + ">"
+_MESSAGE = "array<struct<symbol:variant, " + ", ".join(f"{f}:double" for f in QUOTE_FIELDS) + ", historical_data:{history}>>"
+
 
 def parse_bar_date(col: Column) -> Column:
     """Bar date from its ``yyyy-MM-dd`` text; anything else is null."""
@@ -88,23 +86,52 @@ def clean_daily_bars(raw: DataFrame, symbols: Iterable[str] | None = None, start
     return clean_daily_bars_with_quarantine(raw, symbols, start, end)[0]
 
 
-def decode_history_messages(raw: DataFrame) -> DataFrame:
-    """Decode the UTF-8 JSON ``value`` of history messages.
+def _of_type(value: Column, pattern: str, result: str) -> Column:
+    """A variant as ``result`` if its own type fits ``pattern``, else null: text that looks like a number is no number."""
+    return F.when(F.schema_of_variant(value).rlike(f"^(?:{pattern})"), F.try_variant_get(value, "$", result))
+
+
+def _number(col: Column) -> Column:
+    """A parsed number; NaN and the infinities are missing."""
+    return F.when(F.abs(col) < float("inf"), col)
+
+
+def _loose_history(text: Column) -> Column:
+    """Bars of a message in which some bar or field has the wrong type: only that field is lost."""
+    history = F.get(F.from_json(text, _MESSAGE.format(history="array<variant>")), F.lit(0))["historical_data"]
 
-    Malformed JSON and fields of the wrong type read as null; the ``NaN`` token
-    reads as a missing number. Output: seq, symbol, the four quote fields and
-    ``historical_data`` (array of time, open, high, low, close, volume).
-    """
-    m = F.from_json(F.col("value").cast("string"), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
     def bar(b: Column) -> Column:
-        return F.struct(b["time"].alias("time"), *[nan_to_null(b[f]).alias(f) for f in BAR_FIELDS])
+        def field(name: str) -> Column:
+            return F.try_variant_get(b, f"$.{name}", "variant")
+
+        numbers = [_of_type(field(f), "BIGINT|DECIMAL|DOUBLE|FLOAT", "double").alias(f) for f in BAR_FIELDS]
+        return F.struct(_of_type(field("time"), "STRING", "string").alias("time"), *numbers)
 
-    return raw.select("seq", m.alias("m")).select(
-        "seq",
-        F.col("m.symbol").alias("symbol"),
-        *[nan_to_null(F.col(f"m.{f}")).alias(f) for f in QUOTE_FIELDS],
-        F.transform(F.col("m.historical_data"), bar).alias("historical_data"),
+    return F.transform(history, bar)
+
+
+def parse_history_messages(raw: DataFrame) -> DataFrame:
+    """seq and ``m``, the fields of each history message, which is null where the value isn't one JSON object.
+
+    ``m`` has symbol, the four quote fields and ``historical_data`` (array of
+    time, open, high, low, close, volume). A field of the wrong type reads as
+    null, and so does a number that is NaN.
+    """
+    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
+    parsed = raw.select("seq", text.alias("text"), F.from_json(text, _MESSAGE.format(history=f"array<{_BAR}>")).alias("all"))
+    one = parsed.select("seq", "text", F.when(F.size("all") == 1, F.get("all", F.lit(0))).alias("m"))
+    history = F.coalesce(F.col("m.historical_data"), _loose_history(F.col("text")))
+    clean = F.transform(history, lambda b: F.struct(b["time"].alias("time"), *[_number(b[f]).alias(f) for f in BAR_FIELDS]))
+    fields = F.struct(
+        _of_type(F.col("m.symbol"), "STRING", "string").alias("symbol"),
+        *[_number(F.col(f"m.{f}")).alias(f) for f in QUOTE_FIELDS], clean.alias("historical_data"),
     )
+    return one.select("seq", F.when(F.col("m").isNotNull(), fields).alias("m"))
+
+
+def decode_history_messages(raw: DataFrame) -> DataFrame:
+    """The fields of :func:`parse_history_messages` as columns, next to seq; all null for a malformed value."""
+    return parse_history_messages(raw).select("seq", "m.*")
 
 
 def _valid_bar(b: Column) -> Column:
@@ -162,12 +189,12 @@ def message_bars(raw_messages: DataFrame) -> DataFrame:
 
 
 def message_counts(raw_messages: DataFrame) -> DataFrame:
-    """Counts of messages by condition: total, malformed (undecodable) and unusable."""
-    d = decode_history_messages(raw_messages)
-    usable = F.col("symbol").isNotNull() & F.coalesce(F.exists("historical_data", _valid_bar), F.lit(False))
-    malformed = F.col("symbol").isNull() & F.col("historical_data").isNull() & F.col("current_price").isNull()
-    return d.agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(malformed).alias("malformed"),
-        F.count_if(~usable).alias("unusable"),
+    """One row: all messages, malformed ones (not one JSON object), and unusable ones, which include these.
+
+    An unusable message has no symbol or no bar with a date and a close.
+    """
+    usable = F.col("m.symbol").isNotNull() & F.exists("m.historical_data", _valid_bar)
+    return parse_history_messages(raw_messages).agg(
+        F.count("*").alias("messages"), F.count_if(F.col("m").isNull()).alias("malformed"),
+        F.count_if(~F.coalesce(usable, F.lit(False))).alias("unusable"),
     )

@@ -22,7 +22,7 @@ from marketlens.operators import documents as D
 from marketlens.operators import ledger as L
 from marketlens.operators import quality as Q
 from marketlens.operators import wallet as W
-from marketlens.operators.bars import clean_daily_bars, clean_daily_bars_with_quarantine
+from marketlens.operators.bars import clean_daily_bars, clean_daily_bars_with_quarantine, message_bars, message_counts
 from marketlens.operators.portfolio import build_positions, rebuild_positions
 from marketlens.plans.catalog import FETCH_END, FETCH_START
 from marketlens.plans.ledger import EXECUTION_DATE
@@ -38,6 +38,13 @@ def store_daily_bars(spark: SparkSession, folder: str, out: str, version: int) -
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def store_message_bars(spark: SparkSession, folder: str, out: str, version: int) -> DataFrame:
+    """Write the bars of the history topic, and next to them how many messages were read, malformed and unusable."""
+    messages = read_table(spark, folder, "history_messages")
+    write_version(message_bars(messages), f"{out}/message_bars", version)
+    return spark.read.parquet(write_version(message_counts(messages), f"{out}/message_counts", version))
+
+
 def store_positions(spark: SparkSession, folder: str, out: str, version: int) -> DataFrame:
     """Write the rebuilt positions table as a new version; re-running a version rewrites the same rows."""
     positions = rebuild_positions(read_table(spark, folder, "trades"), read_table(spark, folder, "assets"))

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from marketlens.operators.bars import clean_daily_bars_with_quarantine, message_bars
+from marketlens.operators.bars import clean_daily_bars_with_quarantine, message_bars, message_counts
 
 T0 = dt.datetime(2026, 1, 1, 10)
 T1 = dt.datetime(2026, 2, 1, 10)
@@ -60,3 +60,26 @@ def test_message_bars(spark):
     assert out[("AAA", "2026-01-02")].close == 9.0 and out[("AAA", "2026-01-02")].seq == 3
     assert out[("AAA", "2026-01-02")].ceiling == 0.0
     assert out[("CCC", "2026-01-02")].close == 4.0 and out[("CCC", "2026-01-02")].current_price == 0.0
+
+
+def test_only_whole_messages_with_fields_of_their_type_count(spark):
+    """Made-up messages, each spoiled in another way."""
+    bar = '{"time": "2026-01-02", "close": 4, "open": NaN, "high": "7"}'
+    values = [
+        '{"symbol": "OKAY", "vol": 3, "historical_data": [%s]}' % bar,
+        '{"symbol": "TEXT", "vol": "3", "historical_data": [{"time": "2026-01-05", "close": "4"}, 7, %s]}' % bar,
+        '{"symbol": "TAIL", "historical_data": [%s]} and more' % bar,
+        '{"symbol": "TWO", "historical_data": [%s]}, {"symbol": "TWO"}' % bar,
+        '{"symbol": 12, "historical_data": [%s]}' % bar,
+        '{"symbol": {"a": 1}, "historical_data": [%s]}' % bar,
+        '{"symbol": "LIST", "historical_data": {"time": "2026-01-02"}}',
+        '{"symbol": "OPEN", "historical_data": [%s]' % bar, "", "null", "[]", "5",
+    ]
+    raw = spark.createDataFrame([*[msg(k, v) for k, v in enumerate(values)], (99, "t", None, None, T0)],
+                                "seq bigint, topic string, msg_key binary, value binary, published_at timestamp_ntz")
+    got = {r.symbol: r for r in message_bars(raw).collect()}
+    assert set(got) == {"OKAY", "TEXT"}
+    for r in got.values():
+        assert (str(r.date), r.close, r.open, r.high) == ("2026-01-02", 4.0, None, None)
+    assert (got["OKAY"].vol, got["TEXT"].vol) == (3.0, 0.0)
+    assert tuple(message_counts(raw).first()) == (13, 8, 11)
