@@ -87,3 +87,15 @@ def bucketed_previous(
     return joined.withColumn(out, F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))).drop(
         "_bucket", "_prev_local", "_prev_bucket"
     )
+
+
+def split_at_first(df: DataFrame, key: str, order: Sequence[str], broken: Column) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two: each key's rows before its first ``broken`` one in ``order``, and that row with all behind it.
+
+    The table joined for this has one row for each key that has a broken row.
+    """
+    place = F.struct(*order)
+    first = df.where(broken).groupBy(F.col(key).alias("_broken_key")).agg(F.min(place).alias("_first"))
+    placed = df.join(first, F.col(key).eqNullSafe(F.col("_broken_key")), "left")
+    before = F.col("_first").isNull() | (place < F.col("_first"))
+    return tuple(placed.where(part).drop("_broken_key", "_first") for part in (before, ~before))

@@ -4,9 +4,9 @@ Balances are derived, never stored: completed wallet rows plus the cash moved
 by trades. A user's final balance is a plain sum; the running balance uses the
 bucketed prefix so that one very active account does not end up in one task.
 Folds whose every step depends on the previous decision run in Python over
-the smallest input the rule allows: settlement streams each user's pending
-rows through one pass per sorted partition, and the five-minute duplicate rule
-only folds bursts of three or more same-key requests.
+the smallest input the rule allows: settlement from an account's first
+uncovered withdrawal on, and the five-minute duplicate rule in bursts of three
+or more same-key requests.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.common import first_word
+from marketlens.functions.durable import cut
 from marketlens.functions.folds import fold_by_key
-from marketlens.functions.ordered import bucketed_prefix, bucketed_previous
+from marketlens.functions.ordered import bucketed_prefix, bucketed_previous, split_at_first
 from marketlens.operators.portfolio import trade_total
 
 # Texts the platform writes into wallet notes (Vietnamese, as shown to users).
@@ -239,11 +240,6 @@ def screen_withdrawals(requests: DataFrame, balances: DataFrame, duplicates: Dat
     return r.withColumn("outcome", outcome).select("id", "user_id", "amount", "fee", "net_amount", "balance", "outcome")
 
 
-def _settle_start(r) -> Decimal:
-    start = r.start_balance
-    return Decimal(start) if start is not None and not pd.isna(start) else Decimal("0")
-
-
 def _settle_step(balance: Decimal, r, as_of) -> tuple[Decimal, tuple]:
     note = r.notes if isinstance(r.notes, str) else None
     status = r.status
@@ -265,25 +261,36 @@ def settle_pending(wallet_txns: DataFrame, balances: DataFrame, as_of: dt.dateti
 
     A deposit adds net_amount and completes; a withdrawal completes and
     subtracts its amount when the balance covers it, otherwise it fails with a
-    note. Both set completed_at = as_of. Only pending rows, with the user's
-    starting balance attached, travel to the fold.
+    note. Both set completed_at = as_of. As long as an account covers all its
+    withdrawals, its balances are running sums, which split an account of any
+    size over many tasks. Only what comes from its first uncovered withdrawal
+    on is decided row by row.
     """
+    change = F.when(F.col("type") == "deposit", F.col("net_amount")).when(F.col("type") == "withdraw", -F.col("amount"))
     pending = wallet_txns.where(F.col("status") == "pending").select(
-        "id", "user_id", "type", "amount", "net_amount", "notes", "status", "created_at"
+        "id", "user_id", "type", "amount", "net_amount", "notes", "status", "created_at",
+        F.coalesce(change, _dec(0)).cast(DEC20).alias("change"),
+    )
+    order = [F.col("created_at").asc_nulls_first(), F.col("id")]
+    hour = F.coalesce(F.date_trunc("hour", F.col("created_at")), F.lit(dt.datetime(1, 1, 1)).cast("timestamp_ntz"))
+    summed = bucketed_prefix(pending, "user_id", order, hour, newest_first=False, value="change", out="run")
+    start = balances.select("user_id", F.col("balance").alias("start"))
+    rows = summed.join(start, "user_id", "left").withColumn(
+        "balance_after", (F.coalesce(F.col("start"), _dec(0)) + F.col("run")).cast(DEC20)
     )
-    start = balances.select("user_id", F.col("balance").alias("start_balance"))
-    rows = pending.join(start, "user_id", "left")
-    schema = (
-        "id bigint, user_id bigint, type string, status string, notes string, completed_at timestamp_ntz, "
-        "balance_after decimal(20,2)"
+    short = (F.col("type") == "withdraw") & (F.col("balance_after") < 0)
+    covered, rest = split_at_first(cut(rows), "user_id", ["created_at", "id"], short)
+    settled = covered.select(
+        "id", "user_id", "type", F.when(F.col("type").isin(*TYPES), "completed").otherwise(F.col("status")).alias("status"),
+        "notes", F.lit(as_of).cast("timestamp_ntz").alias("completed_at"), "balance_after",
     )
     stamp = pd.Timestamp(as_of)
-
-    def step(balance, r):
-        return _settle_step(balance, r, stamp)
-
-    cols = ["id", "user_id", "type", "status", "notes", "completed_at", "balance_after"]
-    return fold_by_key(rows, "user_id", ["created_at", "id"], schema, _settle_start, step, cols)
+    rest = rest.withColumn("balance_before", F.col("balance_after") - F.col("change")).drop("run", "start", "balance_after", "change")
+    folded = fold_by_key(
+        rest, "user_id", ["created_at", "id"], settled.schema, lambda r: Decimal(r.balance_before),
+        lambda balance, r: _settle_step(balance, r, stamp), settled.columns,
+    )
+    return settled.unionByName(folded)
 
 
 def reject_pending(wallet_txns: DataFrame, ids: DataFrame | Iterable[int] | None = None) -> DataFrame:
