@@ -45,9 +45,17 @@ def store_message_bars(spark: SparkSession, folder: str, out: str, version: int)
     return spark.read.parquet(write_version(message_counts(messages), f"{out}/message_counts", version))
 
 
+def current(spark: SparkSession, folder: str, out: str, name: str, version: int) -> DataFrame:
+    """The table ``name`` as stored before ``version`` by whichever job changed it last, or else as first delivered.
+
+    A job that writes version N thus starts from all changes below N, and writing N again gives the same tables.
+    """
+    return read_latest(spark, f"{out}/{name}", before=version) or read_table(spark, folder, name)
+
+
 def store_positions(spark: SparkSession, folder: str, out: str, version: int) -> DataFrame:
-    """Write the rebuilt positions table as a new version; re-running a version rewrites the same rows."""
-    positions = rebuild_positions(read_table(spark, folder, "trades"), read_table(spark, folder, "assets"))
+    """Write the positions rebuilt from the stored trades; re-running a version rewrites the same rows."""
+    positions = rebuild_positions(*(current(spark, folder, out, name, version) for name in ("trades", "assets")))
     path = write_version(positions, f"{out}/positions", version)
     return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("positions"))
 
@@ -79,12 +87,12 @@ def publish_history(
 
 
 def refresh_asset_prices(spark: SparkSession, folder: str, out: str, snapshot_csv: str, as_of: dt.datetime, version: int) -> DataFrame:
-    """Write the assets table with live prices, append a snapshot of them, and report counts."""
-    assets = read_table(spark, folder, "assets")
+    """Write the stored assets with live prices, append a snapshot of them, and report counts."""
+    assets = current(spark, folder, out, "assets", version)
     board = read_table(spark, folder, "board")
     refreshed = C.refresh_prices(assets, board, as_of)
     full = assets.drop("current_price", "last_updated").join(refreshed, "symbol").select(*assets.columns)
-    write_version(full, f"{out}/assets", version)
+    write_version(full, f"{out}/assets", version, job="price refresh")
     symbols = sorted(r.symbol for r in assets.select("symbol").collect())
     append_csv(C.price_snapshot(board, symbols, as_of), snapshot_csv)
     live = latest_quotes(board).where(F.col("match_price").isNotNull()).select("symbol", F.lit(True).alias("_live"))
@@ -95,18 +103,17 @@ def refresh_asset_prices(spark: SparkSession, folder: str, out: str, snapshot_cs
 
 
 def sync_assets(spark: SparkSession, folder: str, out: str, as_of: dt.datetime, version: int) -> DataFrame:
-    """Write the upserted catalogue and return the sync report."""
-    synced = C.sync_catalog(read_table(spark, folder, "assets"), read_table(spark, folder, "listing"), read_table(spark, folder, "board"), as_of)
-    write_version(C.catalog_rows(synced).drop("action"), f"{out}/assets", version)
+    """Write the stored catalogue brought up to date with listing and board, and return the sync report."""
+    assets = current(spark, folder, out, "assets", version)
+    synced = C.sync_catalog(assets, read_table(spark, folder, "listing"), read_table(spark, folder, "board"), as_of)
+    write_version(C.catalog_rows(synced).drop("action"), f"{out}/assets", version, job="catalogue sync")
     return C.sync_report(synced)
 
 
-def _store(spark: SparkSession, out: str, version: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Writes each table as ``version`` and returns what was written."""
-    return {name: spark.read.parquet(write_version(df, f"{out}/{name}", version)) for name, df in tables.items()}
-
-
-# A job that writes version N starts from the newest version below N, so writing N again gives the same tables.
+def _store(out: str, version: int, job: str, tables: dict[str, DataFrame]) -> None:
+    """Writes each table as ``version``."""
+    for name, df in tables.items():
+        write_version(df, f"{out}/{name}", version, job=job)
 
 
 def _counted(changes: DataFrame, *by: str) -> DataFrame:
@@ -118,16 +125,15 @@ def store_executed_orders(spark: SparkSession, folder: str, out: str, version: i
 
     Outcomes of earlier versions are kept, so running again over the same orders changes nothing.
     """
-    orders, assets = read_table(spark, folder, "order_requests"), read_table(spark, folder, "assets")
-    earlier = [read_latest(spark, f"{out}/{n}", before=version) for n in ("order_results", "trades", "assets")]
-    results, trades, assets = earlier[0], earlier[1] or read_table(spark, folder, "trades"), earlier[2] or assets
-    portfolios = read_table(spark, folder, "portfolios")
+    orders, results = read_table(spark, folder, "order_requests"), read_latest(spark, f"{out}/order_results", before=version)
+    names = "trades", "assets", "portfolios", "wallet_txns"
+    trades, assets, portfolios, ledger = (current(spark, folder, out, name, version) for name in names)
     todo = L.unprocessed_orders(orders, results)
     ensured = C.ensure_assets(todo, assets, read_table(spark, folder, "board"), read_table(spark, folder, "listing"))
-    balances = W.final_balances(W.cash_flows(read_table(spark, folder, "wallet_txns"), trades, portfolios))
+    balances = W.final_balances(W.cash_flows(ledger, trades, portfolios))
     stamp = dt.datetime.combine(EXECUTION_DATE, dt.time())
     new = cut(L.execute_orders(todo, portfolios, assets, ensured, balances, build_positions(trades), EXECUTION_DATE))
-    _store(spark, out, version, {
+    _store(out, version, "order execution", {
         "order_results": new if results is None else results.unionByName(new),
         "trades": L.append_trades(trades, L.accepted_trades(new, orders, stamp)),
         "assets": C.insert_created_assets(assets, ensured, stamp),
@@ -136,33 +142,33 @@ def store_executed_orders(spark: SparkSession, folder: str, out: str, version: i
 
 
 def _change_ledger(
-    spark: SparkSession, folder: str, out: str, version: int, change: Callable[[DataFrame], DataFrame], *by: str
+    spark: SparkSession, folder: str, out: str, version: int, job: str, change: Callable[[DataFrame], DataFrame], *by: str
 ) -> DataFrame:
     """Write the wallet ledger with the rows that ``change`` makes of the latest one; count the changes.
 
     Every change acts on pending or unannounced rows only, so a second run finds none.
     """
-    ledger = read_latest(spark, f"{out}/wallet_txns", before=version) or read_table(spark, folder, "wallet_txns")
+    ledger = current(spark, folder, out, "wallet_txns", version)
     changes = cut(change(ledger))
     values = [c for c in changes.columns if c in ledger.columns]
-    _store(spark, out, version, {"wallet_txns": replace_values(ledger, changes.select(*values), "id")})
+    _store(out, version, job, {"wallet_txns": replace_values(ledger, changes.select(*values), "id")})
     return _counted(changes, *by)
 
 
 def store_settlement(spark: SparkSession, folder: str, out: str, version: int, as_of: dt.datetime) -> DataFrame:
     """Settle all pending wallet rows in the stored ledger; count them by type and new status."""
-    trades, portfolios = read_table(spark, folder, "trades"), read_table(spark, folder, "portfolios")
+    trades, portfolios = (current(spark, folder, out, name, version) for name in ("trades", "portfolios"))
 
     def change(ledger: DataFrame) -> DataFrame:
         balances = W.final_balances(W.cash_flows(ledger, trades, portfolios))
         return W.settle_pending(ledger, balances, as_of).drop("balance_after")
 
-    return _change_ledger(spark, folder, out, version, change, "type", "status")
+    return _change_ledger(spark, folder, out, version, "settlement", change, "type", "status")
 
 
 def store_rejections(spark: SparkSession, folder: str, out: str, version: int, ids: list[int]) -> DataFrame:
     """Reject the named pending wallet rows in the stored ledger; count them."""
-    return _change_ledger(spark, folder, out, version, lambda ledger: W.reject_pending(ledger, ids), "status")
+    return _change_ledger(spark, folder, out, version, "rejection", lambda ledger: W.reject_pending(ledger, ids), "status")
 
 
 def store_verified_deposits(spark: SparkSession, folder: str, out: str, version: int, as_of: dt.datetime) -> DataFrame:
@@ -173,7 +179,7 @@ def store_verified_deposits(spark: SparkSession, folder: str, out: str, version:
         verified = W.reconcile_deposits(ledger, statement).where("result = 'verified'")
         return W.post_deposits(ledger.join(verified.select("id"), "id", "left_semi"), verified, as_of)
 
-    return _change_ledger(spark, folder, out, version, change, "status")
+    return _change_ledger(spark, folder, out, version, "deposit posting", change, "status")
 
 
 def store_notifications(spark: SparkSession, folder: str, out: str, version: int) -> DataFrame:
@@ -182,26 +188,25 @@ def store_notifications(spark: SparkSession, folder: str, out: str, version: int
     def change(ledger: DataFrame) -> DataFrame:
         return W.withdrawal_notifications(ledger).select("id", "status", F.col("new_notes").alias("notes"))
 
-    return _change_ledger(spark, folder, out, version, change, "status")
+    return _change_ledger(spark, folder, out, version, "notification", change, "status")
 
 
 def store_account_deletion(spark: SparkSession, folder: str, out: str, version: int, ids: list[int]) -> DataFrame:
     """Delete payout accounts that no pending row uses, and write both tables; count by outcome."""
-    accounts = read_latest(spark, f"{out}/bank_accounts", before=version) or read_table(spark, folder, "bank_accounts")
-    ledger = read_latest(spark, f"{out}/wallet_txns", before=version) or read_table(spark, folder, "wallet_txns")
+    accounts, ledger = (current(spark, folder, out, name, version) for name in ("bank_accounts", "wallet_txns"))
     outcomes, accounts_after, ledger_after = A.delete_bank_accounts(accounts, ledger, ids)
     counts = cut(_counted(outcomes, "outcome"))
-    _store(spark, out, version, {"bank_accounts": accounts_after, "wallet_txns": ledger_after})
+    _store(out, version, "account deletion", {"bank_accounts": accounts_after, "wallet_txns": ledger_after})
     return counts
 
 
 def store_user_purge(spark: SparkSession, folder: str, out: str, version: int, ids: list[int]) -> DataFrame:
     """Remove users with all that depends on them and write the remaining tables; count removed and remaining rows."""
     names = ("users", "portfolios", "trades", "bank_accounts", "wallet_txns")
-    tables = {n: read_latest(spark, f"{out}/{n}", before=version) or read_table(spark, folder, n) for n in names}
+    tables = {n: current(spark, folder, out, n, version) for n in names}
     counts, kept = A.purge_users(tables, ids)
     counts = cut(counts)
-    _store(spark, out, version, kept)
+    _store(out, version, "user purge", kept)
     return counts
 
 

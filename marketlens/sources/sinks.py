@@ -47,8 +47,30 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
-def write_version(df: DataFrame, base: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as version ``version`` of the table at ``base`` and return its path."""
+def _claim(spark: SparkSession, base: str, version: int, job: str) -> None:
+    """Notes that ``job`` writes this version; a version that another job has noted is refused."""
+    fs, note = _fs(spark, f"{base.rstrip('/')}/_writers/{int(version):012d}")
+    if not fs.exists(note):
+        out = fs.create(note, False)
+        out.writeUTF(job)
+        out.close()
+        return
+    found = fs.open(note)
+    owner = found.readUTF()
+    found.close()
+    if owner != job:
+        raise ValueError(f"version {version} of {base} was written by {owner}; {job} needs a number of its own")
+
+
+def write_version(
+    df: DataFrame, base: str, version: int, partition_by: list[str] | None = None, job: str = "write"
+) -> str:
+    """Write ``df`` as version ``version`` of the table at ``base`` and return its path.
+
+    A job may write its version again, which gives the same rows. Another
+    ``job`` may not, since that would undo what the first one changed.
+    """
+    _claim(spark=df.sparkSession, base=base, version=version, job=job)
     path = f"{base.rstrip('/')}/{VERSION_PREFIX}{int(version):012d}"
     writer = df.write.mode("overwrite")
     if partition_by:

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from marketlens.operators import ledger as L
 from marketlens.operators import wallet as W
 from marketlens.plans import ledger as plans
@@ -121,3 +123,33 @@ def test_replaced_values_may_be_null(spark):
     table = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id int, v string, w string")
     changes = spark.createDataFrame([(2, None)], "id int, v string")
     assert sorted(map(tuple, replace_values(table, changes, "id").collect())) == [(1, "a", "x"), (2, None, "y")]
+
+
+def test_jobs_in_a_row_keep_what_each_of_them_changed(spark, sf0001, tmp_path):
+    """Orders create assets and trades, prices are refreshed, pending rows are settled: nothing is lost on the way."""
+    out = str(tmp_path)
+    outputs.store_executed_orders(spark, sf0001, out, 1)
+    created = read_latest(spark, f"{out}/assets").count()
+    assert created > read_table(spark, sf0001, "assets").count()
+    outputs.refresh_asset_prices(spark, sf0001, out, f"{out}/prices", AS_OF, 2)
+    assert read_latest(spark, f"{out}/assets").count() == created
+    outputs.sync_assets(spark, sf0001, out, AS_OF, 3)
+    assert read_latest(spark, f"{out}/assets").count() >= created
+    outputs.store_settlement(spark, sf0001, out, 4, AS_OF)
+    ledger = read_latest(spark, f"{out}/wallet_txns")
+    trades, portfolios = read_latest(spark, f"{out}/trades"), read_table(spark, sf0001, "portfolios")
+    pending = read_table(spark, sf0001, "wallet_txns")
+    balances = W.final_balances(W.cash_flows(pending, trades, portfolios))
+    want = W.settle_pending(pending, balances, AS_OF).select("id", "status")
+    assert ledger.where("status = 'pending'").count() == 0
+    assert want.exceptAll(ledger.select("id", "status")).count() == 0
+
+
+def test_a_version_belongs_to_the_job_that_wrote_it(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    outputs.store_settlement(spark, sf0001, out, 1, AS_OF)
+    with pytest.raises(ValueError, match="settlement"):
+        outputs.store_rejections(spark, sf0001, out, 1, [1])
+    assert read_latest(spark, f"{out}/wallet_txns").where("status = 'pending'").count() == 0
+    outputs.store_settlement(spark, sf0001, out, 1, AS_OF)
+    assert outputs.store_rejections(spark, sf0001, out, 2, [1]).count() == 0
