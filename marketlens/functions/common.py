@@ -18,8 +18,8 @@ def pct(numerator: Column, denominator: Column) -> Column:
 
 
 def first_word(col: Column) -> Column:
-    """Text up to the first white space after trimming ('' when blank or null)."""
-    return F.coalesce(F.regexp_extract(F.trim(col), r"^(\S*)", 1), F.lit(""))
+    """Text up to the first white space of any kind, after any in front ('' when blank or null)."""
+    return F.coalesce(F.regexp_extract(col, r"(?U)^\s*(\S*)", 1), F.lit(""))
 
 
 def nan_to_null(col: Column) -> Column:

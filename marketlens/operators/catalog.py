@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.common import norm_symbol
 from marketlens.functions.quotes import first_listing, latest_quotes
+from marketlens.functions.search import contained
 from marketlens.operators.bars import BAR_FIELDS
 
 # Price given to a symbol that has no live quote and no price of its own.
@@ -97,19 +98,17 @@ def symbol_search(listing: DataFrame, terms: Iterable[str] | DataFrame, k: int =
     spark = listing.sparkSession
     t = _terms_frame(spark, terms)
     lst = first_listing(listing).select("ticker", "seq", "organ_name")
-    term = F.lower(F.col("term"))
-    if mode == "prefix":
-        tier1 = F.lower(F.col("ticker")).startswith(term)
-        cond = tier1
-        tier = F.lit(1)
-    elif mode == "contains":
-        tier1 = F.lower(F.col("ticker")).contains(term)
-        tier2 = F.coalesce(F.lower(F.col("organ_name")).contains(term), F.lit(False))
-        cond = tier1 | tier2
-        tier = F.when(tier1, F.lit(1)).otherwise(F.lit(2))
-    else:
+    if mode not in ("contains", "prefix"):
         raise ValueError(f"unknown search mode {mode!r}")
-    hits = lst.join(F.broadcast(t), cond).withColumn("tier", tier.cast("int"))
+    t = t.withColumn("low", F.lower("term"))
+    names = lst.select("seq", F.lower("ticker").alias("low_ticker"), F.lower("organ_name").alias("low_name"))
+    found = contained(names, "seq", "low_ticker", t, "low").withColumn("tier", F.lit(1))
+    if mode == "contains":
+        found = found.unionByName(contained(names, "seq", "low_name", t, "low").withColumn("tier", F.lit(2)))
+    best = found.groupBy("low", "seq").agg(F.min("tier").alias("tier"))
+    hits = t.join(best, "low").join(lst, "seq")
+    if mode == "prefix":
+        hits = hits.where(F.lower("ticker").startswith(F.col("low")))
     w = Window.partitionBy("term").orderBy("tier", "seq")
     return (
         hits.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.ordered import bucketed_prefix
+from marketlens.functions.search import gram_index, indexed_rows
 
 LOCAL_TZ = "Asia/Ho_Chi_Minh"
 
@@ -99,12 +100,35 @@ def recent_activity(trades: DataFrame, portfolios: DataFrame, wallet_txns: DataF
     return out.select("scope", "owner_id", "rank", "ref_id", "time")
 
 
+def trade_index(trades: DataFrame) -> DataFrame:
+    """The n-grams of each trade's symbol and notes, for :func:`search_trades`."""
+    return gram_index(trades, "trade_id", ("symbol", "notes"))
+
+
+def _candidates(trades: DataFrame, portfolios: DataFrame, users: DataFrame, term: str, index: DataFrame) -> DataFrame:
+    """The trades that can match the longest word of ``term``."""
+    word = max(term.lower().split(), key=len, default="")
+    ids = indexed_rows(index, "trade_id", word)
+    if ids is None:
+        return trades
+    named = portfolios.join(users.select("user_id", "username"), "user_id", "left").where(
+        F.lower("name").contains(word) | F.lower("username").contains(word)
+    )
+    owned = trades.join(named.select("portfolio_id"), "portfolio_id", "left_semi").select(*trades.columns)
+    noted = trades.join(ids, "trade_id", "left_semi").select(*trades.columns)
+    return noted.unionByName(owned.join(ids, "trade_id", "left_anti").select(*trades.columns))
+
+
 def search_trades(
     trades: DataFrame, portfolios: DataFrame, users: DataFrame, term: str = "",
-    sides: Iterable[str] | None = None, start=None, end=None,
+    sides: Iterable[str] | None = None, start=None, end=None, index: DataFrame | None = None,
 ) -> DataFrame:
-    """Trades where every word of ``term`` occurs (ignoring case) in symbol, notes, portfolio name or username."""
-    t = trades
+    """Trades where every word of ``term`` occurs (ignoring case) in symbol, notes, portfolio name or username.
+
+    With ``index``, a :func:`trade_index`, only trades that can match are read
+    further: those with all grams of a word, and those of portfolios that match it.
+    """
+    t = trades if index is None else _candidates(trades, portfolios, users, term, index)
     if sides is not None:
         t = t.where(F.col("side").isin(list(sides)))
     if start is not None:

@@ -24,6 +24,7 @@ from marketlens.functions.common import first_word
 from marketlens.functions.durable import cut
 from marketlens.functions.folds import fold_by_key
 from marketlens.functions.ordered import bucketed_prefix, bucketed_previous, split_at_first
+from marketlens.functions.search import contained
 from marketlens.operators.portfolio import trade_total
 
 # Texts the platform writes into wallet notes (Vietnamese, as shown to users).
@@ -305,7 +306,8 @@ def reject_pending(wallet_txns: DataFrame, ids: DataFrame | Iterable[int] | None
     )
 
 
-ID_PATTERN = r"(?:DEP|WIT)(?:[0-9A-F]{11}|[0-9A-F]{8}(?![0-9A-F]))"
+# Transaction ids: a prefix and so many hexadecimal digits. No id can begin inside another one.
+ID_PREFIX, ID_DIGITS = "(?:DEP|WIT)", (11, 8)
 
 
 def reconcile_deposits(wallet_txns: DataFrame, statement: DataFrame, tolerance: int = MATCH_TOLERANCE) -> DataFrame:
@@ -315,9 +317,9 @@ def reconcile_deposits(wallet_txns: DataFrame, statement: DataFrame, tolerance:
     transaction id. ``verified`` when the amounts differ by less than the
     tolerance, else ``amount_mismatch``; without a line ``not_found`` with a
     hint (the lowest-seq line containing the id anywhere) and the newest line's
-    first word. Both lookups are equi-joins: ids are found inside descriptions
-    by their fixed pattern, so no claim is compared with every line. Claims
-    whose id does not fit the pattern fall back to a substring join.
+    first word. No claim is compared with every line: usual ids are found inside
+    descriptions by their pattern, in each of their lengths, and others by the
+    n-grams that they share with a description.
     """
     claims = wallet_txns.where(
         (F.col("type") == "deposit") & (F.col("status") == "pending") & (F.col("payment_method") == "bank_transfer")
@@ -329,23 +331,20 @@ def reconcile_deposits(wallet_txns: DataFrame, statement: DataFrame, tolerance:
     )
     matched = claims.join(first_lines, "transaction_id", "left")
 
-    tokens = lines.select(
-        "seq", "description", F.explode(F.array_distinct(F.regexp_extract_all("description", F.lit(ID_PATTERN), 0))).alias("_tok")
-    )
-    hint_by_token = tokens.groupBy("_tok").agg(F.min_by("description", F.col("seq")).alias("hint"))
-    fits = F.col("transaction_id").rlike(f"^{ID_PATTERN}$")
-    hinted = matched.join(hint_by_token, matched["transaction_id"] == hint_by_token["_tok"], "left").drop("_tok")
-
-    odd = claims.where(~fits | F.col("transaction_id").isNull()).select(F.col("id").alias("_cid"), "transaction_id")
-    odd_hints = (
-        odd.join(lines, F.col("description").contains(F.col("transaction_id")))
-        .groupBy("_cid")
-        .agg(F.min_by("description", F.col("seq")).alias("_odd_hint"))
-    )
-    hinted = hinted.join(odd_hints, hinted["id"] == odd_hints["_cid"], "left").drop("_cid")
-    hint = F.when(fits, F.col("hint")).otherwise(F.col("_odd_hint"))
-
-    newest = lines.agg(F.max_by("_word", F.col("seq")).alias("newest_word")).withColumn("_one", F.lit(1))
+    patterns = [f"{ID_PREFIX}[0-9A-F]{{{n}}}" for n in ID_DIGITS]
+    written = F.array_distinct(F.concat(*[F.regexp_extract_all("description", F.lit(p), F.lit(0)) for p in patterns]))
+    usual = F.coalesce(F.col("transaction_id").rlike(f"^(?:{'|'.join(patterns)})$"), F.lit(False))
+    hits = lines.select(F.explode(written).alias("transaction_id"), "seq", "description")
+    others = contained(lines, "seq", "description", claims.where(~usual), "transaction_id").join(lines, "seq")
+    hits = hits.unionByName(others.select("transaction_id", "seq", "description"))
+    hints = hits.groupBy("transaction_id").agg(F.min_by("description", "seq").alias("hint"))
+    hinted = matched.join(hints, "transaction_id", "left")
+    hint = F.when(F.col("transaction_id") == "", F.col("first_line")).otherwise(F.col("hint"))
+
+    newest = lines.agg(
+        F.max_by("_word", F.col("seq")).alias("newest_word"),
+        F.min_by("description", F.when(F.col("description").isNotNull(), F.col("seq"))).alias("first_line"),
+    ).withColumn("_one", F.lit(1))
     out = hinted.withColumn("_one", F.lit(1)).join(F.broadcast(newest), "_one", "left").drop("_one")
 
     found = F.col("line_seq").isNotNull()

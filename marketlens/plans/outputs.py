@@ -24,9 +24,12 @@ from marketlens.operators import quality as Q
 from marketlens.operators import wallet as W
 from marketlens.operators.bars import clean_daily_bars, clean_daily_bars_with_quarantine, message_bars, message_counts
 from marketlens.operators.portfolio import build_positions, rebuild_positions
+from marketlens.operators.reports import search_trades, trade_index
 from marketlens.plans.catalog import FETCH_END, FETCH_START
 from marketlens.plans.ledger import EXECUTION_DATE
-from marketlens.sources.sinks import append_csv, read_latest, replace_values, write_quality, write_topic, write_version
+from marketlens.sources.sinks import (
+    append_csv, latest_version, read_latest, replace_values, write_quality, write_topic, write_version,
+)
 from marketlens.sources.tables import read_table
 
 
@@ -210,6 +213,19 @@ def store_user_purge(spark: SparkSession, folder: str, out: str, version: int, i
     return counts
 
 
+def store_trade_index(spark: SparkSession, folder: str, out: str, version: int) -> DataFrame:
+    """Write the search index of the stored trades, in folders by gram, and count its entries."""
+    index = trade_index(current(spark, folder, out, "trades", version))
+    return spark.read.parquet(write_version(index, f"{out}/trade_index", version, ["part"])).agg(F.count("*").alias("entries"))
+
+
+def find_trades(spark: SparkSession, folder: str, out: str, term: str) -> DataFrame:
+    """Trades that match ``term``, found through the newest stored index, which holds those stored before it."""
+    version = latest_version(spark, f"{out}/trade_index")
+    tables = (current(spark, folder, out, name, version) for name in ("trades", "portfolios", "users"))
+    return search_trades(*tables, term, index=read_latest(spark, f"{out}/trade_index"))
+
+
 def write_quality_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write the tagged rows of every data-quality check and count the failing rows per check."""
     checks = {
