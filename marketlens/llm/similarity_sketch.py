@@ -251,8 +251,8 @@ def sketched_duplicates(documents: DataFrame, share: int = 80, length: int = 4)
     sets = cut(_full_sets(docs, wanted, length))
     pairs = cut(_to_centres(buckets, share))
     links = cut(_verified(pairs, sets, share))
-    more = _verified(_still_apart(buckets, sets, _joined_already(links), pairs, share), sets, share)
-    found = components(links.unionByName(more)).withColumnRenamed("node", "first")
+    apart = cut(_still_apart(buckets, sets, cut(_joined_already(links)), pairs, share))
+    found = components(cut(links.unionByName(_verified(apart, sets, share)))).withColumnRenamed("node", "first")
     members = rows.join(firsts, "same", "left").join(found, "first", "left")
     members = members.select("doc_id", "n", F.coalesce("component", "first", "node").alias("component"))
     least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
