@@ -1,4 +1,4 @@
-"""Accounts: default payout accounts, account deletion, bulk purge and login identity resolution."""
+"""Accounts: default payout accounts, account deletion, login identity resolution and people with several accounts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.components import components
+
 
 def _ids(spark, ids: DataFrame | Iterable[int], col: str) -> DataFrame:
     if isinstance(ids, DataFrame):
@@ -53,31 +55,6 @@ def delete_bank_accounts(accounts: DataFrame, wallet_txns: DataFrame, ids: DataF
     return outcomes, accounts_after, txns_after.select(*wallet_txns.columns)
 
 
-def purge_users(tables: dict[str, DataFrame], user_ids: DataFrame | Iterable[int]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Removes users and everything that depends on them; returns counts and the remaining tables.
-
-    Removed: the users, their portfolios, the trades of those portfolios, and
-    their bank accounts and wallet rows. Counts: one row per table with removed
-    and remaining rows.
-    """
-    spark = tables["users"].sparkSession
-    uid = _ids(spark, user_ids, "user_id").withColumn("_gone", F.lit(True))
-    gone_pf = tables["portfolios"].join(uid, "user_id", "left_semi").select("portfolio_id").distinct().withColumn("_gone", F.lit(True))
-    keys = {"users": ("user_id", uid), "portfolios": ("user_id", uid), "trades": ("portfolio_id", gone_pf),
-            "bank_accounts": ("user_id", uid), "wallet_txns": ("user_id", uid)}
-    kept = {}
-    counts = None
-    for name in ("users", "portfolios", "trades", "bank_accounts", "wallet_txns"):
-        key, gone = keys[name]
-        tagged = tables[name].join(gone, key, "left").withColumn("_gone", F.coalesce("_gone", F.lit(False)))
-        kept[name] = tagged.where(~F.col("_gone")).drop("_gone").select(*tables[name].columns)
-        row = tagged.agg(
-            F.count_if(F.col("_gone")).alias("removed"), F.count_if(~F.col("_gone")).alias("remaining")
-        ).select(F.lit(name).alias("table"), "removed", "remaining")
-        counts = row if counts is None else counts.unionByName(row)
-    return counts, kept
-
-
 def _filled(text: str) -> Column:
     """The trimmed text, or null when there is none."""
     return F.nullif(F.trim(F.col(text)), F.lit(""))
@@ -141,3 +118,37 @@ def new_wallets(resolved: DataFrame, as_of) -> DataFrame:
     return resolved.where(F.col("matched_by") == "created").select(
         "user_id", F.lit(0).cast("decimal(15,2)").alias("balance"), stamp.alias("created_at"), stamp.alias("last_updated")
     )
+
+
+def duplicate_accounts(users: DataFrame, bank_accounts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """People with several accounts: user_id, person_id (their smallest user id) and their number of accounts.
+
+    Users and sign-ins belong together when they share a mailbox or login id,
+    users also when they share a phone number or payout account, directly or
+    through others. Every such value is a node that its users are linked to,
+    and a sign-in links its mailbox to its login id, so a value shared by very
+    many users costs one link for each of them. Values that only one row has
+    are left out, as they link nothing.
+    """
+    def named(kind: str, value: Column) -> Column:
+        return F.when(value != "", F.concat(F.lit(f"{kind} "), value))
+
+    def digits(column: str) -> Column:
+        return F.regexp_replace(column, "[^0-9]", "")
+
+    mail = named("mail", F.regexp_replace(F.lower("email"), r"(?U)^\s+|\s+$", ""))
+    login = named("login", F.col("external_id"))
+    account = F.when(F.col("bank_name") != "", F.concat(named("account", digits("account_number")), F.lit(" "), F.col("bank_name")))
+    own = users.select("user_id", F.explode(F.array(mail, login, named("phone", digits("phone")))).alias("value"))
+    paid = bank_accounts.join(users, "user_id", "left_semi").select("user_id", account.alias("value"))
+    owned = own.unionByName(paid).where("value is not null").distinct()
+    signed = profiles.select(mail.alias("a"), login.alias("b")).where("a is not null and b is not null").distinct()
+    uses = owned.select("value").unionAll(signed.select("a")).unionAll(signed.select("b"))
+    shared = uses.groupBy("value").count().where("count > 1")
+    owned = owned.join(shared, "value", "left_semi").select(F.concat(F.lit("user "), "user_id").alias("a"), F.col("value").alias("b"))
+    found = components(owned.unionByName(signed))
+    node = F.concat(F.lit("user "), "user_id")
+    # The least node of a component is a value and never a user, as "user" sorts behind all their names.
+    placed = users.select("user_id", node.alias("node")).join(found, "node").select("user_id", "component")
+    people = placed.groupBy("component").agg(F.min("user_id").alias("person_id"), F.count("*").alias("accounts")).where("accounts > 1")
+    return placed.join(people, "component").select("user_id", "person_id", "accounts")

@@ -171,6 +171,15 @@ def price_board(ind: DataFrame) -> DataFrame:
     )
 
 
+def day_board(ind: DataFrame) -> DataFrame:
+    """The day's board with advice: each symbol's quote next to the newest bar's close, indicators and suggestion."""
+    return latest_indicators(ind).select(
+        "symbol", "date", "close", F.col("current_price").alias("price"), "ceiling", "floor",
+        ((F.col("ceiling") + F.col("floor")) / 2.0).alias("ref_price"), F.col("vol").alias("volume"),
+        *INDICATOR_COLUMNS, "suggestion", "reason",
+    )
+
+
 def price_trend(bars: DataFrame, lookback: int = 5) -> DataFrame:
     """Last close against the close ``lookback - 1`` bars earlier: UPTREND, DOWNTREND or SIDEWAYS.
 

@@ -361,6 +361,39 @@ def reconcile_deposits(wallet_txns: DataFrame, statement: DataFrame, tolerance:
     )
 
 
+def reconcile_statement(wallet_txns: DataFrame, statement: DataFrame) -> DataFrame:
+    """Money received against deposits credited: one row per statement line and per completed deposit without one.
+
+    A line belongs to the bank-transfer deposit whose transaction id is its
+    first word. Only the first line of a deposit can be ``credited``; later ones
+    are ``repeated``. A line without a deposit is ``unknown``, one whose deposit
+    isn't completed ``not_credited``, and a completed deposit without a line
+    ``unpaid``. The differences add up to all money received less all completed
+    deposits.
+    """
+    lines = statement.select("seq", "amount", first_word(F.col("description")).alias("code"))
+    firsts = lines.groupBy("code").agg(F.min("seq").alias("first_seq"))
+    deposits = wallet_txns.where((F.col("type") == "deposit") & (F.col("payment_method") == "bank_transfer")).select(
+        "id", F.col("transaction_id").alias("code"), F.when(F.col("status") == "completed", F.col("amount")).alias("completed"),
+        (F.col("id") == F.min("id").over(Window.partitionBy("transaction_id"))).alias("owns_lines"),
+    ).join(firsts, "code", "left")
+    paid = F.col("owns_lines") & F.col("first_seq").isNotNull()
+    matched = lines.join(deposits.where(paid), "code", "left")
+    repeated = F.col("seq") > F.col("first_seq")
+    result = (
+        F.when(F.col("id").isNull(), "unknown").when(repeated, "repeated")
+        .when(F.col("completed").isNull(), "not_credited").otherwise("credited")
+    )
+    by_line = matched.select("seq", "id", result.alias("result"), F.col("amount").alias("received"), F.when(~repeated, F.col("completed")).alias("credited"))
+    unpaid = deposits.where(~paid & F.col("completed").isNotNull()).select(
+        F.lit(None).cast("bigint").alias("seq"), "id", F.lit("unpaid").alias("result"), _dec(0).alias("received"), F.col("completed").alias("credited")
+    )
+    money = [F.coalesce(c, _dec(0)).cast("decimal(15,2)").alias(c) for c in ("received", "credited")]
+    return by_line.unionByName(unpaid).select("seq", "id", "result", *money).withColumn(
+        "difference", (F.col("received") - F.col("credited")).cast("decimal(16,2)")
+    )
+
+
 def post_deposits(wallet_txns: DataFrame, reconciled: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The ledger with each verified claim completed once: fee 0, net = amount, completed_at = as_of.
 

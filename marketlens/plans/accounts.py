@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import accounts as A
+from marketlens.operators import purge as P
 from marketlens.operators.quality import validate_bank_accounts
 from marketlens.sources.tables import read_table
 
@@ -40,10 +41,24 @@ def run_user_purge(spark: SparkSession, folder: str) -> DataFrame:
     """Purge of every deactivated user with all dependent rows; counts per table."""
     names = ("users", "portfolios", "trades", "bank_accounts", "wallet_txns")
     tables = {n: _t(spark, folder, n) for n in names}
-    counts, _ = A.purge_users(tables, inactive_user_ids(tables["users"]))
+    counts, _ = P.purge_users(tables, inactive_user_ids(tables["users"]))
     return counts
 
 
+def run_record_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Deletion of deactivated users' portfolios and wallets and of assets without a price; counts per table."""
+    tables = {n: _t(spark, folder, n) for n in ("portfolios", "assets", "trades", "wallet_txns")}
+    owners = inactive_user_ids(_t(spark, folder, "users"))
+    portfolios = tables["portfolios"].join(owners, "user_id", "left_semi").select("portfolio_id")
+    counts, _ = P.purge_records(tables, portfolios, tables["assets"].where("current_price = 0").select("symbol"), owners)
+    return counts
+
+
+def run_duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who have several accounts, by shared mailbox, login id, phone or payout account."""
+    return A.duplicate_accounts(*(_t(spark, folder, n) for n in ("users", "bank_accounts", "login_profiles")))
+
+
 def run_identity_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Every sign-in resolved to a user, with the empty wallet that a new user starts with."""
     resolved = A.resolve_users(_t(spark, folder, "users"), _t(spark, folder, "login_profiles"))

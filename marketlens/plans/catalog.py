@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import catalog as C
+from marketlens.operators import documents as D
 from marketlens.operators.bars import clean_daily_bars
 from marketlens.plans.market import DEFAULT_AS_OF
 from marketlens.sources.tables import read_table
@@ -63,3 +64,9 @@ def run_history_fetch_publish(spark: SparkSession, folder: str) -> DataFrame:
     """One history message per symbol: board quote plus landed bars in the fetch window."""
     bars = clean_daily_bars(_t(spark, folder, "daily_bars"), None, FETCH_START, FETCH_END)
     return C.history_messages(bars, _t(spark, folder, "board"))
+
+
+def run_market_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The day's board with advice, from landed bars through published histories and their indicators."""
+    messages = C.history_message_values(run_history_fetch_publish(spark, folder))
+    return D.day_board(D.indicator_bars(messages.select(F.lit(0).cast("bigint").alias("seq"), F.col("value").cast("binary").alias("value"))))

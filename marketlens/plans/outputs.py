@@ -20,6 +20,7 @@ from marketlens.operators import accounts as A
 from marketlens.operators import catalog as C
 from marketlens.operators import documents as D
 from marketlens.operators import ledger as L
+from marketlens.operators import purge as P
 from marketlens.operators import quality as Q
 from marketlens.operators import wallet as W
 from marketlens.operators.bars import clean_daily_bars, clean_daily_bars_with_quarantine, message_bars, message_counts
@@ -207,12 +208,41 @@ def store_user_purge(spark: SparkSession, folder: str, out: str, version: int, i
     """Remove users with all that depends on them and write the remaining tables; count removed and remaining rows."""
     names = ("users", "portfolios", "trades", "bank_accounts", "wallet_txns")
     tables = {n: current(spark, folder, out, n, version) for n in names}
-    counts, kept = A.purge_users(tables, ids)
+    counts, kept = P.purge_users(tables, ids)
     counts = cut(counts)
     _store(out, version, "user purge", kept)
     return counts
 
 
+def store_record_purge(
+    spark: SparkSession, folder: str, out: str, version: int,
+    portfolio_ids: list[int] = (), symbols: list[str] = (), wallet_user_ids: list[int] = (),
+) -> DataFrame:
+    """Remove portfolios, assets and wallets with all that depends on them, and write the remaining tables and positions."""
+    tables = {n: current(spark, folder, out, n, version) for n in ("portfolios", "assets", "trades", "wallet_txns")}
+    counts, kept = P.purge_records(tables, portfolio_ids, symbols, wallet_user_ids)
+    counts = cut(counts)
+    _store(out, version, "record purge", kept | {"positions": rebuild_positions(kept["trades"], kept["assets"])})
+    return counts
+
+
+def store_market_day(
+    spark: SparkSession, folder: str, out: str, as_of: dt.datetime, version: int, kafka_servers: str | None = None
+) -> DataFrame:
+    """The day's whole run: publish histories and prices, store and publish the processed documents, return the board.
+
+    The documents are computed from the messages as published. Running a
+    version again publishes and stores the same.
+    """
+    publish_history(spark, folder, f"{out}/history_topic", as_of, version)
+    topic = spark.read.schema("value string").json(f"{out}/history_topic/batch={int(version)}")
+    indicators = D.indicator_bars(topic.select(F.lit(version).cast("bigint").alias("seq"), F.col("value").cast("binary").alias("value")))
+    documents = D.stored_documents(D.build_documents(indicators), as_of)
+    stored = spark.read.parquet(write_version(documents, f"{out}/documents", version, job="market day"))
+    write_topic(stored.select(F.col("symbol").alias("key"), F.col("json_data").alias("value")), f"{out}/processed_topic", version, kafka_servers)
+    return D.day_board(indicators)
+
+
 def store_trade_index(spark: SparkSession, folder: str, out: str, version: int) -> DataFrame:
     """Write the search index of the stored trades, in folders by gram, and count its entries."""
     index = trade_index(current(spark, folder, out, "trades", version))

@@ -10,6 +10,7 @@ from marketlens.functions.quotes import latest_quotes
 from marketlens.operators import portfolio as P
 from marketlens.operators.bars import clean_daily_bars
 from marketlens.operators.history import portfolio_value_history
+from marketlens.operators.performance import portfolio_risk, realised_profit
 from marketlens.operators.reports import LOCAL_TZ
 from marketlens.operators import wallet as W
 from marketlens.sources.tables import read_table
@@ -32,6 +33,16 @@ def run_portfolio_value_history(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio_value_history(_t(spark, folder, "trades"), clean_daily_bars(_t(spark, folder, "daily_bars")), LOCAL_TZ)
 
 
+def run_realised_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """What every portfolio earned by selling, per stock and year."""
+    return realised_profit(_t(spark, folder, "trades"), LOCAL_TZ)
+
+
+def run_portfolio_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each portfolio's present holdings swung and fell over the past year."""
+    return portfolio_risk(run_positions_rebuild(spark, folder), clean_daily_bars(_t(spark, folder, "daily_bars")))
+
+
 def run_portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per portfolio over all positions: value, cost, profit, target progress and band."""
     return P.portfolio_summary(_t(spark, folder, "portfolios"), run_positions_rebuild(spark, folder))

@@ -66,6 +66,11 @@ def run_deposit_verification(spark: SparkSession, folder: str) -> DataFrame:
     return W.reconcile_deposits(_t(spark, folder, "wallet_txns"), _t(spark, folder, "bank_statement"))
 
 
+def run_bank_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement lines against credited deposits: money without a credit, and credits without money."""
+    return W.reconcile_statement(_t(spark, folder, "wallet_txns"), _t(spark, folder, "bank_statement"))
+
+
 def run_withdrawal_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """Newest unannounced completed and failed withdrawals per user."""
     return W.withdrawal_notifications(_t(spark, folder, "wallet_txns"))

@@ -74,3 +74,20 @@ def test_snapshot_and_sync_reports(spark, sf001):
     assert s.total == s.created + s.updated
     q = {r.check: r.failing for r in O.write_quality_tables(spark, sf001, f"{out}/quality").collect()}
     assert set(q) == {"portfolios", "assets", "trades", "bank_accounts", "wallet_txns"}
+
+
+def test_market_day_publishes_and_stores_what_its_board_shows(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="marketlens-day-")
+    as_of = dt.datetime(2026, 12, 31, 15)
+    board = {r.symbol: r for r in O.store_market_day(spark, sf0001, out, as_of, version=1).collect()}
+    published = read_topic_folder(spark, f"{out}/history_topic").collect()
+    assert len(published) == len(board) + 1  # and one snapshot of all prices
+    first = {r.key: r.value for r in read_topic_folder(spark, f"{out}/processed_topic").collect()}
+    stored = {r.symbol: r.json_data for r in read_latest(spark, f"{out}/documents").collect()}
+    assert first == stored and set(stored) == set(board)
+    for symbol, text in stored.items():
+        last = json.loads(text)["historical_processed"][-1]
+        assert (last["time"], last["close"]) == (str(board[symbol].date), board[symbol].close)
+    O.store_market_day(spark, sf0001, out, as_of, version=2)
+    again = {r.symbol: r.json_data for r in read_latest(spark, f"{out}/documents").collect()}
+    assert again == stored and latest_version(spark, f"{out}/documents") == 2

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from marketlens.operators.accounts import resolve_users
+from marketlens.operators.accounts import duplicate_accounts, resolve_users
 from marketlens.operators.chat import market_context, ticker_mentions
 from marketlens.operators.history import advice_backtest, history_audit, portfolio_value_history
 from marketlens.sources.tables import SCHEMAS
@@ -96,3 +96,20 @@ def test_day_bars_do_not_depend_on_arrival(spark, tmp_path):
     assert [(r.symbol, r.date.day, r.open, r.high, r.low, r.close, r.volume) for r in got] == [
         ("AAA", 5, 9.0, 15.0, 9.0, 12.0, 90.0), ("AAA", 6, 20.0, 20.0, 20.0, 20.0, 1.0),
     ]
+
+
+def test_people_with_several_accounts_are_found_through_others(spark):
+    def user(number, email="", phone=None, login=None):
+        return (number, f"u{number}", email, "", "", phone, None, None, login, None, False, True, None)
+
+    users = [user(1, "a@x.vn"), user(2, " B@x.vn\t", login="g2"), user(3, "c@x.vn", "09-12 3"), user(4, "d@x.vn", "(0912)3"), user(5), user(6),
+             user(7, phone="--"), user(8, phone=""), user(9, login="g9"), user(10, "A@X.vn")]
+    # One login signed in with the mailboxes of users 1 and 2; another one leads from user 9 to a mailbox that nobody has.
+    profiles = [(1, "g1", "a@x.vn"), (2, "g1", "b@x.vn"), (2, "g1", "b@x.vn"), (3, "g9", "z@x.vn"), (4, None, "c@x.vn"), (5, None, "d@x.vn")]
+    accounts = [(4, "VCB", "12 3"), (5, "VCB", "1-23"), (6, "TCB", "123"), (6, None, "9"), (8, None, "9"), (77, "TCB", "123")]
+    found = duplicate_accounts(
+        spark.createDataFrame(users, SCHEMAS["users"]),
+        spark.createDataFrame(accounts, "user_id bigint, bank_name string, account_number string"),
+        spark.createDataFrame(profiles, "seq bigint, external_id string, email string"),
+    )
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3), (2, 1, 3), (3, 3, 3), (4, 3, 3), (5, 3, 3), (10, 1, 3)]

@@ -135,3 +135,19 @@ def test_duplicates_match_brute_force_across_hours(spark):
                 kept_t, kept_id = r[12], r[0]
                 want[r[0]] = (False, None)
     assert got == want
+
+
+def test_statement_lines_against_credited_deposits(spark):
+    deposits = [(1, "D1", "completed", 100), (2, "D2", "pending", 50), (3, "D3", "completed", 70), (4, "D1", "completed", 5), (5, "D5", "failed", 9)]
+    rows = [(i, "deposit", "bank_transfer", code, status, Decimal(amount)) for i, code, status, amount in deposits]
+    rows += [(6, "deposit", "momo", "D6", "completed", Decimal(8)), (7, "withdraw", "bank_transfer", "D7", "completed", Decimal(8))]
+    lines = [(1, "D6 x", 8), (2, " D1 pays", 90), (3, "D1", 90), (4, "D2", 50), (5, None, 3), (6, "see D3", 70)]
+    out = W.reconcile_statement(
+        spark.createDataFrame(rows, "id bigint, type string, payment_method string, transaction_id string, status string, amount decimal(15,2)"),
+        spark.createDataFrame([(a, b, Decimal(c)) for a, b, c in lines], "seq bigint, description string, amount decimal(15,2)"),
+    )
+    got = sorted(((r.seq, r.id, r.result, int(r.received), int(r.credited), int(r.difference)) for r in out.collect()), key=str)
+    assert got == sorted([
+        (1, None, "unknown", 8, 0, 8), (2, 1, "credited", 90, 100, -10), (3, 1, "repeated", 90, 0, 90), (4, 2, "not_credited", 50, 0, 50),
+        (5, None, "unknown", 3, 0, 3), (6, None, "unknown", 70, 0, 70), (None, 3, "unpaid", 0, 70, -70), (None, 4, "unpaid", 0, 5, -5),
+    ], key=str)
