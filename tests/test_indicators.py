@@ -1,12 +1,13 @@
 """Indicators on small series whose values were worked out independently."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators.documents import price_trend
-from marketlens.operators.indicators import bar_indicators, ema_values
+from marketlens.operators.indicators import bar_indicators, ema, macd
 
 
 def series(name, n):
@@ -73,11 +74,29 @@ def test_standard_zero_loss_gives_100(spark):
     assert r.suggestion == "HOLD/SELL"
 
 
-def test_ema_recurrence():
-    out = ema_values([10.0, 20.0, 30.0], 3)
-    assert out[0] == 10.0
-    assert out[1] == pytest.approx(0.5 * 10 + 0.5 * 20)
-    assert out[2] == pytest.approx(0.5 * out[1] + 0.5 * 30)
+def recurrence(values, span):
+    out = values[:1]
+    for x in values[1:]:
+        out.append(out[-1] + 2 / (span + 1) * (x - out[-1]))
+    return out
+
+
+def test_averages_equal_their_recurrence_over_long_series(spark):
+    dice = random.Random(3)
+    prices = {"LONG": [round(1e5 + 9e4 * dice.random(), 1) for _ in range(3300)], "ONE": [5.0], "FLAT": [7.1] * 1200}
+    rows = [(s, n, x) for s, values in prices.items() for n, x in enumerate(values)]
+    dice.shuffle(rows)
+    bars = spark.createDataFrame(rows, "symbol string, date int, close double")
+    for span in (1, 2, 3, 30, 400):
+        got = {(r.symbol, r.date): r.ema for r in ema(bars, "close", span).collect()}
+        for symbol, values in prices.items():
+            assert [got[symbol, n] for n in range(len(values))] == pytest.approx(recurrence(values, span), rel=1e-11)
+    got = {(r.symbol, r.date): r for r in macd(bars).collect()}
+    for symbol, values in prices.items():
+        line = [a - b for a, b in zip(recurrence(values, 12), recurrence(values, 26))]
+        assert [got[symbol, n].macd_line for n in range(len(values))] == pytest.approx(line, abs=1e-8)
+        assert [got[symbol, n].macd_signal for n in range(len(values))] == pytest.approx(recurrence(line, 9), abs=1e-8)
+    assert all(got["FLAT", n].macd_line == got["FLAT", n].macd_signal == 0 for n in range(1200))
 
 
 def test_rsi_bounds_and_row_count_on_landed_bars(spark, sf001):
