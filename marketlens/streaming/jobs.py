@@ -13,7 +13,7 @@ from marketlens.operators.bars import decode_history_messages, explode_message_b
 from marketlens.operators.indicators import add_indicators
 from marketlens.operators.portfolio import finish_positions, position_sums, value_positions
 from marketlens.sources.sinks import write_topic
-from marketlens.streaming.store import job_base, read_merged, write_batch
+from marketlens.streaming.store import StreamTable, job_base
 from marketlens.sources.tables import read_stream_table
 
 QUOTE_SCHEMA = (
@@ -45,14 +45,15 @@ def board_snapshot_stream(spark: SparkSession, source: str, base: str | None = N
     gives the same table.
     """
     base = base or job_base(spark, "board_snapshot_stream", source)
+    table = StreamTable(base, ("symbol",), QUOTE_SCHEMA)
     polls = read_stream_table(spark, source, "board")
     live = latest_quotes(polls)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, base, batch_id)
+        table.write(batch, batch_id)
 
     _run(live.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint"), trigger)
-    return read_merged(spark, base, ["symbol"], QUOTE_SCHEMA)
+    return table.read(spark)
 
 
 def live_day_bars_stream(
@@ -65,6 +66,7 @@ def live_day_bars_stream(
     The volume is the day's largest, as polls carry running totals.
     """
     base = base or job_base(spark, "live_day_bars_stream", source, tz)
+    table = StreamTable(base, ("symbol", "date"), DAY_BAR_SCHEMA)
     polls = flatten_board(read_stream_table(spark, source, "board")).where("symbol is not null and symbol <> ''")
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("polled_at"))
     priced = F.when(F.col("match_price").isNotNull(), F.struct("polled_at", "match_vol", "match_price"))
@@ -74,10 +76,10 @@ def live_day_bars_stream(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where("open is not null"), base, batch_id)
+        table.write(batch.where("open is not null"), batch_id)
 
     _run(bars.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint"), trigger)
-    return read_merged(spark, base, ["symbol", "date"], DAY_BAR_SCHEMA)
+    return table.read(spark)
 
 
 def trade_positions_stream(
@@ -91,18 +93,20 @@ def trade_positions_stream(
     read, at the prices of that time.
     """
     base = base or job_base(spark, "trade_positions_stream", source)
+    table = StreamTable(base, ("portfolio_id", "symbol"), POSITION_SCHEMA)
     sums = position_sums(read_stream_table(spark, source, "trades"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(finish_positions(batch), base, batch_id)
+        table.write(finish_positions(batch), batch_id)
 
     _run(sums.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint"), trigger)
-    return value_positions(read_merged(spark, base, ["portfolio_id", "symbol"], POSITION_SCHEMA), assets)
+    return value_positions(table.read(spark), assets)
 
 
 def wallet_balance_stream(spark: SparkSession, source: str, base: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Current balance per user from a stream of wallet rows: completed deposits minus withdrawals."""
     base = base or job_base(spark, "wallet_balance_stream", source)
+    table = StreamTable(base, ("user_id",), BALANCE_SCHEMA)
     rows = read_stream_table(spark, source, "wallet_txns").where(
         (F.col("status") == "completed") & F.col("type").isin("deposit", "withdraw")
     )
@@ -112,10 +116,10 @@ def wallet_balance_stream(spark: SparkSession, source: str, base: str | None = N
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, base, batch_id)
+        table.write(batch, batch_id)
 
     _run(bal.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint"), trigger)
-    return read_merged(spark, base, ["user_id"], BALANCE_SCHEMA)
+    return table.read(spark)
 
 
 def indicator_stream(
@@ -131,6 +135,7 @@ def indicator_stream(
     Empty micro-batches write nothing.
     """
     base = base or job_base(spark, "indicator_stream", source)
+    table = StreamTable(base, ("symbol",), STORED_DOC_SCHEMA, order="seq")
     topic = topic or f"{base}/processed_topic"
     raw = read_stream_table(spark, source, "history_messages")
 
@@ -142,10 +147,10 @@ def indicator_stream(
             if docs.isEmpty():
                 return
             stamp = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            write_batch(D.stored_documents(docs, stamp), base, batch_id)
+            table.write(D.stored_documents(docs, stamp), batch_id)
             write_topic(D.document_messages(docs), topic, batch_id, kafka_servers)
         finally:
             docs.unpersist()
 
     _run(raw.writeStream.foreachBatch(sink).option("checkpointLocation", f"{base}/checkpoint"), trigger)
-    return read_merged(spark, base, ["symbol"], STORED_DOC_SCHEMA, order="seq")
+    return table.read(spark)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,25 +30,60 @@ def job_base(spark: SparkSession, job: str, *sources: str) -> str:
     return f"{state_root(spark)}/marketlens/{job}/{digest}"
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as the delta folder of that batch (overwriting a replay)."""
-    df.write.mode("overwrite").parquet(f"{base}/table/batch={int(batch_id)}")
+def _folders(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written ``batch=`` folders below ``path``, in order."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    found = [x.getPath() for x in fs.listStatus(folder) if x.getPath().getName().startswith("batch=")]
+    return sorted(int(x.getName()[len("batch="):]) for x in found if fs.exists(x.suffix("/_SUCCESS")))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+@dataclass(frozen=True)
+class StreamTable:
+    """A table kept by a stream job: the latest row per key, by the highest ``order`` value or else the newest batch.
 
+    Each micro-batch writes its rows as a folder of its own. After every
+    ``snapshot_every`` of them the whole table is written as a snapshot, and
+    readers start from the newest one, so the files they read don't grow with
+    the age of the job. A batch that runs again after a failure writes the same
+    folders again; nothing is deleted.
+    """
 
-def read_merged(spark: SparkSession, base: str, keys: list[str], schema: str, order: str | None = None) -> DataFrame:
-    """Latest row per key across all delta folders: the highest ``order`` value, else the newest batch."""
-    path = f"{base}/table"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    full = f"{schema}, batch int"
-    rows = spark.read.schema(full).option("basePath", path).parquet(f"{path}/batch=*")
-    cols = [c for c in rows.columns if c != "batch"]
-    rank = F.struct(F.col(order), F.col("batch")) if order else F.col("batch")
-    merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), rank).alias("r"))
-    return merged.select("r.*")
+    base: str
+    keys: tuple[str, ...]
+    schema: str
+    order: str | None = None
+    snapshot_every: int = 50
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's rows, and a snapshot when one is due."""
+        spark, batch_id = rows.sparkSession, int(batch_id)
+        rows.write.mode("overwrite").parquet(f"{self.base}/table/batch={batch_id}")
+        start, deltas = self._parts(spark, batch_id)
+        if len(deltas) >= self.snapshot_every:
+            self._merged(spark, start, deltas).write.mode("overwrite").parquet(f"{self.base}/snapshot/batch={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the last batch that finished."""
+        start, deltas = self._parts(spark, None)
+        return self._merged(spark, start, deltas).drop("_written")
+
+    def _parts(self, spark: SparkSession, batch_id: int | None) -> tuple[int | None, list[int]]:
+        """The newest snapshot (from before ``batch_id``) and the batches after it."""
+        snapshots = [n for n in _folders(spark, f"{self.base}/snapshot") if batch_id is None or n < batch_id]
+        start = snapshots[-1] if snapshots else None
+        deltas = [n for n in _folders(spark, f"{self.base}/table") if start is None or n > start]
+        return start, [n for n in deltas if batch_id is None or n <= batch_id]
+
+    def _merged(self, spark: SparkSession, start: int | None, deltas: list[int]) -> DataFrame:
+        """The latest row per key, with the batch that wrote it as ``_written``."""
+        rows = spark.createDataFrame([], f"{self.schema}, _written bigint")
+        if deltas:
+            reader = spark.read.schema(f"{self.schema}, batch bigint").option("basePath", f"{self.base}/table")
+            rows = reader.parquet(*[f"{self.base}/table/batch={n}" for n in deltas]).withColumnRenamed("batch", "_written")
+        if start is not None:
+            rows = rows.unionByName(spark.read.schema(f"{self.schema}, _written bigint").parquet(f"{self.base}/snapshot/batch={start}"))
+        rank = F.struct(self.order, "_written") if self.order else F.col("_written")
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), rank).alias("r")).select("r.*")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.portfolio import rebuild_positions
 from marketlens.sources.tables import read_table
+from marketlens.streaming.store import StreamTable
 from marketlens.streaming.jobs import board_snapshot_stream, trade_positions_stream, wallet_balance_stream
 
 
@@ -43,3 +44,21 @@ def test_board_and_wallet_streams(spark, sf001):
     signed = F.when(F.col("type") == "deposit", F.col("amount")).otherwise(-F.col("amount"))
     exp = txns.groupBy("user_id").agg(F.sum(signed).cast("decimal(20,2)").alias("balance"), F.count(F.lit(1)).alias("rows"))
     assert bal.exceptAll(exp).count() == 0 and exp.exceptAll(bal).count() == 0
+
+
+def test_snapshots_bound_what_readers_open(spark):
+    for order in (None, "seq"):
+        base = tempfile.mkdtemp(prefix="marketlens-table-")
+        table = StreamTable(base, ("k",), "k string, seq bigint", order, snapshot_every=3)
+        assert table.read(spark).count() == 0
+        batches = {0: [("a", 9), ("b", 1)], 1: [("a", 2)], 4: [("c", 1)], 5: [("b", 0)], 6: [("b", 7)], 7: [("c", 1)], 8: [("d", 4)]}
+        want = {}
+        for n, rows in batches.items():
+            for _ in range(2 if n in (4, 5) else 1):  # a batch may run again
+                table.write(spark.createDataFrame(rows, "k string, seq bigint"), n)
+            for k, seq in rows:
+                want[k] = max(seq, want.get(k, seq)) if order else seq
+            assert dict(map(tuple, table.read(spark).collect())) == want
+        assert sorted(os.listdir(f"{base}/snapshot")) == ["batch=4", "batch=7"]
+        opened = table.read(spark).inputFiles()
+        assert opened and all("snapshot/batch=7" in f or "table/batch=8" in f for f in opened)
