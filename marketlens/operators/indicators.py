@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Trade signal rules in the order they are tried, as (reason) texts; the
@@ -57,46 +57,47 @@ def rsi(bars: DataFrame, period: int = 14, zero_loss: str = "zero", by: str = "s
     return out.withColumn("rsi", value).drop("_d", "_g", "_l", "_n")
 
 
-def _block_rows(keep: float) -> int:
-    """Rows after which a value that fades by ``keep`` a row is lost in rounding: the next power of ten."""
-    return 10 ** math.ceil(math.log10(46 / -math.log(keep)))
+def _block_rows(span: int) -> int:
+    """Rows after which a value's share in the average is lost in rounding, as the next power of ten."""
+    return 10 ** math.ceil(math.log10(46 / math.log((span + 1) / (span - 1)))) if span > 1 else 10
 
 
-def _averages(bars: DataFrame, wanted: dict[str, tuple[str, int]], by: str, order: str) -> DataFrame:
-    """Adds each of ``wanted`` = {name: (value, span)}; ``bars`` number the rows of a series from 0 in ``_n``.
+def _from_start(bars: DataFrame, value: str, spans: tuple[int, ...], by: str, order: str) -> DataFrame:
+    """Numbers the rows of a series from 0 in ``_n``, gives its first ``value`` as ``_first``, and places rows in blocks."""
+    series = Window.partitionBy(by).orderBy(order)
+    bars = bars.withColumns({"_n": F.row_number().over(series) - 1, "_first": F.first(value).over(series)})
+    sizes = {_block_rows(span) for span in spans}
+    return bars.withColumns({f"_block{rows}": F.floor(F.col("_n") / rows) for rows in sizes})
 
-    The average is the first value plus a sum of later differences from it,
-    each faded by the rows since. Such a sum is a running total of growing
-    weights, scaled back, which is done in blocks of rows to keep the weights
-    in range. What the block before has left at its end fades on; anything
-    older has faded beyond the precision of a double.
+
+def _fading_sums(bars: DataFrame, wanted: dict[str, tuple[Column, int]], by: str, order: str) -> DataFrame:
+    """Adds each of ``wanted`` = {name: (value, span)}: the average of a value that is 0 on a series' first row.
+
+    It is a sum of values that are each faded by the rows since: a running
+    total of growing weights, scaled back, which is done in blocks of rows to
+    keep the weights in range. What the block before has left at its end fades
+    on; anything older has faded beyond the precision of a double.
     """
+    own, left, total = {}, {}, {}
     for name, (value, span) in wanted.items():
-        gain = 2.0 / (span + 1.0)
+        gain, rows = 2.0 / (span + 1.0), _block_rows(span)
+        keep, place, block = F.lit(1.0 - gain), F.col("_n") % rows, f"_block{rows}"
         if span == 1:
-            bars = bars.withColumn(name, F.col(value))
+            total[name] = value
             continue
-        keep, rows = F.lit(1.0 - gain), _block_rows(1.0 - gain)
-        block, place = f"_block{rows}", F.col("_n") % rows
-        bars = bars.withColumn(block, F.floor(F.col("_n") / rows))
-        series = Window.partitionBy(by).orderBy(block, order)
         so_far = Window.partitionBy(by, block).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        bars = bars.withColumn("_first", F.first(value).over(series))
-        grown = (F.col(value) - F.col("_first")) * gain * F.pow(keep, -place)
-        bars = bars.withColumn("_own", F.sum(grown).over(so_far) * F.pow(keep, place))
-        ended = F.last(F.when(place == rows - 1, F.col("_own")), ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1))
-        bars = bars.withColumn("_left", F.coalesce(ended, F.lit(0.0)))
-        bars = bars.withColumn(name, F.col("_first") + F.col("_own") + F.col("_left") * F.pow(keep, place + 1))
-    return bars.drop("_first", "_own", "_left")
-
-
-def _numbered(bars: DataFrame, by: str, order: str) -> DataFrame:
-    return bars.withColumn("_n", F.row_number().over(Window.partitionBy(by).orderBy(order)) - 1)
+        before = Window.partitionBy(by).orderBy(block, order).rowsBetween(Window.unboundedPreceding, -1)
+        own[f"_own_{name}"] = F.sum(value * gain * F.pow(keep, -place)).over(so_far) * F.pow(keep, place)
+        left[f"_left_{name}"] = F.last(F.when(place == rows - 1, F.col(f"_own_{name}")), ignorenulls=True).over(before)
+        total[name] = F.col(f"_own_{name}") + F.coalesce(F.col(f"_left_{name}"), F.lit(0.0)) * F.pow(keep, place + 1)
+    return bars.withColumns(own).withColumns(left).withColumns(total)
 
 
 def ema(bars: DataFrame, value: str, span: int, out: str = "ema", by: str = "symbol", order: str = "date") -> DataFrame:
     """Adds ``out``: ``e[0] = x[0]``, ``e[n] = (1-a) e[n-1] + a x[n]`` with ``a = 2/(span+1)``, without nulls in ``value``."""
-    return _averages(_numbered(bars, by, order), {out: (value, span)}, by, order).select(*bars.columns, out)
+    placed = _from_start(bars, value, (span,), by, order)
+    summed = _fading_sums(placed, {"_rise": (F.col(value) - F.col("_first"), span)}, by, order)
+    return summed.select(*bars.columns, (F.col("_first") + F.col("_rise")).alias(out))
 
 
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, by: str = "symbol", order: str = "date") -> DataFrame:
@@ -105,9 +106,11 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, by: s
     All three are 0 on a series' first bar. They share the partitioning of the
     other windows by symbol, and one sort among themselves.
     """
-    out = _averages(_numbered(bars, by, order), {"_fast": ("close", fast), "_slow": ("close", slow)}, by, order)
+    rise = F.col("close") - F.col("_first")
+    out = _from_start(bars, "close", (fast, slow, signal), by, order)
+    out = _fading_sums(out, {"_fast": (rise, fast), "_slow": (rise, slow)}, by, order)
     out = out.withColumn("macd_line", F.col("_fast") - F.col("_slow"))
-    out = _averages(out, {"macd_signal": ("macd_line", signal)}, by, order)
+    out = _fading_sums(out, {"macd_signal": (F.col("macd_line"), signal)}, by, order)
     return out.withColumn("macd_histogram", F.col("macd_line") - F.col("macd_signal")).select(
         *bars.columns, "macd_line", "macd_signal", "macd_histogram"
     )
