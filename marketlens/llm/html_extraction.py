@@ -20,11 +20,12 @@ import html
 import re
 from collections import deque
 from collections.abc import Callable
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketlens.llm.common import from_text
+from marketlens.llm.common import free_name, from_text
 
 #: Elements whose contents are never text of the page.
 SILENT = frozenset("script style noscript template title textarea iframe object svg canvas audio video select".split())
@@ -46,6 +47,8 @@ HINTS = frozenset(
     "related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog menu menubar toolbar form".split())
+#: Words that say what a page or its content comes with or without.
+LAYOUT = frozenset(("with", "has", "no", "without"))
 CERTAIN = 1000.0
 
 PIECE = re.compile(
@@ -68,7 +71,10 @@ class Block:
 
 
 def _hinted(name: str, rest: str) -> bool:
-    """Whether an element's class, id or role says boilerplate; ``with-sidebar`` and the like describe the layout."""
+    """Whether an element's class, id or role says boilerplate.
+
+    Words after one of ``LAYOUT`` don't count: ``content-with-left-sidebar`` isn't the sidebar.
+    """
     if name in ("html", "body") or "=" not in rest:
         return False
     for kind, *values in NAMES.findall(rest):
@@ -78,7 +84,7 @@ def _hinted(name: str, rest: str) -> bool:
                     return True
                 continue
             words = re.split(r"[-_:\d]+", value)
-            if words[0] not in ("with", "has", "no", "without") and not HINTS.isdisjoint(words):
+            if not HINTS.isdisjoint(takewhile(lambda word: word not in LAYOUT, words)):
                 return True
     return False
 
@@ -162,7 +168,8 @@ def block_costs(block: Block) -> tuple[float, float]:
         return 0.0, CERTAIN
     length = len(block.text)
     links = min(1.0, block.linked / length)
-    content = min(length, 400) / 100 + 1.5 * min(3, len(SENTENCE.findall(block.text[:1000])))
+    sentences = sum(1 for _ in islice(SENTENCE.finditer(block.text), 3))
+    content = min(length, 400) / 100 + 1.5 * sentences
     return content * (1 - links) + (CERTAIN if block.verdict == "content" else 0.0), 1.0 + 5 * links
 
 
@@ -262,8 +269,10 @@ def extract_text(pages: DataFrame, html_column: str = "html", strength: float =
     """
     others = [c for c in pages.columns if c.lower() not in ("text", html_column.lower())]
 
+    made = free_name(pages, "main_text")
+
     def start() -> Callable[[list], dict]:
-        return lambda found: {"main_text": [main_text(x or "", strength) for x in found]}
+        return lambda found: {made: [main_text(x or "", strength) for x in found]}
 
-    texts = from_text(pages.select(*others, pages[html_column].alias("text")), {"main_text": pa.string()}, start)
-    return texts.withColumnRenamed("main_text", "text")
+    texts = from_text(pages.select(*others, pages[html_column].alias("text")), {made: pa.string()}, start)
+    return texts.withColumnRenamed(made, "text")

@@ -11,7 +11,6 @@ limit taken from documents that the models have not seen.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,13 +26,12 @@ DISCOUNT = 0.75
 ALPHABET = 2000
 OPEN, CLOSE = "\x02", "\x03"
 MIX = np.uint64(0x9E3779B97F4A7C15)
-NO_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
 
 
 def letters(word: str) -> str:
-    """The letters of a word, in lower case."""
-    return (word if word.isalpha() else NO_LETTERS.sub("", word)).lower()
+    """The letters of a word, in lower case; digits, fractions and the like are none."""
+    return (word if word.isalpha() else "".join(filter(str.isalpha, word))).lower()
 
 
 def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -88,11 +88,11 @@ def test_language_of_unseen_texts(spark, odd, empty):
     words = {"xx": ["schaft", "ungen", "lich", "keit"], "yy": ["eau", "tion", "elle", "ment"]}
     random.seed(2)
     made = [(k, " ".join("".join(random.choices(words[lang], k=2)) for _ in range(12)), lang) for k in range(80) for lang in words]
-    docs = spark.createDataFrame([(n, *r[1:]) for n, r in enumerate(made)] + [(900, "12 !?", "xx"), (901, None, "yy"), (902, "Ж щ ю", None)],
+    docs = spark.createDataFrame([(n, *r[1:]) for n, r in enumerate(made)] + [(900, "12 !?", "xx"), (901, None, "yy"), (902, "Ж щ ю", None), (903, "½ ² 3 Ⅳ٣", "xx")],
                                  "doc_id bigint, text string, lang string")
     got = {r.doc_id: r for r in language_of(docs, F.col("doc_id") < 100).collect()}
     assert all(got[n].lang_pred == made[n][2] and 0 <= got[n].score <= 1 for n in range(100, 160))
-    assert [(got[k].lang_pred, got[k].rejected) for k in (900, 901)] == [("und", True)] * 2 and got[902].rejected
+    assert [(got[k].lang_pred, got[k].rejected) for k in (900, 901, 903)] == [("und", True)] * 3 and got[902].rejected
     assert not any(got[n].rejected for n in range(160))
     assert language_of(odd, F.lit(True)).count() == odd.count() and language_of(empty, F.lit(True)).count() == 0
 
@@ -117,6 +117,10 @@ def test_article_text_without_page_furniture():
     plain = "<div><a href=a>One</a> <a href=b>Two</a></div><div><p>%s</p><p>Yes.</p><p>%s</p></div><div><a href=c>Next</a></div>" % (
         ("A long sentence that says something. " * 6,) * 2)
     assert main_text(plain).split("\n")[1] == "Yes." and "Next" not in main_text(plain) and "One" not in main_text(plain)
+    linked = "<div><a href=a>%s</a> %s</div>" % ("word " * 205, "It says something. " * 60)
+    assert len(main_text(linked)) > 2000  # sentences count wherever they stand
+    assert main_text("<div class=content-with-left-sidebar><p>%s</p></div>" % ("One sentence. " * 9)).startswith("One")
+    assert main_text("<div class=sidebar-with-links><p>%s</p></div>" % ("One sentence. " * 9)) == ""
     assert main_text("") == main_text("<p") == main_text("<nav>x") == ""
 
 
@@ -124,6 +128,7 @@ def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, None, None, "old"), (1, "u", "<article>x</article>", None)], "page_id bigint, url string, html string, text string")
     assert sorted(map(tuple, extract_text(pages).collect()), key=str) == [(1, "u", "x"), (1, None, "")]
     assert extract_text(pages.where("false")).count() == 0
+    assert extract_text(pages.withColumn("Main_Text", F.lit(3))).columns == ["page_id", "url", "Main_Text", "text"]
 
 
 def conversation(spark, rows):
