@@ -1,17 +1,20 @@
 """Technical indicators per symbol and bar: moving averages, RSI, MACD, trade signal.
 
-Windows count rows, not days. The exponential moving averages behind MACD are
-recursive; they are linear, though, so running sums of weighted values give them
-too. All windows cluster by symbol: the whole chain costs a single shuffle, and
-no group is ever materialised.
+Windows count rows, not days. Moving averages and RSI are built-in window
+aggregates. The exponential moving averages behind MACD are recursive, which no
+window frame expresses exactly, so they run in one Python pass per partition
+(``mapInPandas``) over rows sorted by (symbol, date), carrying the averages from
+row to row. The windows before it already cluster each symbol in one partition,
+so the whole chain costs a single shuffle and no group is ever materialised.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Trade signal rules in the order they are tried, as (reason) texts; the
 # suggestion is the text after ': '.
@@ -57,63 +60,66 @@ def rsi(bars: DataFrame, period: int = 14, zero_loss: str = "zero", by: str = "s
     return out.withColumn("rsi", value).drop("_d", "_g", "_l", "_n")
 
 
-def _block_rows(span: int) -> int:
-    """Rows after which a value's share in the average is lost in rounding, as the next power of ten."""
-    return 10 ** math.ceil(math.log10(46 / math.log((span + 1) / (span - 1)))) if span > 1 else 10
-
-
-def _from_start(bars: DataFrame, value: str, spans: tuple[int, ...], by: str, order: str) -> DataFrame:
-    """Numbers the rows of a series from 0 in ``_n``, gives its first ``value`` as ``_first``, and places rows in blocks."""
-    series = Window.partitionBy(by).orderBy(order)
-    bars = bars.withColumns({"_n": F.row_number().over(series) - 1, "_first": F.first(value).over(series)})
-    sizes = {_block_rows(span) for span in spans}
-    return bars.withColumns({f"_block{rows}": F.floor(F.col("_n") / rows) for rows in sizes})
+def ema_values(x: np.ndarray, span: int) -> np.ndarray:
+    """``e[0] = x[0]``, ``e[n] = (1-a) e[n-1] + a x[n]`` with ``a = 2/(span+1)``."""
+    a = 2.0 / (span + 1.0)
+    b = 1.0 - a
+    out = np.empty(len(x), dtype="float64")
+    if len(x) == 0:
+        return out
+    e = float(x[0])
+    out[0] = e
+    for i in range(1, len(x)):
+        e = b * e + a * float(x[i])
+        out[i] = e
+    return out
 
 
-def _fading_sums(bars: DataFrame, wanted: dict[str, tuple[Column, int]], by: str, order: str) -> DataFrame:
-    """Adds each of ``wanted`` = {name: (value, span)}: the average of a value that is 0 on a series' first row.
-
-    It is a sum of values that are each faded by the rows since: a running
-    total of growing weights, scaled back, which is done in blocks of rows to
-    keep the weights in range. What the block before has left at its end fades
-    on; anything older has faded beyond the precision of a double.
-    """
-    own, left, total = {}, {}, {}
-    for name, (value, span) in wanted.items():
-        gain, rows = 2.0 / (span + 1.0), _block_rows(span)
-        keep, place, block = F.lit(1.0 - gain), F.col("_n") % rows, f"_block{rows}"
-        if span == 1:
-            total[name] = value
-            continue
-        so_far = Window.partitionBy(by, block).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        before = Window.partitionBy(by).orderBy(block, order).rowsBetween(Window.unboundedPreceding, -1)
-        own[f"_own_{name}"] = F.sum(value * gain * F.pow(keep, -place)).over(so_far) * F.pow(keep, place)
-        left[f"_left_{name}"] = F.last(F.when(place == rows - 1, F.col(f"_own_{name}")), ignorenulls=True).over(before)
-        total[name] = F.col(f"_own_{name}") + F.coalesce(F.col(f"_left_{name}"), F.lit(0.0)) * F.pow(keep, place + 1)
-    return bars.withColumns(own).withColumns(left).withColumns(total)
-
-
-def ema(bars: DataFrame, value: str, span: int, out: str = "ema", by: str = "symbol", order: str = "date") -> DataFrame:
-    """Adds ``out``: ``e[0] = x[0]``, ``e[n] = (1-a) e[n-1] + a x[n]`` with ``a = 2/(span+1)``, without nulls in ``value``."""
-    placed = _from_start(bars, value, (span,), by, order)
-    summed = _fading_sums(placed, {"_rise": (F.col(value) - F.col("_first"), span)}, by, order)
-    return summed.select(*bars.columns, (F.col("_first") + F.col("_rise")).alias(out))
-
-
-def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, by: str = "symbol", order: str = "date") -> DataFrame:
+def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, by: str = "symbol", clustered: bool = False) -> DataFrame:
     """Adds ``macd_line`` (EMA fast - EMA slow of close), ``macd_signal`` (EMA of the line) and the histogram.
 
-    All three are 0 on a series' first bar. They share the partitioning of the
-    other windows by symbol, and one sort among themselves.
+    All three are 0 on a series' first bar. Rows are sorted by (symbol, date)
+    within partitions and one Python pass per partition carries the three
+    averages from row to row, restarting at each new symbol. ``clustered``
+    states that every symbol's rows already share a partition (as after a
+    window partitioned by symbol); otherwise the input is hash-partitioned
+    first. The output keeps every input column.
     """
-    rise = F.col("close") - F.col("_first")
-    out = _from_start(bars, "close", (fast, slow, signal), by, order)
-    out = _fading_sums(out, {"_fast": (rise, fast), "_slow": (rise, slow)}, by, order)
-    out = out.withColumn("macd_line", F.col("_fast") - F.col("_slow"))
-    out = _fading_sums(out, {"macd_signal": (F.col("macd_line"), signal)}, by, order)
-    return out.withColumn("macd_histogram", F.col("macd_line") - F.col("macd_signal")).select(
-        *bars.columns, "macd_line", "macd_signal", "macd_histogram"
+    schema = T.StructType(
+        list(bars.schema.fields)
+        + [T.StructField(c, T.DoubleType()) for c in ("macd_line", "macd_signal", "macd_histogram")]
     )
+    af, asl, ag = (2.0 / (s + 1.0) for s in (fast, slow, signal))
+    bf, bsl, bg = 1.0 - af, 1.0 - asl, 1.0 - ag
+    source = bars if clustered else bars.repartition(by)
+
+    def run(batches):
+        current = None
+        ef = es = sg = 0.0
+        for pdf in batches:
+            keys = pdf[by].to_numpy()
+            x = pdf["close"].to_numpy(dtype="float64")
+            n = len(pdf)
+            line = np.empty(n, dtype="float64")
+            sig = np.empty(n, dtype="float64")
+            for i in range(n):
+                xi = float(x[i])
+                if current is not None and keys[i] == current:
+                    ef = bf * ef + af * xi
+                    es = bsl * es + asl * xi
+                    sg = bg * sg + ag * (ef - es)
+                else:
+                    current = keys[i]
+                    ef = es = xi
+                    sg = 0.0
+                line[i] = ef - es
+                sig[i] = sg
+            pdf["macd_line"] = line
+            pdf["macd_signal"] = sig
+            pdf["macd_histogram"] = line - sig
+            yield pdf
+
+    return source.sortWithinPartitions(by, "date").mapInPandas(run, schema)
 
 
 def trade_signals(ind: DataFrame) -> DataFrame:
@@ -139,7 +145,7 @@ def add_indicators(bars: DataFrame, zero_loss: str = "zero") -> DataFrame:
     """
     out = moving_averages(bars)
     out = rsi(out, zero_loss=zero_loss)
-    out = macd(out)
+    out = macd(out, clustered=True)
     return trade_signals(out)
 
 
