@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.ordered import bucketed_prefix
-from marketlens.operators.portfolio import SIDES, round_ratio_half_up, trade_total
+from marketlens.operators.portfolio import SIDES, round_ratio_half_up, trade_total, with_prices
 
 MONEY = "decimal(20,2)"
 
@@ -44,7 +44,7 @@ def realised_profit(trades: DataFrame, tz: str) -> DataFrame:
 
 
 def daily_prices(bars: DataFrame, days: int) -> DataFrame:
-    """Per symbol: ``prices``, its (day, price) on every trading day less than ``days`` before the latest one.
+    """Per symbol: ``prices``, those on every trading day less than ``days`` before the latest one, in order.
 
     Without a bar on a day the latest earlier close holds, or else the first
     one. Trading days are those on which any symbol has a bar.
@@ -58,7 +58,8 @@ def daily_prices(bars: DataFrame, days: int) -> DataFrame:
     filled = symbols.select("symbol", "first_close", F.explode("days").alias("day")).join(closes, ["symbol", "day"], "left")
     close = F.coalesce(F.last("close", ignorenulls=True).over(one), F.col("first_close"))
     priced = filled.select("symbol", "day", F.round(close, 2).cast("decimal(15,2)").alias("price"))
-    return priced.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("day", "price"))).alias("prices"))
+    in_order = F.sort_array(F.collect_list(F.struct("day", "price")))
+    return priced.groupBy("symbol").agg(F.transform(in_order, lambda p: p["price"]).alias("prices"))
 
 
 def trading_days(bars: DataFrame, days: int) -> DataFrame:
@@ -78,18 +79,20 @@ def portfolio_risk(positions: DataFrame, bars: DataFrame, days: int = 365) -> Da
     """
     zero = F.lit(0).cast("decimal(15,2)")
     held = positions.where("quantity > 0").select("portfolio_id", "symbol", "quantity", F.coalesce("price", zero).alias("price"))
-    priced = held.join(daily_prices(bars, days), "symbol", "left").crossJoin(F.broadcast(trading_days(bars, days)))
-    unlisted = F.transform("days", lambda day: F.struct(day.alias("day"), F.col("price").alias("price")))
-    daily = priced.select("portfolio_id", "quantity", F.explode(F.coalesce("prices", unlisted)).alias("p")).groupBy(
-        "portfolio_id", F.col("p.day").alias("day")
-    ).agg(F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("p.price")).cast(MONEY).alias("value"))
-    in_order = Window.partitionBy("portfolio_id").orderBy("day")
+    n_days = trading_days(bars, days).select(F.size("days").alias("n_days"))
+    priced = with_prices(held.crossJoin(F.broadcast(n_days)), daily_prices(bars, days))
+    each_day = F.posexplode(F.coalesce("prices", F.array_repeat("price", F.col("n_days"))))
+    key = ["block", "portfolio_id"]
+    daily = priced.select(*key, "quantity", each_day.alias("day", "close")).groupBy(*key, "day").agg(
+        F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("close")).cast(MONEY).alias("value")
+    )
+    in_order = Window.partitionBy(*key).orderBy("day")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     value = F.col("value").cast("double")
-    moves = daily.select("portfolio_id", "day", "value", F.lag(value).over(in_order).alias("before"), F.max(value).over(so_far).alias("peak"))
+    moves = daily.select(*key, "day", "value", F.lag(value).over(in_order).alias("before"), F.max(value).over(so_far).alias("peak"))
     change = F.when(F.col("before") > 0, value / F.col("before") - 1)
     fall = F.when(F.col("peak") > 0, (F.col("peak") - value) / F.col("peak")).otherwise(0.0)
-    return moves.groupBy("portfolio_id").agg(
+    return moves.groupBy(*key).agg(
         F.max_by("value", "day").alias("value"), F.stddev_samp(change).alias("volatility"), F.min(change).alias("worst_day"),
         F.max(fall).alias("max_drawdown"),
-    )
+    ).drop("block")

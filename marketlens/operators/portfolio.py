@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.common import pct
 
 SIDES = ("buy", "sell")
+#: Portfolios are dealt to this many tasks when their holdings are spread over days or months.
+BLOCKS = 128
 
 
 def trade_total(col_prefix: str = "") -> Column:
@@ -102,6 +104,21 @@ def rebuild_positions(trades: DataFrame, assets: DataFrame) -> DataFrame:
     return value_positions(build_positions(trades), assets)
 
 
+def with_prices(held: DataFrame, series: DataFrame) -> DataFrame:
+    """``held`` with the column ``prices`` that ``series`` has for its symbol, or null, and with ``block``.
+
+    A block is one task's share of the portfolios, and each gets a copy of
+    every series. Rows can then be spread over days and summed by block and
+    portfolio_id without another shuffle: only holdings and series move.
+    """
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))
+    copies = series.where("symbol is not null").select("symbol", "prices", F.lit(True).alias("is_series"), blocks.alias("block"))
+    rows = held.withColumn("block", F.pmod(F.hash("portfolio_id"), F.lit(BLOCKS)))
+    dealt = rows.unionByName(copies, allowMissingColumns=True).repartition(BLOCKS, "block")
+    prices = F.first("prices", ignorenulls=True).over(Window.partitionBy("block", "symbol"))
+    return dealt.withColumn("prices", prices).where("is_series is null").drop("is_series")
+
+
 def _zero(precision: int = 20) -> Column:
     return F.lit(0).cast(f"decimal({precision},2)")
 

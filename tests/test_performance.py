@@ -60,3 +60,11 @@ def test_risk_of_holdings_over_filled_up_days(spark):
     assert (got[2].value, got[2].volatility, got[2].worst_day, got[2].max_drawdown) == (Decimal("37.50"), 0, 0, 0)
     assert (got[4].value, got[4].volatility, got[4].worst_day, got[4].max_drawdown) == (0, None, None, 0)
     assert set(got) == {1, 2, 4}
+
+
+def test_daily_values_are_summed_without_a_shuffle(spark, capsys):
+    positions = spark.createDataFrame([(1, "AAA", 2, None)], "portfolio_id bigint, symbol string, quantity bigint, price decimal(15,2)")
+    bars = spark.createDataFrame([("AAA", dt.date(2024, 1, 1), 100.0)], "symbol string, date date, close double")
+    portfolio_risk(positions, bars).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[: plan.index("Generate")]
