@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.portfolio import SIDES, trade_total
+from marketlens.operators.portfolio import SIDES, trade_total, with_prices
 
 BUY, SELL = "BUY", "SELL/AVOID"
 
@@ -57,11 +57,11 @@ def history_audit(landed: DataFrame, published: DataFrame) -> DataFrame:
     ).where("issue is not null")
 
 
-def _monthly(rows: DataFrame, keys: list[str], last: DataFrame) -> DataFrame:
-    """``rows`` of (keys, month, ...) with a row for every month from a key's first to the last of all, nulls where none was."""
-    spans = rows.groupBy(*keys).agg(F.min("month").alias("first")).crossJoin(F.broadcast(last)).where("first <= last")
+def _monthly(rows: DataFrame, last: DataFrame) -> DataFrame:
+    """``rows`` of (symbol, month, ...) with a row for every month from a symbol's first to the last of all, nulls where none was."""
+    spans = rows.groupBy("symbol").agg(F.min("month").alias("first")).crossJoin(F.broadcast(last)).where("first <= last")
     months = F.explode(F.sequence("first", "last", F.expr("interval 1 month")))
-    return spans.select(*keys, months.alias("month")).join(rows, [*keys, "month"], "left")
+    return spans.select("symbol", months.alias("month")).join(rows, ["symbol", "month"], "left")
 
 
 def portfolio_value_history(trades: DataFrame, bars: DataFrame, tz: str) -> DataFrame:
@@ -70,7 +70,8 @@ def portfolio_value_history(trades: DataFrame, bars: DataFrame, tz: str) -> Data
     Months are local ones of ``tz`` and run from a portfolio's first trade to
     the last trade of all. Holdings are priced at the symbol's latest close,
     else at the latest trade with a price, else at 0. Trades are summed by
-    month first; what is then filled up is bounded by positions times months.
+    month first. A holding is spread over the months up to its next trade only
+    where its portfolio is summed, so that no filled-up month is shuffled.
     """
     buy = F.col("side") == "buy"
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("traded_at"))
@@ -81,22 +82,32 @@ def portfolio_value_history(trades: DataFrame, bars: DataFrame, tz: str) -> Data
     )
     last = counted.agg(F.max("month").alias("last"))
     moves = counted.groupBy("portfolio_id", "symbol", "month").agg(F.sum("quantity").alias("quantity"), F.sum("paid").alias("paid"))
-    to_date = lambda *keys: Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = _monthly(moves, ["portfolio_id", "symbol"], last).withColumn(
-        "held", F.sum("quantity").over(to_date("portfolio_id", "symbol"))
-    )
     closes = bars.groupBy("symbol", F.trunc("date", "month").alias("month")).agg(F.max_by("close", "date").alias("close"))
     traded = counted.where("price > 0").groupBy("symbol", "month").agg(
         F.max_by("price", F.struct("traded_at", "trade_id")).alias("traded")
     )
-    prices = _monthly(closes.join(traded, ["symbol", "month"], "full"), ["symbol"], last)
+    prices = _monthly(closes.join(traded, ["symbol", "month"], "full"), last)
+    by_month = lambda *keys: Window.partitionBy(*keys).orderBy("month")
+    to_date = lambda *keys: by_month(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     latest = lambda c: F.last(c, ignorenulls=True).over(to_date("symbol"))
     price = F.coalesce(F.round(latest("close"), 2).cast("decimal(15,2)"), latest("traded"))
-    valued = held.join(prices.select("symbol", "month", price.alias("price")), ["symbol", "month"], "left")
-    value = F.col("held").cast("decimal(20,0)") * F.coalesce("price", F.lit(0).cast("decimal(15,2)"))
-    months = valued.groupBy("portfolio_id", "month").agg(
-        F.sum(value).cast("decimal(20,2)").alias("value"), F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(20,2)").alias("net_invested")
+    in_order = F.sort_array(F.collect_list(F.struct("month", "price")))
+    series = prices.select("symbol", "month", price.alias("price")).groupBy("symbol").agg(
+        F.struct(F.min("month").alias("first"), F.transform(in_order, lambda p: p["price"]).alias("of_month")).alias("prices")
+    )
+    portfolio = ["block", "portfolio_id"]
+    priced = with_prices(moves.where("month is not null").crossJoin(F.broadcast(last)), series)
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month(*portfolio, "symbol")), -1), "last")
+    held = priced.select(
+        *portfolio, "prices", "paid", F.col("month").alias("traded"), until.alias("until"),
+        F.sum("quantity").over(to_date(*portfolio, "symbol")).alias("held"),
+    ).withColumn("month", F.explode(F.sequence("traded", "until", F.expr("interval 1 month"))))
+    close = F.get("prices.of_month", F.months_between("month", "prices.first").cast("int"))
+    value = F.col("held").cast("decimal(20,0)") * F.coalesce(close, F.lit(0).cast("decimal(15,2)"))
+    paid = F.sum(F.when(F.col("month") == F.col("traded"), F.col("paid")))
+    months = held.groupBy(*portfolio, "month").agg(
+        F.sum(value).cast("decimal(20,2)").alias("value"), F.coalesce(paid, F.lit(0)).cast("decimal(20,2)").alias("net_invested")
     )
-    before = F.lag("value", 1, 0).over(Window.partitionBy("portfolio_id").orderBy("month"))
+    before = F.lag("value", 1, 0).over(by_month(*portfolio))
     gain = (F.col("value") - before - F.col("net_invested")).cast("decimal(20,2)")
     return months.select("portfolio_id", "month", "value", "net_invested", gain.alias("gain"))

@@ -82,6 +82,14 @@ def test_monthly_values_carry_prices_forward(spark):
     ]
 
 
+def test_filled_up_months_are_summed_without_a_shuffle(spark, capsys):
+    trades = spark.createDataFrame([(1, 1, "AAA", "buy", 10, Decimal(5), Decimal(0), dt.datetime(2026, 1, 31), "")], SCHEMAS["trades"])
+    bars = spark.createDataFrame([("AAA", dt.date(2026, 3, 3), 6.0)], "symbol string, date date, close double")
+    portfolio_value_history(trades, bars, "Asia/Ho_Chi_Minh").explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[: plan.index("Generate")]
+
+
 def test_day_bars_do_not_depend_on_arrival(spark, tmp_path):
     def poll(hour, price, volume, symbol=" aaa"):
         return (dt.datetime(2026, 1, 5, hour), (symbol, None, None, None), (price, volume))
