@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,15 @@ def test_words_that_trusted_documents_avoid_lower_the_verdict(spark):
     assert sum(kept[k] for k in range(300, 400) if k % 4) >= 73 and not any(kept[k] for k in range(300, 400, 4))
 
 
+def test_every_trusted_document_counts_for_the_verdict(spark):
+    # Each trusted document has one of two words; neither may look avoided, whichever documents use it.
+    words = ["brightword" if zlib.crc32(str(k).encode()) % 2 else "quietphrase" for k in range(200)]
+    docs = documents(spark, [f"{w} {numbered(12)}" for w in words])
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    got = judge(docs, labels).collect()
+    assert all(r.ratio_score > -0.001 and r.kept for r in got) and len(got) == 200
+
+
 @pytest.mark.parametrize("block_chars", [20_000_000, 40])
 def test_benchmark_windows_are_found_as_by_a_plain_search(spark, block_chars):
     item = numbered(15, "q")
