@@ -136,6 +136,18 @@ def test_cached_words_give_the_ids_of_the_whole_text(tokenizers, text):
     assert np.frombuffer(WordIds(path).document(text), "<u4").tolist() == expected
 
 
+def test_latin_words_of_many_texts_are_encoded_together(tokenizers, monkeypatch):
+    path, encoded = f"{tokenizers}/word_bpe_49k.json", []
+    random.seed(11)
+    texts = [" ".join("".join(random.choices("aeinrstTÉéüßçÿÞ", k=random.randint(1, 9))) + random.choice(["", ",", ".###"]) for _ in range(50)) for _ in range(300)]
+    texts += ["", "H\u0331 J\u030c", "x.y's don't <a>b</a>\n1a,2"]
+    expected = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    plain = WordIds._ids
+    monkeypatch.setattr(WordIds, "_ids", lambda self, text: encoded.append(text) or plain(self, text))
+    assert [np.frombuffer(x, "<u4").tolist() for x in WordIds(path).documents(texts)] == expected
+    assert len(encoded) < 10
+
+
 def small_model():
     random = np.random.default_rng(9)
     sizes = np.array([50, 1, 33])
