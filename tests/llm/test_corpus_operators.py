@@ -216,6 +216,13 @@ def test_model_beats_counts_on_unseen_documents(spark, odd, empty, tokenizers):
     assert score_documents(empty, F.lit(True), path).count() == 0
 
 
+def test_texts_are_split_once_for_counts_training_and_scores(spark, tokenizers, tmp_path):
+    documents(spark, ["the ring of stone", None]).write.parquet(f"{tmp_path}/documents")
+    stored = spark.read.parquet(f"{tmp_path}/documents")
+    scores = score_documents(stored, F.lit(True), f"{tokenizers}/byte_bpe_50k.tiktoken", steps=1)
+    assert stored.inputFiles() and not scores.inputFiles() and scores.count() == 2
+
+
 def test_more_documents_teach_the_model_more(spark, tokenizers):
     """Words follow one another in a fixed order that only the attention model can learn; the least number of steps is the same."""
     path, words = f"{tokenizers}/byte_bpe_50k.tiktoken", ["the", "ring", "stone", "hand", "green", "road", "water", "light"]
